@@ -215,3 +215,110 @@ GROUP BY ALL HAVING SUM(d.delta) > 0"""
 
 TOKEN_UNIVERSE = """
 SELECT token0 AS token_address FROM pools UNION SELECT token1 FROM pools"""
+
+_TOK = """
+tok AS (SELECT *, CASE WHEN TRIM(deployer) = '' THEN NULL ELSE deployer END AS dep FROM tokens)"""
+
+DEPLOYER_FIRST_SEEN = "WITH " + ",".join([_FIRST_POOL, _TOK]) + """
+, seen AS (
+  SELECT t.token_address, t.dep AS deployer,
+    (SELECT MIN(x.block_time) FROM token_transfers x
+      WHERE (x.from_address = t.dep OR x.to_address = t.dep) AND x.block_time < t.deployment_time) AS first_seen
+  FROM tok t)
+SELECT s.token_address, s.deployer, s.first_seen, date_diff('day', s.first_seen::DATE, fp.t0::DATE)::BIGINT AS wallet_age_days
+FROM seen s LEFT JOIN first_pool fp ON fp.token_address = s.token_address"""
+
+PRIOR_DEPLOYMENTS = "WITH " + ",".join([_FIRST_POOL, _TOK]) + """
+SELECT fp.token_address,
+  (SELECT COUNT(*) FROM tok o WHERE o.dep = t.dep AND o.token_address <> t.token_address AND o.deployment_time < fp.t0)::BIGINT AS n_prior
+FROM first_pool fp JOIN tok t ON t.token_address = fp.token_address"""
+
+PRIOR_POSITIVES = _CHAIN + "," + _TOK + """
+SELECT fp.token_address,
+  (SELECT COUNT(DISTINCT o.token_address) FROM tok o JOIN labels l ON l.token_address = o.token_address
+    WHERE o.dep = t.dep AND o.token_address <> t.token_address AND o.deployment_time < fp.t0
+      AND l.is_rug AND l.removal_time < fp.t0)::BIGINT AS n_prior_rugs
+FROM first_pool fp JOIN tok t ON t.token_address = fp.token_address"""
+
+BYTECODE_CLONES_OF_PRIOR_POSITIVES = _CHAIN + "," + _TOK + """
+SELECT fp.token_address,
+  (SELECT COUNT(DISTINCT o.token_address) FROM tok o JOIN labels l ON l.token_address = o.token_address
+    WHERE o.bytecode_hash = t.bytecode_hash AND o.token_address <> fp.token_address
+      AND l.is_rug AND l.removal_time < fp.t0)::BIGINT AS n_clone_rugs
+FROM first_pool fp LEFT JOIN tok t ON t.token_address = fp.token_address"""
+
+FIRST_MINT = """
+SELECT pool_address, block_time, tx_hash, sender, amount0_delta, amount1_delta FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY pool_address ORDER BY block_number, log_index, block_time, tx_hash,
+                                amount1_delta NULLS LAST, amount0_delta NULLS LAST) AS rn
+  FROM (SELECT DISTINCT * FROM pool_events) WHERE event_type = 'mint') WHERE rn = 1"""
+
+_LP_CONC = """
+lp_conc AS (
+  SELECT fp.token_address,
+    (SELECT CASE WHEN SUM(b.balance) = 0 THEN NULL ELSE MAX(b.balance) / SUM(b.balance) END
+     FROM lp_bal b WHERE b.pool_address = fp.pool_address AND b.block_time <= fp.t0 + INTERVAL 5 MINUTE) AS lp_holder_concentration_t0
+  FROM first_pool fp)"""
+
+LP_CONCENTRATION = "WITH " + ",".join([_FIRST_POOL, _LP, _LP_CONC]) + "\nSELECT * FROM lp_conc"
+
+LP_CONCENTRATION_LATEST = "WITH " + ",".join([_FIRST_POOL, _LP]) + """
+, last_bal AS (
+  SELECT fp.token_address, b.holder,
+         arg_max(b.balance, (b.block_number, b.log_index, b.tx_hash, b.delta)) AS bal
+  FROM first_pool fp JOIN lp_bal b ON b.pool_address = fp.pool_address
+  WHERE fp.t0 IS NOT NULL AND b.block_time <= fp.t0 + INTERVAL 5 MINUTE
+  GROUP BY ALL)
+SELECT fp.token_address, MAX(l.bal) / SUM(l.bal) AS lp_concentration_latest
+FROM first_pool fp LEFT JOIN last_bal l ON l.token_address = fp.token_address AND l.bal > 0
+WHERE fp.t0 IS NOT NULL GROUP BY fp.token_address"""
+
+POOL_LAUNCH_FEATURES = "WITH " + ",".join([_FIRST_POOL, _LP, _LP_CONC]) + """
+, fm AS (""" + FIRST_MINT + """)
+SELECT fp.token_address, fm.amount1_delta AS initial_liquidity_quote,
+  EXTRACT(HOUR FROM fp.t0)::INT AS pool_creation_hour_utc, EXTRACT(DOW FROM fp.t0)::INT AS pool_creation_dow,
+  fp.quote_token, fp.version, c.lp_holder_concentration_t0
+FROM first_pool fp LEFT JOIN fm ON fm.pool_address = fp.pool_address LEFT JOIN lp_conc c ON c.token_address = fp.token_address"""
+
+HOLDER_CONCENTRATION_AT_T0 = "WITH " + _FIRST_POOL + f""",
+tt AS (SELECT DISTINCT * FROM token_transfers),
+d AS (
+  SELECT token_address, to_address AS holder, block_time, amount AS delta FROM tt WHERE to_address IS NOT NULL AND to_address <> {ZERO}
+  UNION ALL
+  SELECT token_address, from_address, block_time, -amount FROM tt WHERE from_address IS NOT NULL AND from_address <> {ZERO}
+),
+bal AS (
+  SELECT d.token_address, d.holder, SUM(d.delta) AS balance
+  FROM d JOIN first_pool fp ON fp.token_address = d.token_address
+  WHERE fp.t0 IS NOT NULL AND d.block_time <= fp.t0 GROUP BY ALL HAVING SUM(d.delta) > 0
+),
+h AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY token_address ORDER BY balance DESC, holder) AS rk FROM bal
+  WHERE holder <> {ZERO} AND holder NOT IN (SELECT pool_address FROM first_pool)
+),
+agg AS (SELECT token_address, SUM(balance) FILTER (WHERE rk <= 5) AS top, SUM(balance) AS total, COUNT(*) AS n FROM h GROUP BY ALL)
+SELECT fp.token_address,
+  COALESCE(LN(GREATEST(TRY_CAST(t.total_supply AS DOUBLE), 1.0)), 0.0) AS log_total_supply,
+  CASE WHEN agg.total = 0 THEN NULL ELSE agg.top / agg.total END AS top5_holder_concentration,
+  agg.n::BIGINT AS holder_count_t0,
+  CASE WHEN TRY_CAST(t.total_supply AS DOUBLE) = 0 THEN NULL ELSE pb.balance / TRY_CAST(t.total_supply AS DOUBLE) END AS share_supply_in_pool
+FROM first_pool fp JOIN tokens t ON t.token_address = fp.token_address
+LEFT JOIN agg ON agg.token_address = fp.token_address
+LEFT JOIN bal pb ON pb.token_address = fp.token_address AND pb.holder = fp.pool_address"""
+
+CONTRACT_FEATURES = "WITH " + _FIRST_POOL + """
+SELECT fp.token_address, t.contract_verified,
+  COALESCE(f.has_mintable_owner, FALSE) AS contract_has_mintable_owner,
+  COALESCE(f.has_pausable, FALSE) AS contract_has_pausable,
+  COALESCE(f.has_blacklist, FALSE) AS contract_has_blacklist,
+  COALESCE(f.owner_renounced, FALSE) AS contract_owner_renounced,
+  COALESCE(f.has_proxy_pattern, FALSE) AS contract_proxy_pattern,
+  t.bytecode_hash
+FROM first_pool fp JOIN tokens t ON t.token_address = fp.token_address
+LEFT JOIN contract_flags f ON f.token_address = fp.token_address"""
+
+CONCURRENT_DEPLOYMENTS_24H = "WITH " + _FIRST_POOL + """
+SELECT fp.token_address,
+  COALESCE((SELECT COUNT(*) FROM tokens o WHERE o.token_address <> fp.token_address
+     AND o.deployment_time BETWEEN fp.t0 - INTERVAL 24 HOUR AND fp.t0), 0)::BIGINT AS concurrent_token_deployments_24h
+FROM first_pool fp"""
