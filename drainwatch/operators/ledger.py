@@ -110,3 +110,83 @@ def balances_as_of(deltas: DataFrame, first_pools: DataFrame) -> DataFrame:
         .agg(F.sum("delta").alias("balance"))
         .where(F.col("balance") > 0)
     )
+
+
+def _canonical_nodes(start: str, end: str, levels: str) -> F.Column:
+    """Dyadic nodes (level k, index j), node covering [j*2^k, (j+1)*2^k), that exactly tile [start, end).
+
+    Only the two boundary nodes of the fully covered range of a level can be canonical, so each level
+    contributes at most two nodes and a segment at most 2 * levels.
+    """
+    return F.expr(
+        f"""
+        flatten(transform(sequence(0, {levels}), k -> filter(
+            array_distinct(array(
+                named_struct('k', k, 'j', shiftright({start} + shiftleft(1L, k) - 1, k)),
+                named_struct('k', k, 'j', shiftright({end}, k) - 1))),
+            n -> n.j >= shiftright({start} + shiftleft(1L, k) - 1, k)
+                 AND n.j <= shiftright({end}, k) - 1
+                 AND NOT (shiftright(n.j, 1) >= shiftright({start} + shiftleft(1L, k + 1) - 1, k + 1)
+                          AND shiftright(n.j, 1) <= shiftright({end}, k + 1) - 1))))
+        """
+    )
+
+
+def ever_top1_lp_holders(first_pools: DataFrame, lp_transfers: DataFrame, window_days: int = 30, zero: str = ZERO_ADDRESS) -> DataFrame:
+    """Every holder that was the largest LP holder of a token's first pool after some transfer in
+    [t0, t0 + window] (ties: smaller address; positive balances only; the pool itself ignored).
+
+    Exact without replaying a pool's history in one task: each holder's balance is a step function over
+    the pool's transfer sequence; its positive steps are segments [i, next change). A segment tree over
+    transfer positions is expressed as joins: segments are cut into canonical dyadic nodes, the best
+    (balance, address) per node is a grouped min_by, and the top holder after transfer i is the best over
+    the ancestors of leaf i. Work is O((transfers + segments) log transfers) and no group is gathered.
+    """
+    fp = first_pools.where(F.col("t0").isNotNull()).select("token_address", "pool_address", "t0")
+    tr = lp_transfers.join(fp, "pool_address")
+    seq = Window.partitionBy("pool_address").orderBy("block_number", "log_index", "tx_hash")
+    tr = tr.withColumn("__i", F.row_number().over(seq).cast("bigint"))
+    sizes = tr.groupBy("pool_address").agg(F.max("__i").alias("__n"))
+    legs = F.explode(
+        F.array(
+            F.struct(F.col("to_address").alias("holder"), F.col("amount").alias("delta")),
+            F.struct(F.col("from_address").alias("holder"), (-F.col("amount")).alias("delta")),
+        )
+    ).alias("leg")
+    steps = (
+        tr.select("pool_address", "__i", legs)
+        .select("pool_address", "__i", "leg.holder", "leg.delta")
+        .where(is_real_address("holder", zero) & (F.col("holder") != F.col("pool_address")))
+        .groupBy("pool_address", "holder", "__i")
+        .agg(F.sum("delta").alias("__d"))
+    )
+    by_holder = Window.partitionBy("pool_address", "holder").orderBy("__i")
+    segs = (
+        steps.withColumn("__bal", F.sum("__d").over(by_holder.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("__next", F.lead("__i").over(by_holder))
+        .join(sizes, "pool_address")
+        .withColumn("__end", F.coalesce(F.col("__next"), F.col("__n") + 1))
+        .where(F.col("__bal") > 0)
+        .withColumn("__levels", F.ceil(F.log2(F.col("__n") + 2)).cast("int"))
+    )
+    nodes = segs.select(
+        "pool_address", "holder", "__bal", F.explode(_canonical_nodes("__i", "__end", "__levels")).alias("node")
+    ).select("pool_address", "holder", "__bal", F.col("node.k").alias("k"), F.col("node.j").alias("j"))
+    best = nodes.groupBy("pool_address", "k", "j").agg(
+        F.min_by(F.struct("holder", "__bal"), F.struct(-F.col("__bal"), F.col("holder"))).alias("b")
+    )
+    points = (
+        tr.where((F.col("block_time") >= F.col("t0")) & (F.col("block_time") <= F.col("t0") + days(window_days)))
+        .join(sizes, "pool_address")
+        .select(
+            "token_address",
+            "pool_address",
+            "__i",
+            F.explode(F.sequence(F.lit(0), F.ceil(F.log2(F.col("__n") + 2)).cast("int"))).alias("k"),
+        )
+        .withColumn("j", F.expr("shiftright(__i, k)"))
+    )
+    tops = points.join(best, ["pool_address", "k", "j"]).groupBy("token_address", "pool_address", "__i").agg(
+        F.min_by(F.col("b.holder"), F.struct(-F.col("b.__bal"), F.col("b.holder"))).alias("holder")
+    )
+    return tops.select("token_address", "holder").distinct()

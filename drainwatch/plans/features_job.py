@@ -112,3 +112,11 @@ def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features joined with labels, booleans as nullable integers: the model's input frame."""
     return FE.training_frame(features_table(spark, data_dir), labels_table(spark, data_dir))
+
+
+def name_similarity_to_prior_positives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest name similarity of each launched token to tokens drained before its launch."""
+    from drainwatch.operators.similarity import name_similarity_to_prior_positives as similarity
+
+    c = LaunchChain(spark, data_dir)
+    return similarity(c.first_pools, c.t.tokens, labels_table(spark, data_dir))

@@ -155,3 +155,11 @@ def base_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Reproducible sample of up to 100 positive tokens for manual review."""
     return L.review_sample(labels_table(spark, data_dir), 100, seed)
+
+
+def ever_top1_lp_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holder that was at some moment the largest LP holder of a token's first pool in its first 30 days."""
+    from drainwatch.operators.ledger import ever_top1_lp_holders as top1
+
+    c = LaunchChain(spark, data_dir)
+    return top1(c.first_pools, c.t.lp_transfers)
