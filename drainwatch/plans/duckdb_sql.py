@@ -322,3 +322,216 @@ SELECT fp.token_address,
   COALESCE((SELECT COUNT(*) FROM tokens o WHERE o.token_address <> fp.token_address
      AND o.deployment_time BETWEEN fp.t0 - INTERVAL 24 HOUR AND fp.t0), 0)::BIGINT AS concurrent_token_deployments_24h
 FROM first_pool fp"""
+
+_SCORED = _CHAIN + """
+, scored AS (
+  SELECT l.token_address AS id, l.is_rug::INT AS y,
+    COALESCE((COALESCE(f.has_mintable_owner, FALSE)::INT + COALESCE(f.has_pausable, FALSE)::INT
+      + COALESCE(f.has_blacklist, FALSE)::INT + COALESCE(f.has_proxy_pattern, FALSE)::INT
+      + COALESCE(f.owner_renounced, FALSE)::INT), 0) / 5.0 AS p
+  FROM labels l LEFT JOIN contract_flags f ON f.token_address = l.token_address
+)"""
+
+AVERAGE_PRECISION = _SCORED + """
+, th AS (SELECT DISTINCT p AS t FROM scored),
+pr AS (
+  SELECT t,
+    (SELECT SUM(y) FROM scored WHERE p >= t) / (SELECT COUNT(*) FROM scored WHERE p >= t) AS prec,
+    (SELECT SUM(y) FROM scored WHERE p >= t) / (SELECT SUM(y) FROM scored) AS rec
+  FROM th),
+steps AS (SELECT t, prec, rec - COALESCE(LAG(rec) OVER (ORDER BY t DESC), 0) AS dr FROM pr)
+SELECT CASE WHEN (SELECT SUM(y) FROM scored) > 0 THEN (SELECT SUM(dr * prec) FROM steps) END AS average_precision,
+       (SELECT COUNT(*) FROM scored)::BIGINT AS n, (SELECT SUM(y) FROM scored)::BIGINT AS n_pos"""
+
+ROC_AUC = _SCORED + """
+SELECT CASE WHEN COUNT(*) FILTER (WHERE a.y = 1) > 0 THEN
+  SUM(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) / COUNT(*) END AS roc_auc
+FROM scored a JOIN scored b ON a.y = 1 AND b.y = 0"""
+
+BRIER_SCORE = _SCORED + """
+SELECT AVG((p - y) * (p - y)) AS brier, COUNT(*)::BIGINT AS n FROM scored"""
+
+PRECISION_AT_K = _SCORED + """
+, ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY p DESC, id) AS rk FROM scored),
+ks AS (SELECT UNNEST([10, 50, 100]) AS k)
+SELECT k::INT AS k, (SELECT AVG(y) FROM ranked WHERE rk <= k) AS precision
+FROM ks WHERE k <= (SELECT COUNT(*) FROM scored)"""
+
+CALIBRATION_BY_DECILE = _SCORED + """
+, edges AS (SELECT list_sort(list_distinct(quantile_cont(p, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS e FROM scored),
+binned AS (
+  SELECT s.*, len(list_filter(e[2:], lambda x: x < s.p)) AS b FROM scored s, edges)
+SELECT (ROW_NUMBER() OVER (ORDER BY b) - 1)::INT AS decile, predicted, actual, n FROM (
+  SELECT b, AVG(p) AS predicted, AVG(y) AS actual, COUNT(*)::BIGINT AS n FROM binned GROUP BY b)"""
+
+RISK_DECILE = _SCORED + """
+SELECT id, p, LEAST(GREATEST(FLOOR(p * 10)::INT + 1, 1), 10)::INT AS decile FROM scored"""
+
+
+CONSTRAINT_VIOLATIONS = """
+SELECT * FROM (
+  SELECT 'pools' AS table_name, 'not_null' AS rule, 'token0' AS columns, COUNT(*) FILTER (WHERE token0 IS NULL)::BIGINT AS n FROM pools
+  UNION ALL SELECT 'pools', 'not_null', 'token1', COUNT(*) FILTER (WHERE token1 IS NULL) FROM pools
+  UNION ALL SELECT 'pools', 'not_null', 'version', COUNT(*) FILTER (WHERE version IS NULL) FROM pools
+  UNION ALL SELECT 'pools', 'check', 'version', COUNT(*) FILTER (WHERE version NOT IN ('v2', 'v3')) FROM pools
+  UNION ALL SELECT 'pool_events', 'not_null', c, n FROM (
+    SELECT 'pool_address' AS c, COUNT(*) FILTER (WHERE pool_address IS NULL) AS n FROM pool_events
+    UNION ALL SELECT 'block_number', COUNT(*) FILTER (WHERE block_number IS NULL) FROM pool_events
+    UNION ALL SELECT 'block_time', COUNT(*) FILTER (WHERE block_time IS NULL) FROM pool_events
+    UNION ALL SELECT 'tx_hash', COUNT(*) FILTER (WHERE tx_hash IS NULL) FROM pool_events
+    UNION ALL SELECT 'log_index', COUNT(*) FILTER (WHERE log_index IS NULL) FROM pool_events
+    UNION ALL SELECT 'event_type', COUNT(*) FILTER (WHERE event_type IS NULL) FROM pool_events)
+  UNION ALL SELECT 'pool_events', 'check', 'event_type', COUNT(*) FILTER (WHERE event_type NOT IN ('mint', 'burn', 'swap')) FROM pool_events
+  UNION ALL SELECT 'lp_transfers', 'not_null', c, n FROM (
+    SELECT 'pool_address' AS c, COUNT(*) FILTER (WHERE pool_address IS NULL) AS n FROM lp_transfers
+    UNION ALL SELECT 'block_number', COUNT(*) FILTER (WHERE block_number IS NULL) FROM lp_transfers
+    UNION ALL SELECT 'block_time', COUNT(*) FILTER (WHERE block_time IS NULL) FROM lp_transfers
+    UNION ALL SELECT 'tx_hash', COUNT(*) FILTER (WHERE tx_hash IS NULL) FROM lp_transfers
+    UNION ALL SELECT 'log_index', COUNT(*) FILTER (WHERE log_index IS NULL) FROM lp_transfers)
+  UNION ALL SELECT 'token_transfers', 'not_null', c, n FROM (
+    SELECT 'token_address' AS c, COUNT(*) FILTER (WHERE token_address IS NULL) AS n FROM token_transfers
+    UNION ALL SELECT 'block_number', COUNT(*) FILTER (WHERE block_number IS NULL) FROM token_transfers
+    UNION ALL SELECT 'block_time', COUNT(*) FILTER (WHERE block_time IS NULL) FROM token_transfers
+    UNION ALL SELECT 'tx_hash', COUNT(*) FILTER (WHERE tx_hash IS NULL) FROM token_transfers
+    UNION ALL SELECT 'log_index', COUNT(*) FILTER (WHERE log_index IS NULL) FROM token_transfers)
+  UNION ALL SELECT 'pools', 'unique', 'pool_address', COALESCE(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM pools WHERE pool_address IS NOT NULL GROUP BY pool_address HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'tokens', 'unique', 'token_address', COALESCE(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM tokens WHERE token_address IS NOT NULL GROUP BY token_address HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'contract_flags', 'unique', 'token_address', COALESCE(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM contract_flags WHERE token_address IS NOT NULL GROUP BY token_address HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'pool_events', 'unique', 'tx_hash,log_index', COALESCE(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM pool_events WHERE tx_hash IS NOT NULL AND log_index IS NOT NULL GROUP BY tx_hash, log_index HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'lp_transfers', 'unique', 'tx_hash,log_index', COALESCE(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM lp_transfers WHERE tx_hash IS NOT NULL AND log_index IS NOT NULL GROUP BY tx_hash, log_index HAVING COUNT(*) > 1)
+  UNION ALL SELECT 'token_transfers', 'unique', 'tx_hash,log_index', COALESCE(SUM(c), 0) FROM (SELECT COUNT(*) AS c FROM token_transfers WHERE tx_hash IS NOT NULL AND log_index IS NOT NULL GROUP BY tx_hash, log_index HAVING COUNT(*) > 1)
+) WHERE n > 0"""
+
+EVENT_TYPE_COUNTS = """
+SELECT event_type, COUNT(*)::BIGINT AS n_events, COUNT(DISTINCT pool_address)::BIGINT AS n_pools FROM pool_events GROUP BY event_type"""
+
+MERGE_POOL_EVENTS = """
+SELECT DISTINCT * FROM (SELECT * FROM pool_events UNION ALL SELECT * FROM pool_events)"""
+
+SLICE_CREATED_WINDOW = """
+SELECT * FROM pools WHERE creation_time > TIMESTAMP '2024-02-01 00:00:00' AND creation_time <= TIMESTAMP '2024-03-01 00:00:00'"""
+
+SLICE_EVENTS_AFTER_CREATION = """
+SELECT e.* FROM pool_events e JOIN pools p ON p.pool_address = e.pool_address
+WHERE e.event_type IN ('mint', 'burn')
+   OR (e.event_type = 'swap' AND e.block_time > p.creation_time AND e.block_time <= p.creation_time + INTERVAL 31 DAY)"""
+
+NORMALIZE_LP_TRANSFERS = """
+SELECT pool_address, block_number, block_time, tx_hash, log_index, lower(from_address) AS from_address,
+       lower(to_address) AS to_address, amount
+FROM lp_transfers WHERE pool_address IN (SELECT pool_address FROM pools WHERE version = 'v2')"""
+
+MIN_PEAK_LIQUIDITY = "WITH " + _RESERVES + """
+SELECT pool_address, MAX(token1_reserve) AS peak_token1_reserve FROM reserves GROUP BY pool_address HAVING MAX(token1_reserve) >= 2.0"""
+
+MIN_HISTORY = "WITH " + _FIRST_POOL + """
+SELECT token_address, pool_address, t0 FROM first_pool WHERE t0 <= TIMESTAMP '2024-05-01 00:00:00' - INTERVAL 30 DAY"""
+
+DEPLOYER_TX_COUNT = "WITH " + ",".join([_FIRST_POOL, _TOK]) + """
+SELECT fp.token_address,
+  (SELECT COUNT(DISTINCT x.tx_hash) FROM token_transfers x
+    WHERE (x.from_address = t.dep OR x.to_address = t.dep) AND x.block_time < fp.t0)::BIGINT AS n_tx
+FROM first_pool fp JOIN tok t ON t.token_address = fp.token_address"""
+
+FIRST_FUNDER = "WITH " + ",".join([_FIRST_POOL, _TOK]) + f"""
+, c AS (
+  SELECT fp.token_address, t.dep AS deployer, x.from_address AS funder, x.block_time AS funded_at,
+    ROW_NUMBER() OVER (PARTITION BY fp.token_address ORDER BY x.block_time, x.tx_hash, x.log_index, x.from_address) AS rn
+  FROM first_pool fp JOIN tok t ON t.token_address = fp.token_address
+  JOIN token_transfers x ON x.to_address = t.dep
+  WHERE x.block_time < fp.t0 AND x.from_address IS NOT NULL AND x.from_address <> {ZERO} AND x.from_address <> t.dep)
+SELECT token_address, deployer, funder, funded_at FROM c WHERE rn = 1"""
+
+STREAM_POOL_RESERVES = """
+SELECT pool_address,
+  SUM(CASE WHEN amount0_delta IS NULL OR NOT isfinite(amount0_delta) THEN 0.0 ELSE amount0_delta END) AS token0_reserve,
+  SUM(CASE WHEN amount1_delta IS NULL OR NOT isfinite(amount1_delta) THEN 0.0 ELSE amount1_delta END) AS token1_reserve,
+  COUNT(*)::BIGINT AS n_events, MAX(block_time) AS last_block_time
+FROM (SELECT DISTINCT * FROM pool_events) GROUP BY pool_address"""
+
+STREAM_HOURLY_POOL_ACTIVITY = """
+SELECT pool_address, date_trunc('hour', block_time) AS hour,
+  COUNT(*) FILTER (WHERE event_type = 'swap')::BIGINT AS n_swaps,
+  COUNT(*) FILTER (WHERE event_type = 'mint')::BIGINT AS n_mints,
+  COUNT(*) FILTER (WHERE event_type = 'burn')::BIGINT AS n_burns,
+  SUM(CASE WHEN event_type = 'swap' AND isfinite(amount1_delta) THEN abs(amount1_delta) END) AS quote_volume
+FROM (SELECT DISTINCT * FROM pool_events) GROUP BY ALL"""
+
+STREAM_REMOVAL_ALERTS = REMOVAL_CANDIDATES.replace(
+    "\nSELECT * FROM cand",
+    "\nSELECT token_address, pool_address, removal_time, tx_hash, log_index, remover, role, liquidity_removed_pct FROM cand",
+)
+
+BUILD_FEATURES = _CHAIN + """
+, fs AS (""" + DEPLOYER_FIRST_SEEN + """),
+pd AS (""" + PRIOR_DEPLOYMENTS + """),
+pp AS (""" + PRIOR_POSITIVES + """),
+pl AS (""" + POOL_LAUNCH_FEATURES + """),
+hc AS (""" + HOLDER_CONCENTRATION_AT_T0 + """),
+cf AS (""" + CONTRACT_FEATURES + """),
+cd AS (""" + CONCURRENT_DEPLOYMENTS_24H + """),
+features AS (
+  SELECT fp.token_address, fp.t0, fs.wallet_age_days AS deployer_wallet_age_days,
+    pd.n_prior AS deployer_prior_token_deployments, pp.n_prior_rugs AS deployer_prior_rugs,
+    pl.initial_liquidity_quote, pl.pool_creation_hour_utc, pl.pool_creation_dow, pl.quote_token, pl.version,
+    pl.lp_holder_concentration_t0, hc.log_total_supply, hc.top5_holder_concentration, hc.holder_count_t0,
+    hc.share_supply_in_pool, cf.contract_verified, cf.contract_has_mintable_owner, cf.contract_has_pausable,
+    cf.contract_has_blacklist, cf.contract_owner_renounced, cf.contract_proxy_pattern, cf.bytecode_hash,
+    cd.concurrent_token_deployments_24h
+  FROM first_pool fp
+  LEFT JOIN fs USING (token_address) LEFT JOIN pd USING (token_address) LEFT JOIN pp USING (token_address)
+  LEFT JOIN pl USING (token_address) LEFT JOIN hc USING (token_address) LEFT JOIN cf USING (token_address)
+  LEFT JOIN cd USING (token_address)
+)
+SELECT * FROM features"""
+
+_TRAINING = BUILD_FEATURES.rsplit("SELECT * FROM features", 1)[0] + """
+, training AS (
+  SELECT f.* EXCLUDE (contract_verified, contract_has_mintable_owner, contract_has_pausable, contract_has_blacklist,
+                      contract_owner_renounced, contract_proxy_pattern, bytecode_hash, concurrent_token_deployments_24h),
+    f.contract_verified::INT AS contract_verified, f.contract_has_mintable_owner::INT AS contract_has_mintable_owner,
+    f.contract_has_pausable::INT AS contract_has_pausable, f.contract_has_blacklist::INT AS contract_has_blacklist,
+    f.contract_owner_renounced::INT AS contract_owner_renounced, f.contract_proxy_pattern::INT AS contract_proxy_pattern,
+    f.bytecode_hash, f.concurrent_token_deployments_24h, l.is_rug::INT AS is_rug, l.removal_time
+  FROM features f LEFT JOIN labels l USING (token_address)
+),
+split AS (
+  SELECT *, CASE WHEN rn <= FLOOR(0.6 * n) THEN 'train' WHEN rn <= FLOOR(0.6 * n) + FLOOR(0.2 * n) THEN 'calibration' ELSE 'test' END AS split
+  FROM (SELECT *, ROW_NUMBER() OVER (ORDER BY t0 ASC NULLS LAST, token_address) AS rn, COUNT(*) OVER () AS n FROM training)
+)"""
+
+TRAINING_FRAME = _TRAINING + "\nSELECT * FROM training"
+
+TEMPORAL_SPLIT = _TRAINING + "\nSELECT token_address, t0, split FROM split"
+
+TEST_COUNTS = _TRAINING + """
+SELECT COUNT(*)::BIGINT AS n_test, COALESCE(SUM(is_rug), 0)::BIGINT AS n_pos FROM split WHERE split = 'test' AND is_rug IS NOT NULL"""
+
+_MODEL_COLS = [
+    "deployer_prior_token_deployments", "deployer_prior_rugs", "initial_liquidity_quote", "pool_creation_hour_utc",
+    "pool_creation_dow", "lp_holder_concentration_t0", "log_total_supply", "concurrent_token_deployments_24h",
+    "contract_verified", "contract_has_mintable_owner", "contract_has_pausable", "contract_has_blacklist",
+    "contract_owner_renounced", "contract_proxy_pattern",
+]
+
+_IMPUTED = _TRAINING + """
+, lab AS (SELECT * FROM split WHERE is_rug IS NOT NULL),
+med AS (SELECT split, """ + ", ".join(f"MEDIAN({c}::DOUBLE) AS m_{c}" for c in _MODEL_COLS) + """ FROM lab GROUP BY split),
+imputed AS (
+  SELECT lab.token_address, lab.split, lab.is_rug, """ + ", ".join(f"COALESCE(lab.{c}::DOUBLE, med.m_{c}) AS {c}" for c in _MODEL_COLS) + """
+  FROM lab JOIN med USING (split)
+)"""
+
+MEDIAN_IMPUTE = _IMPUTED + "\nSELECT * FROM imputed"
+
+BALANCED_WEIGHTS = _IMPUTED + """
+, tr AS (SELECT * FROM imputed WHERE split = 'train')
+SELECT token_address, is_rug, (SELECT COUNT(*) FROM tr) / (2.0 * COUNT(*) OVER (PARTITION BY is_rug)) AS weight FROM tr"""
+
+STANDARDIZE_FEATURES = _IMPUTED + """
+, stats AS (SELECT """ + ", ".join(f"AVG({c}) AS mu_{c}, STDDEV_POP({c}) AS sd_{c}" for c in _MODEL_COLS) + """ FROM imputed WHERE split = 'train')
+""" + "\nUNION ALL\n".join(
+    f"SELECT token_address, split, '{c}' AS feature, {c} AS value, "
+    f"CASE WHEN sd_{c} = 0 THEN {c} - mu_{c} ELSE ({c} - mu_{c}) / sd_{c} END AS z FROM imputed, stats"
+    for c in _MODEL_COLS
+)
