@@ -53,8 +53,8 @@ def weekday_sunday0(ts: str | Column) -> Column:
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a single-row aggregate to every row of ``df``.
 
-    The one-row side is broadcast over a constant equi-key, which keeps the plan a hash join
-    (no nested-loop or cartesian product) and its size is one row by construction.
+    The aggregate becomes one uncorrelated scalar subquery: it runs once and its value is used as a
+    literal, so no join (and no nested-loop or cartesian plan) is needed. Zero rows give nulls.
     """
-    key = "__scalar_key"
-    return df.withColumn(key, F.lit(0)).join(F.broadcast(one_row.withColumn(key, F.lit(0))), key).drop(key)
+    scalar = one_row.select(F.struct(*one_row.columns)).scalar()
+    return df.withColumn("__scalars", scalar).select("*", "__scalars.*").drop("__scalars")

@@ -70,16 +70,15 @@ def exact_quantiles(
     value gives no rows. No group is ever gathered into one task: order statistics are found from global
     row positions and fetched with an equi-join on (group, position).
     """
-    spark = df.sparkSession
     vals = df.select(*group_cols, F.col(value).alias("__x")).where(F.col("__x").isNotNull() & ~F.isnan("__x"))
     # A unique tie-breaker keeps the total order deterministic; ties in the value give the same answer anyway.
     vals = vals.withColumn("__id", F.monotonically_increasing_id())
     order = [F.col(c).asc_nulls_last() for c in group_cols] + [F.col("__x"), F.col("__id")]
     ranked = running_totals(vals, order, {}, position="__pos")
     bounds = ranked.groupBy(*group_cols).agg(F.min("__pos").alias("__start"), F.count("*").alias("__n"))
-    qs = spark.createDataFrame([(i, float(q)) for i, q in enumerate(probs)], "q_index int, q double")
+    qs = F.array(*[F.struct(F.lit(i).alias("q_index"), F.lit(float(q)).alias("q")) for i, q in enumerate(probs)])
     # h = (n - 1) q ; need order statistics floor(h) and floor(h)+1 (0-based within the group)
-    wanted = _cross_small(bounds, qs)
+    wanted = bounds.select("*", F.explode(qs).alias("__qs")).select("*", "__qs.*").drop("__qs")
     wanted = wanted.withColumn("__h", (F.col("__n") - 1) * F.col("q"))
     wanted = wanted.withColumn("__lo", F.floor("__h").cast("bigint"))
     wanted = wanted.withColumn("__hi", F.least(F.col("__lo") + 1, F.col("__n") - 1))
@@ -99,10 +98,3 @@ def exact_quantiles(
         (F.col("w.__xlo") + F.col("w.__frac") * (F.col("hi.__x") - F.col("w.__xlo"))).alias("quantile"),
     )
     return both
-
-
-def _cross_small(groups: DataFrame, small: DataFrame) -> DataFrame:
-    """Pair every group row with each row of a small fixed table (the quantile list) via a broadcast
-    equi-join on a constant key; the small side has len(probs) rows."""
-    key = "__pair_key"
-    return groups.withColumn(key, F.lit(0)).join(F.broadcast(small.withColumn(key, F.lit(0))), key).drop(key)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from drainwatch.functions.exprs import blank_as_null
 from drainwatch.sources.raw_records import fingerprint, is_valid_json, parse_records, with_path_parts
 
-LATEST_ORDER = F.struct("fetched_at", "source_file", "line_no")
+def latest_order() -> Column:
+    """Order of landed copies: later fetch, then greater file name, then greater line."""
+    return F.struct("fetched_at", "source_file", "line_no")
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:
@@ -51,7 +53,7 @@ def latest_record_per_fingerprint(records: DataFrame) -> DataFrame:
     """One row per distinct record: the latest fetched copy, and how many copies landed (partial aggregation)."""
     fp = records.where(is_valid_json("record")).withColumn("__fp", fingerprint("record"))
     agg = fp.groupBy("__fp").agg(
-        F.max_by(F.struct("source_file", "line_no", "fetched_at", "record"), LATEST_ORDER).alias("r"), F.count("*").alias("n_copies")
+        F.max_by(F.struct("source_file", "line_no", "fetched_at", "record"), latest_order()).alias("r"), F.count("*").alias("n_copies")
     )
     return agg.select("r.source_file", "r.line_no", "r.fetched_at", "r.record", F.col("n_copies").cast("bigint"))
 
@@ -116,7 +118,7 @@ EVENT_ROW_COLUMNS = ["event_type", "record_id", "version", "pool_address", "bloc
 
 def latest_event_copy(rows: DataFrame) -> DataFrame:
     """One row per (event_type, record_id): the latest fetched copy (an element landed twice counts once)."""
-    latest = rows.groupBy("event_type", "record_id").agg(F.max_by(F.struct(*EVENT_ROW_COLUMNS), LATEST_ORDER).alias("r"))
+    latest = rows.groupBy("event_type", "record_id").agg(F.max_by(F.struct(*EVENT_ROW_COLUMNS), latest_order()).alias("r"))
     return latest.select(*[F.col("r." + c).alias(c) for c in EVENT_ROW_COLUMNS])
 
 
@@ -173,5 +175,5 @@ def normalize_pools(records: DataFrame) -> DataFrame:
         F.when(F.col("version") == "v3", F.coalesce(F.col("rec.feeTier").try_cast("int"), F.lit(0))).alias("fee_tier"),
     )
     cols = ["pool_address", "token0", "token1", "version", "creation_time", "creation_block", "fee_tier"]
-    latest = rows.groupBy("pool_address").agg(F.max_by(F.struct(*cols), LATEST_ORDER).alias("r"))
+    latest = rows.groupBy("pool_address").agg(F.max_by(F.struct(*cols), latest_order()).alias("r"))
     return latest.select(*[F.col("r." + c).alias(c) for c in cols])

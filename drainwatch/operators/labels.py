@@ -176,8 +176,7 @@ def label_summary(label_rows: DataFrame) -> DataFrame:
     )
     gaps = label_rows.where(F.col("is_rug")).select(day_diff("removal_time", "t0").cast("double").alias("gap"))
     med = exact_quantiles(gaps, [], "gap", [0.5]).select(F.col("quantile").alias("median_days"))
-    key = "__k"
-    out = counts.withColumn(key, F.lit(0)).join(F.broadcast(med.withColumn(key, F.lit(0))), key, "left").drop(key)
+    out = counts.withColumn("median_days", med.select("median_days").scalar())
     return out.select(
         "n_tokens",
         "n_positive",

@@ -159,5 +159,5 @@ def subgraph_ingest(spark: SparkSession, records: DataFrame, root: str) -> DataF
 
     _run(records.writeStream.foreachBatch(handle), root + "/checkpoint")
     copies = spark.read.parquet(root + "/event_copies")
-    latest = copies.groupBy("event_type", "record_id").agg(F.max_by(F.struct(*cols), IN.LATEST_ORDER).alias("r"))
+    latest = copies.groupBy("event_type", "record_id").agg(F.max_by(F.struct(*cols), IN.latest_order()).alias("r"))
     return latest.select(*[F.col("r." + c).alias(c) for c in cols])
