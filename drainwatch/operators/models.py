@@ -145,7 +145,7 @@ def fit_logistic(train_z: DataFrame, columns: Sequence[str] = MODEL_COLUMNS, c:
         standardization=False,
         fitIntercept=True,
         maxIter=max_iter,
-        tol=1e-12,
+        tol=1e-10,
     )
     return lr.fit(data)
 

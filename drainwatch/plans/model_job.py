@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,8 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _prepared(spark: SparkSession, data_dir: str):
     imputed = ML.median_impute(split_frame(spark, data_dir))
-    path = output_path(spark, "model-inputs-" + _folder_tag(data_dir))
+    # a new folder per preparation, so frames built from an earlier preparation keep their files
+    path = output_path(spark, f"model-inputs-{_folder_tag(data_dir)}-{uuid.uuid4().hex[:12]}")
     imputed.write.mode("overwrite").parquet(path)
     imputed = spark.read.parquet(path)
     scaler = ML.fit_scaler(imputed)
@@ -158,10 +161,10 @@ def model_root(spark: SparkSession, data_dir: str) -> str:
     return output_path(spark, "models-" + _folder_tag(data_dir))
 
 
-def train_models(spark: SparkSession, data_dir: str, columns=None, save: bool = True, kinds=("logistic", "trees")):
+def train_models(spark: SparkSession, data_dir: str, columns=None, save: bool = True, kinds=("logistic", "trees"), prepared=None):
     """Fit, calibrate and evaluate the models; save them (overwriting) and return the metrics frame."""
     columns = list(columns or ML.MODEL_COLUMNS)
-    imputed, scaler, z = _prepared(spark, data_dir)
+    imputed, scaler, z = prepared or _prepared(spark, data_dir)
     train_medians = exact_quantiles(
         ML._long(imputed.where(F.col("split") == "train"), ["split"], columns), ["feature"], "value", [0.5]
     ).select("feature", F.col("quantile").alias("median"))
@@ -313,9 +316,12 @@ def _poisson1(u):
 
 def ablation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic test metrics after retraining without each feature family (and with all of them)."""
-    out = train_models(spark, data_dir, save=False, kinds=("logistic",)).withColumn("family_removed", F.lit("none"))
+    prepared = _prepared(spark, data_dir)
+    out = train_models(spark, data_dir, save=False, kinds=("logistic",), prepared=prepared).withColumn("family_removed", F.lit("none"))
     for family, cols in ML.FEATURE_FAMILIES.items():
         keep = [c for c in ML.MODEL_COLUMNS if c not in cols]
-        m = train_models(spark, data_dir, columns=keep, save=False, kinds=("logistic",)).withColumn("family_removed", F.lit(family))
+        m = train_models(spark, data_dir, columns=keep, save=False, kinds=("logistic",), prepared=prepared).withColumn(
+            "family_removed", F.lit(family)
+        )
         out = out.unionByName(m)
     return out.select("family_removed", "metric", "value")
