@@ -514,11 +514,16 @@ _MODEL_COLS = [
     "contract_owner_renounced", "contract_proxy_pattern",
 ]
 
+def _num(c: str) -> str:
+    """A model input as DOUBLE with NaN read as missing."""
+    return f"CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END"
+
+
 _IMPUTED = _TRAINING + """
 , lab AS (SELECT * FROM split WHERE is_rug IS NOT NULL),
-med AS (SELECT split, """ + ", ".join(f"MEDIAN({c}::DOUBLE) AS m_{c}" for c in _MODEL_COLS) + """ FROM lab GROUP BY split),
+med AS (SELECT split, """ + ", ".join(f"MEDIAN({_num(c)}) AS m_{c}" for c in _MODEL_COLS) + """ FROM lab GROUP BY split),
 imputed AS (
-  SELECT lab.token_address, lab.split, lab.is_rug, """ + ", ".join(f"COALESCE(lab.{c}::DOUBLE, med.m_{c}) AS {c}" for c in _MODEL_COLS) + """
+  SELECT lab.token_address, lab.split, lab.is_rug, """ + ", ".join(f"COALESCE({_num('lab.' + c)}, med.m_{c}) AS {c}" for c in _MODEL_COLS) + """
   FROM lab JOIN med USING (split)
 )"""
 
