@@ -210,3 +210,157 @@ def review_sample(label_rows: DataFrame, n: int = 100, seed: int = 42) -> DataFr
         .limit(n)
         .select("token_address", "pool_address", "removal_time", "rug_tx_hash", "rug_remover_role")
     )
+
+
+# Grid of the label sensitivity report: removal shares, price drops and re-add windows (days) it varies.
+SWEEP_REMOVAL_SHARES = (0.5, 0.8, 0.9)
+SWEEP_PRICE_DROPS = (0.5, 0.75, 0.9)
+SWEEP_READD_DAYS = (7, 30, 90)
+
+
+def next_readd_after(removals: DataFrame, readds: DataFrame) -> DataFrame:
+    """Each removal with ``next_readd``: the earliest privileged re-add of its token at or after it (or null).
+
+    Removals and re-adds of a token are merged into one time line and scanned backwards with a running
+    minimum (a linear frame), so no removal is paired with the re-adds of its token. At equal times the
+    re-add is met first, so a re-add at the removal's instant counts.
+    """
+    r = removals.withColumn("__t", F.col("removal_time")).withColumn("__kind", F.lit(0))
+    m = readds.select("token_address", F.col("mint_time").alias("__t"), F.lit(1).alias("__kind"), F.col("mint_time").alias("__mint"))
+    merged = r.unionByName(m, allowMissingColumns=True)
+    w = (
+        Window.partitionBy("token_address")
+        .orderBy(F.col("__t").desc(), F.col("__kind").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        merged.withColumn("next_readd", F.min("__mint").over(w))
+        .where(F.col("__kind") == 0)
+        .drop("__t", "__kind", "__mint")
+    )
+
+
+def threshold_sweep(
+    candidates: DataFrame,
+    prices: DataFrame,
+    readds: DataFrame,
+    first_pools: DataFrame,
+    removal_shares=SWEEP_REMOVAL_SHARES,
+    price_drops=SWEEP_PRICE_DROPS,
+    readd_days=SWEEP_READD_DAYS,
+    params: LabelParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Tokens labelled drained at every point of a threshold grid, in one pass.
+
+    ``candidates`` must come from the loosest removal share of the grid. Every candidate removal gets its
+    share, its prices and its next privileged re-add once; the grid is then a fixed fan-out of each
+    candidate row (len(grid) copies), and a token counts at a grid point when any of its removals passes
+    all three thresholds there. Points with no positive token are reported with 0.
+    """
+    points = [(float(s), float(d), int(w)) for s in removal_shares for d in price_drops for w in readd_days]
+    grid = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(s).alias("removal_share"), F.lit(d).alias("price_drop"), F.lit(w).alias("readd_window_days"))
+                for s, d, w in points
+            ]
+        )
+    )
+    keys = ["removal_share", "price_drop", "readd_window_days"]
+    removals = (
+        candidates.groupBy("token_address", *REMOVAL_KEY)
+        .agg(F.max("liquidity_removed_pct").alias("share"))
+        .join(prices.select(*REMOVAL_KEY, "price_before", "price_after"), REMOVAL_KEY)
+        .where(F.col("price_before").isNotNull())
+    )
+    timed = next_readd_after(removals, readds)
+    fanned = timed.select("*", grid.alias("__g")).select("*", "__g.*").drop("__g")
+    ratio = F.try_divide(F.col("price_after"), F.col("price_before"))
+    passes = (
+        (F.col("share") >= F.col("removal_share"))
+        & (F.col("price_after").isNull() | (ratio <= F.round(F.lit(1.0) - F.col("price_drop"), 12)))
+        & (F.col("next_readd").isNull() | (F.col("next_readd") > F.col("removal_time") + F.make_dt_interval(days=F.col("readd_window_days"))))
+    )
+    positives = (
+        fanned.where(passes)
+        .select(*keys, "token_address")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count("*").cast("bigint").alias("n_positive"))
+    )
+    all_points = first_pools.agg(F.count("*").cast("bigint").alias("n_tokens")).select("n_tokens", grid.alias("__g")).select(
+        "n_tokens", "__g.*"
+    )
+    default = (
+        (F.col("removal_share") == F.lit(params.removal_share))
+        & (F.col("price_drop") == F.lit(params.price_drop))
+        & (F.col("readd_window_days") == F.lit(params.readd_window_days))
+    )
+    return (
+        all_points.join(F.broadcast(positives), keys, "left")
+        .select(
+            *keys,
+            "n_tokens",
+            F.coalesce(F.col("n_positive"), F.lit(0).cast("bigint")).alias("n_positive"),
+        )
+        .withColumn(
+            "positive_rate",
+            F.when(F.col("n_tokens") > 0, F.col("n_positive") / F.col("n_tokens")).otherwise(F.lit(0.0)),
+        )
+        .withColumn("is_default", default)
+    )
+
+
+def _micros_between(earlier: str, later: str):
+    """Microseconds from one time to another, as double (times read in the session time zone)."""
+    return (F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(F.col(earlier).cast("timestamp"))).cast("double")
+
+
+def deployer_label_history(label_rows: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per deployer: launches, drained launches, their span and spacing, the median days to drain and how many
+    launches came after the deployer's first drain. Tokens without a known deployer are left out.
+
+    Counts and times are one partial+final aggregation per deployer; the median comes from global ranks,
+    so a deployer owning a large share of the tokens is never gathered into one task.
+    """
+    launched = label_rows.where(F.col("t0").isNotNull()).select("token_address", "t0", "is_rug", "removal_time")
+    owners = tokens.select("token_address", blank_as_null("deployer").alias("deployer")).where(
+        F.col("deployer").isNotNull()
+    )
+    rows = launched.join(owners, "token_address")
+    per = rows.groupBy("deployer").agg(
+        F.count("*").cast("bigint").alias("launches"),
+        F.sum(F.col("is_rug").cast("bigint")).cast("bigint").alias("drained_launches"),
+        F.min("t0").alias("first_launch"),
+        F.max("t0").alias("last_launch"),
+        F.min(F.when(F.col("is_rug"), F.col("removal_time"))).alias("first_drain_time"),
+    )
+    after = (
+        rows.join(per.select("deployer", "first_drain_time").where(F.col("first_drain_time").isNotNull()), "deployer")
+        .where(F.col("t0") > F.col("first_drain_time"))
+        .groupBy("deployer")
+        .agg(F.count("*").cast("bigint").alias("launches_after_first_drain"))
+    )
+    gaps = rows.where(F.col("is_rug")).select(
+        "deployer", _micros_between("t0", "removal_time").alias("__gap_us")
+    )
+    med = exact_quantiles(gaps, ["deployer"], "__gap_us", [0.5]).select(
+        "deployer", (F.col("quantile") / F.lit(86_400_000_000.0)).alias("median_days_to_drain")
+    )
+    span_days = _micros_between("first_launch", "last_launch") / F.lit(86_400_000_000.0)
+    return (
+        per.join(after, "deployer", "left")
+        .join(med, "deployer", "left")
+        .select(
+            "deployer",
+            "launches",
+            "drained_launches",
+            (F.col("drained_launches") / F.col("launches")).alias("drain_rate"),
+            "first_launch",
+            "last_launch",
+            F.when(F.col("launches") > 1, span_days / (F.col("launches") - 1)).alias("mean_days_between_launches"),
+            "first_drain_time",
+            "median_days_to_drain",
+            F.coalesce(F.col("launches_after_first_drain"), F.lit(0).cast("bigint")).alias("launches_after_first_drain"),
+        )
+    )

@@ -213,12 +213,55 @@ FROM d JOIN first_pool fp ON fp.token_address = d.token_address
 WHERE fp.t0 IS NOT NULL AND d.block_time <= fp.t0
 GROUP BY ALL HAVING SUM(d.delta) > 0"""
 
+# Labels over a grid of removal share, price drop and re-add window: each point is the drain rule with those
+# three thresholds, written as correlated subqueries over candidates found at the loosest share.
+LABEL_THRESHOLD_SWEEP = _CHAIN.replace(">= 0.80\n)", ">= 0.5\n)") + """
+, grid AS (
+  SELECT * FROM (VALUES (0.5), (0.8), (0.9)) s(removal_share), (VALUES (0.5), (0.75), (0.9)) d(price_drop),
+                (VALUES (7), (30), (90)) w(readd_window_days)
+)
+SELECT *, CASE WHEN n_tokens = 0 THEN 0.0 ELSE n_positive / n_tokens END AS positive_rate,
+  removal_share = 0.8 AND price_drop = 0.9 AND readd_window_days = 30 AS is_default
+FROM (
+SELECT g.removal_share::DOUBLE AS removal_share, g.price_drop::DOUBLE AS price_drop, g.readd_window_days::INT AS readd_window_days,
+  (SELECT COUNT(*) FROM first_pool)::BIGINT AS n_tokens,
+  (SELECT COUNT(DISTINCT c.token_address) FROM cand c JOIN prices p USING (pool_address, tx_hash, removal_time)
+   WHERE c.liquidity_removed_pct >= g.removal_share AND p.price_before IS NOT NULL
+     AND (p.price_after IS NULL OR p.price_after / p.price_before <= 1 - g.price_drop)
+     AND NOT EXISTS (
+       SELECT 1 FROM (SELECT DISTINCT * FROM pool_events) m
+       JOIN pools pl ON pl.pool_address = m.pool_address
+       JOIN priv pr ON pr.addr = m.sender AND pr.token_address = c.token_address
+       WHERE m.event_type = 'mint' AND TRIM(m.sender) <> ''
+         AND (pl.token0 = c.token_address OR pl.token1 = c.token_address)
+         AND m.block_time BETWEEN c.removal_time AND c.removal_time + g.readd_window_days * INTERVAL 1 DAY)
+  )::BIGINT AS n_positive
+FROM grid g)"""
+
 TOKEN_UNIVERSE = """
 SELECT token0 AS token_address FROM pools UNION SELECT token1 FROM pools"""
 
 _TOK = """
 tok AS (SELECT *, CASE WHEN TRIM(deployer) = '' THEN NULL ELSE deployer END AS dep FROM tokens)"""
 
+DEPLOYER_LABEL_HISTORY = _CHAIN + "," + _TOK + """
+, rows AS (
+  SELECT l.token_address, l.t0, l.is_rug, l.removal_time, t.dep AS deployer
+  FROM labels l JOIN tok t USING (token_address) WHERE l.t0 IS NOT NULL AND t.dep IS NOT NULL
+),
+per AS (
+  SELECT deployer, COUNT(*)::BIGINT AS launches, SUM(is_rug::INT)::BIGINT AS drained_launches,
+         MIN(t0) AS first_launch, MAX(t0) AS last_launch, MIN(CASE WHEN is_rug THEN removal_time END) AS first_drain_time,
+         MEDIAN(CASE WHEN is_rug THEN (epoch_us(removal_time) - epoch_us(t0))::DOUBLE END) / 86400000000.0 AS median_days_to_drain
+  FROM rows GROUP BY deployer
+)
+SELECT deployer, launches, drained_launches, drained_launches / launches AS drain_rate, first_launch, last_launch,
+  CASE WHEN launches > 1 THEN (epoch_us(last_launch) - epoch_us(first_launch))::DOUBLE / 86400000000.0 / (launches - 1) END
+    AS mean_days_between_launches,
+  first_drain_time, median_days_to_drain,
+  (SELECT COUNT(*) FROM rows r WHERE r.deployer = per.deployer AND r.t0 > per.first_drain_time)::BIGINT AS launches_after_first_drain
+FROM per"""
+
 DEPLOYER_FIRST_SEEN = "WITH " + ",".join([_FIRST_POOL, _TOK]) + """
 , seen AS (
   SELECT t.token_address, t.dep AS deployer,

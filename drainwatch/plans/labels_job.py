@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainwatch.operators import labels as L
 from drainwatch.operators import pools
+from drainwatch.params import DEFAULT_PARAMS
 from drainwatch.plans.chain import LaunchChain
 from drainwatch.session import output_path
+from drainwatch.sources.tables import Tables
 
 
 def orient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +166,21 @@ def ever_top1_lp_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     c = LaunchChain(spark, data_dir)
     return top1(c.first_pools, c.t.lp_transfers)
+
+
+def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and positive rate at every point of a grid of removal share, price drop and re-add window.
+
+    Shows how sensitive the drain label is to its thresholds. Candidates are found once at the loosest
+    removal share of the grid; every other threshold is applied per grid point in the same plan.
+    """
+    loose = replace(DEFAULT_PARAMS, removal_share=min(L.SWEEP_REMOVAL_SHARES))
+    c = LaunchChain(spark, data_dir, params=loose)
+    readds = L.privileged_readds(c.t.pool_events, c.t.pools, c.privileged)
+    return L.threshold_sweep(c.candidates, c.prices, readds, c.first_pools)
+
+
+def deployer_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per deployer: launches, drained launches, spacing of launches, days to drain and launches after the
+    first drain, a profile of repeat drainers for review."""
+    return L.deployer_label_history(labels_table(spark, data_dir), Tables(spark, data_dir).tokens)
