@@ -98,3 +98,49 @@ def exact_quantiles(
         (F.col("w.__xlo") + F.col("w.__frac") * (F.col("hi.__x") - F.col("w.__xlo"))).alias("quantile"),
     )
     return both
+
+
+def keyed_running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    sums: dict[str, Column],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Per-key running sums: for each expression in ``sums``, the sum over the key's rows up to and including
+    this row (``<name>``) and over the rows strictly before it (``<name>_before``, null for the key's first row).
+
+    A window partitioned by the key would put all rows of a key in one task, so a key holding a large share
+    of the data would stall one executor. Here the rows are range-partitioned on (keys, order) instead, so
+    such a key spreads over many partitions; each partition sums its own rows, and only a key that started
+    in an earlier partition needs an offset. At most one key per partition can do so, so the offsets table
+    has at most as many rows as there are partitions and is broadcast.
+    """
+    checkpoint_root(df.sparkSession)
+    n = num_partitions or _num_partitions(df)
+    key_cols = [F.col(k) for k in keys]
+    staged = df.select("*", *[expr.alias("__v_" + name) for name, expr in sums.items()])
+    ranged = (
+        staged.repartitionByRange(n, *key_cols, *order)
+        .sortWithinPartitions(*key_cols, *order)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    totals = ranged.groupBy(_PART, *keys).agg(
+        F.count("*").alias("__cnt"), *[F.sum("__v_" + c).alias("__t_" + c) for c in sums]
+    )
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        _PART, *keys, F.sum("__cnt").over(earlier).alias("__ocnt"), *[F.sum("__t_" + c).over(earlier).alias("__o_" + c) for c in sums]
+    ).where(F.col("__ocnt") > 0)
+    upto = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    prior = Window.partitionBy(_PART, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = ranged.join(F.broadcast(offsets), [_PART, *keys], "left")
+    for c in sums:
+        local = F.sum("__v_" + c).over(upto)
+        local_before = F.sum("__v_" + c).over(prior)
+        out = out.withColumn(c, F.coalesce(F.col("__o_" + c), F.lit(0)) + local).withColumn(
+            c + "_before",
+            F.when(F.col("__ocnt").isNull(), local_before).otherwise(F.col("__o_" + c) + F.coalesce(local_before, F.lit(0))),
+        )
+    return out.drop(_PART, "__ocnt", *["__v_" + c for c in sums], *["__o_" + c for c in sums])

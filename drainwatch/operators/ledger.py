@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drainwatch.functions.exprs import blank_as_null, days, is_real_address
+from drainwatch.functions.ranking import keyed_running_totals
 from drainwatch.params import ZERO_ADDRESS
 
 LEDGER_TIME_COLUMNS = ["block_time", "block_number", "log_index", "tx_hash"]
@@ -43,15 +44,12 @@ def token_deltas(token_transfers: DataFrame, zero: str = ZERO_ADDRESS) -> DataFr
 def lp_balances(deltas: DataFrame) -> DataFrame:
     """Running balance of every (pool, holder) after each of its deltas.
 
-    ROWS frame in (block_number, log_index, tx_hash, delta) order; the multiset of (pool, holder, balance)
-    does not depend on how exact ties are ordered.
+    Rows in (block_number, log_index, tx_hash, delta) order; the multiset of (pool, holder, balance) does not
+    depend on how exact ties are ordered. The running sum is range-partitioned, so a holder with a large share
+    of all transfers (a router, a locker) is spread over many tasks.
     """
-    w = (
-        Window.partitionBy("pool_address", "holder")
-        .orderBy("block_number", "log_index", "tx_hash", "delta")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return deltas.withColumn("balance", F.sum("delta").over(w))
+    order = [F.col("block_number"), F.col("log_index"), F.col("tx_hash"), F.col("delta")]
+    return keyed_running_totals(deltas, ["pool_address", "holder"], order, {"balance": F.col("delta")}).drop("balance_before")
 
 
 def peak_lp_holder(first_pools: DataFrame, balances: DataFrame, window_days: int = 30) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drainwatch.functions.exprs import blank_as_null, zero_if_missing
+from drainwatch.functions.ranking import keyed_running_totals
 
 EVENT_COLUMNS = [
     "pool_address",
@@ -78,28 +79,32 @@ def clean_events(pool_events: DataFrame) -> DataFrame:
 def pool_reserves(pool_events: DataFrame) -> DataFrame:
     """Running reserves after every event, plus the reserves just before it.
 
-    The running sum uses the RANGE frame over (block_time, tx_hash), so all events of one transaction see
-    the transaction's net total. The previous event is taken in a full deterministic order, so a second
-    event inside one transaction has before = after.
+    All events of one transaction see the transaction's net total, so the events are first netted per
+    (pool, block_time, tx_hash) and the running sums run over transactions. The per-pool running sum is
+    range-partitioned rather than a window per pool, so a pool with a large share of all events does not
+    land in one task. The first event of a transaction (in a full deterministic order) sees the previous
+    transaction's reserves as "before"; a later event of the same transaction has before = after.
     """
     ev = clean_events(pool_events)
-    by_tx = Window.partitionBy("pool_address").orderBy("block_time", "tx_hash").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
+    tx_key = ["pool_address", "block_time", "tx_hash"]
+    per_tx = ev.groupBy(*tx_key).agg(F.sum("amount0_delta").alias("__net0"), F.sum("amount1_delta").alias("__net1"))
+    running = keyed_running_totals(
+        per_tx, ["pool_address"], [F.col("block_time"), F.col("tx_hash")], {"__r0": F.col("__net0"), "__r1": F.col("__net1")}
+    ).select(*tx_key, "__r0", "__r1", "__r0_before", "__r1_before")
+    in_tx = Window.partitionBy(*tx_key).orderBy(
+        "log_index", "event_type", "amount0_delta", "amount1_delta", F.col("sender").asc_nulls_last()
     )
-    full = Window.partitionBy("pool_address").orderBy(
-        "block_time",
-        "tx_hash",
-        "log_index",
-        "event_type",
-        "amount0_delta",
-        "amount1_delta",
-        F.col("sender").asc_nulls_last(),
-    )
-    with_reserve = ev.withColumn("token0_reserve", F.sum("amount0_delta").over(by_tx)).withColumn(
-        "token1_reserve", F.sum("amount1_delta").over(by_tx)
-    )
-    return with_reserve.withColumn("token0_reserve_before", F.lag("token0_reserve").over(full)).withColumn(
-        "token1_reserve_before", F.lag("token1_reserve").over(full)
+    first = F.row_number().over(in_tx) == 1
+    return (
+        ev.join(running, tx_key)
+        .withColumn("__first", first)
+        .select(
+            *ev.columns,
+            F.col("__r0").alias("token0_reserve"),
+            F.col("__r1").alias("token1_reserve"),
+            F.when(F.col("__first"), F.col("__r0_before")).otherwise(F.col("__r0")).alias("token0_reserve_before"),
+            F.when(F.col("__first"), F.col("__r1_before")).otherwise(F.col("__r1")).alias("token1_reserve_before"),
+        )
     )
 
 
