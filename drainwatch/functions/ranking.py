@@ -144,3 +144,17 @@ def keyed_running_totals(
             F.when(F.col("__ocnt").isNull(), local_before).otherwise(F.col("__o_" + c) + F.coalesce(local_before, F.lit(0))),
         )
     return out.drop(_PART, "__ocnt", *["__v_" + c for c in sums], *["__o_" + c for c in sums])
+
+
+def top_k_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, spread_by: str, buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each key in ``order`` (a total order), with their rank as ``rank``.
+
+    A window over a whole key would sort all its rows in one task. Rows are first ranked within
+    (key, hash(spread_by) mod buckets); the key's top k is then among the at most buckets * k survivors,
+    which are ranked once more per key. The result is exact.
+    """
+    salted = df.withColumn("__b", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)))
+    first = Window.partitionBy(*keys, "__b").orderBy(*order)
+    survivors = salted.withColumn("__r", F.row_number().over(first)).where(F.col("__r") <= k).drop("__r", "__b")
+    final = Window.partitionBy(*keys).orderBy(*order)
+    return survivors.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)

@@ -182,6 +182,51 @@ def quote_usd_prices(pool_events: DataFrame, pools: DataFrame, quote_assets: Dat
     return sw.join(pp, "pool_address").select("asset_address", F.col("block_time").alias("price_time"), price.alias("usd_price"))
 
 
+def asof_price(markers: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each marker (asset_address, price_time, token_address) the latest price of its asset at or before
+    the marker's time (at one instant, the largest price), or null.
+
+    A window over all prices of an asset would put a heavily traded quote asset in one task, so the time
+    line is cut by day: within the marker's day a window over (asset, day) finds the latest price so far,
+    and for earlier days the last price of each (asset, day) is aggregated and carried forward over the
+    asset's days (one row per day with prices or markers).
+    """
+    day = F.to_date("price_time").alias("__day")
+    p = prices.select("asset_address", "price_time", "usd_price", day)
+    m = markers.select("asset_address", "price_time", "token_address", day)
+    same_day_line = p.withColumn("token_address", F.lit(None).cast("string")).unionByName(
+        m.withColumn("usd_price", F.lit(None).cast("double"))
+    )
+    in_day = (
+        Window.partitionBy("asset_address", "__day")
+        .orderBy(F.col("price_time"), F.col("token_address").asc_nulls_first(), F.col("usd_price").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    same_day = (
+        same_day_line.withColumn("__same", F.last("usd_price", ignorenulls=True).over(in_day))
+        .where(F.col("token_address").isNotNull())
+        .select("asset_address", "__day", "token_address", "__same")
+    )
+    daily_last = p.groupBy("asset_address", "__day").agg(
+        F.max_by("usd_price", F.struct("price_time", "usd_price")).alias("__close"), F.lit(1).alias("__kind")
+    )
+    marker_days = m.select("asset_address", "__day").distinct().select(
+        "asset_address", "__day", F.lit(None).cast("double").alias("__close"), F.lit(0).alias("__kind")
+    )
+    earlier = (
+        Window.partitionBy("asset_address").orderBy("__day", "__kind").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        marker_days.unionByName(daily_last)
+        .withColumn("__prev", F.last("__close", ignorenulls=True).over(earlier))
+        .where(F.col("__kind") == 0)
+        .select("asset_address", "__day", "__prev")
+    )
+    return same_day.join(carried, ["asset_address", "__day"], "left").select(
+        "token_address", F.coalesce(F.col("__same"), F.col("__prev")).alias("asof_price")
+    )
+
+
 def initial_liquidity_usd(first_pools: DataFrame, first_mints: DataFrame, prices: DataFrame, quote_assets: DataFrame, pools: DataFrame) -> DataFrame:
     """First mint's quote-side amount (the side holding the quote asset) valued at the last dollar price at or
     before t0: an as-of join done as a union of price rows and launch markers with last(ignorenulls)."""
@@ -199,13 +244,7 @@ def initial_liquidity_usd(first_pools: DataFrame, first_mints: DataFrame, prices
     markers = launch.where(F.col("t0").isNotNull() & ~F.col("__sym").isin(*DOLLAR_SYMBOLS)).select(
         F.col("quote_token").alias("asset_address"), F.col("t0").alias("price_time"), F.lit(None).cast("double").alias("usd_price"), "token_address"
     )
-    timeline = prices.withColumn("token_address", F.lit(None).cast("string")).unionByName(markers)
-    w = Window.partitionBy("asset_address").orderBy(F.col("price_time"), F.col("token_address").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    asof = timeline.withColumn("__p", F.last("usd_price", ignorenulls=True).over(w)).where(F.col("token_address").isNotNull()).select(
-        "token_address", F.col("__p").alias("__asof_price")
-    )
+    asof = asof_price(markers, prices).select("token_address", F.col("asof_price").alias("__asof_price"))
     out = launch.join(asof, "token_address", "left")
     usd = F.when(F.col("__sym").isin(*DOLLAR_SYMBOLS), F.lit(1.0)).otherwise(F.col("__asof_price"))
     return out.select(

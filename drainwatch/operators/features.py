@@ -3,11 +3,12 @@ after a token's launch (other than labels of earlier drains) never change its fe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drainwatch.functions.counting import count_preceding
 from drainwatch.functions.exprs import blank_as_null, day_diff, hours, minutes, weekday_sunday0
+from drainwatch.functions.ranking import top_k_per_key
 from drainwatch.operators.pools import distinct_events
 from drainwatch.params import ZERO_ADDRESS
 
@@ -105,22 +106,23 @@ def bytecode_clones_of_prior_positives(tokens: DataFrame, first_pools: DataFrame
     )
 
 
+def _nulls_last(c: str):
+    """A sort key that orders a nullable column ascending with nulls last."""
+    return F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"))
+
+
 def first_mint(pool_events: DataFrame) -> DataFrame:
-    """First mint of every pool by (block_number, log_index, block_time, tx_hash, amount1, amount0)."""
-    w = Window.partitionBy("pool_address").orderBy(
-        "block_number",
-        "log_index",
-        "block_time",
-        "tx_hash",
-        F.col("amount1_delta").asc_nulls_last(),
-        F.col("amount0_delta").asc_nulls_last(),
-    )
+    """First mint of every pool by (block_number, log_index, block_time, tx_hash, amount1, amount0), nulls last.
+
+    An arg-min per pool as one partial+final aggregation (no sort of a pool's mints in one task).
+    """
     mints = distinct_events(pool_events).where(F.col("event_type") == "mint")
-    return (
-        mints.withColumn("__rn", F.row_number().over(w))
-        .where(F.col("__rn") == 1)
-        .select("pool_address", "block_time", "tx_hash", "sender", "amount0_delta", "amount1_delta")
+    order = F.struct(
+        "block_number", "log_index", "block_time", "tx_hash", _nulls_last("amount1_delta").alias("a1"), _nulls_last("amount0_delta").alias("a0"),
+        _nulls_last("sender").alias("s"),
     )
+    row = F.struct("block_time", "tx_hash", "sender", "amount0_delta", "amount1_delta")
+    return mints.groupBy("pool_address").agg(F.min_by(row, order).alias("__m")).select("pool_address", "__m.*")
 
 
 def lp_concentration(first_pools: DataFrame, balances: DataFrame, after_minutes: int = 5) -> DataFrame:
@@ -177,10 +179,8 @@ def holder_concentration_at_t0(
     base = fp.join(tk, "token_address")
     pool_addresses = first_pools.select(F.col("pool_address").alias("holder")).distinct()
     holders = balances_t0.where(F.col("holder") != F.lit(zero)).join(pool_addresses, "holder", "left_anti")
-    w = Window.partitionBy("token_address").orderBy(F.col("balance").desc(), F.col("holder"))
     top = (
-        holders.withColumn("__rk", F.row_number().over(w))
-        .where(F.col("__rk") <= top_n)
+        top_k_per_key(holders, ["token_address"], [F.col("balance").desc(), F.col("holder")], top_n, spread_by="holder")
         .groupBy("token_address")
         .agg(F.sum("balance").alias("__top"))
     )

@@ -364,3 +364,45 @@ def deployer_label_history(label_rows: DataFrame, tokens: DataFrame) -> DataFram
             F.coalesce(F.col("launches_after_first_drain"), F.lit(0).cast("bigint")).alias("launches_after_first_drain"),
         )
     )
+
+
+def quote_side_events(pool_events: DataFrame, oriented_pools: DataFrame) -> DataFrame:
+    """Pool events with the quote asset always on side 1: the two amounts are swapped in pools whose quote
+    asset is token0, so reserves, removal shares and prices read the quote side of every pool."""
+    flipped = (
+        oriented_pools.where((F.col("quote_token") == F.col("token0")) & (F.col("token0") != F.col("token1")))
+        .select("pool_address", F.lit(True).alias("__flip"))
+        .distinct()
+    )
+    ev = pool_events.join(flipped, "pool_address", "left")
+    flip = F.coalesce(F.col("__flip"), F.lit(False))
+    return ev.select(
+        *[
+            F.when(flip, F.col("amount1_delta")).otherwise(F.col("amount0_delta")).alias(c)
+            if c == "amount0_delta"
+            else F.when(flip, F.col("amount0_delta")).otherwise(F.col("amount1_delta")).alias(c)
+            if c == "amount1_delta"
+            else F.col(c)
+            for c in pool_events.columns
+        ]
+    )
+
+
+def compare_label_variants(stored: DataFrame, oriented: DataFrame, oriented_pools: DataFrame) -> DataFrame:
+    """Token by token, the stored label (side-1 reading) next to the quote-side label, and whether they agree."""
+    side = oriented_pools.select(
+        "pool_address", F.when(F.col("quote_token") == F.col("token1"), "token1").otherwise("token0").alias("quote_side")
+    )
+    o = oriented.select(
+        "token_address",
+        F.col("is_rug").alias("is_rug_oriented"),
+        F.col("removal_time").alias("removal_time_oriented"),
+        F.col("liquidity_removed_pct").alias("liquidity_removed_pct_oriented"),
+        F.col("price_drop_pct").alias("price_drop_pct_oriented"),
+    )
+    return (
+        stored.select("token_address", "pool_address", "t0", "is_rug", "removal_time", "liquidity_removed_pct", "price_drop_pct")
+        .join(o, "token_address")
+        .join(side, "pool_address", "left")
+        .withColumn("agree", F.col("is_rug") == F.col("is_rug_oriented"))
+    )

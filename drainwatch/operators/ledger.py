@@ -142,8 +142,9 @@ def ever_top1_lp_holders(first_pools: DataFrame, lp_transfers: DataFrame, window
     """
     fp = first_pools.where(F.col("t0").isNotNull()).select("token_address", "pool_address", "t0")
     tr = lp_transfers.join(fp, "pool_address")
-    seq = Window.partitionBy("pool_address").orderBy("block_number", "log_index", "tx_hash")
-    tr = tr.withColumn("__i", F.row_number().over(seq).cast("bigint"))
+    # Position of each transfer in its pool's sequence, as a range-partitioned running count.
+    seq = [F.col("block_number"), F.col("log_index"), F.col("tx_hash")]
+    tr = keyed_running_totals(tr, ["pool_address"], seq, {"__i": F.lit(1).cast("bigint")}).drop("__i_before")
     sizes = tr.groupBy("pool_address").agg(F.max("__i").alias("__n"))
     legs = F.explode(
         F.array(

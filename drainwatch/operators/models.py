@@ -77,7 +77,7 @@ def _wide_scalars(long_stats: DataFrame, group: str | None, columns: Sequence[st
     )
 
 
-def _missing_as_null(c: str):
+def missing_as_null(c: str):
     """A model input as double with NaN read as missing, like a null."""
     v = F.col(c).cast("double")
     return F.nanvl(v, F.lit(None).cast("double")).alias(c)
@@ -86,7 +86,7 @@ def _missing_as_null(c: str):
 def median_impute(split_frame: DataFrame, columns: Sequence[str] = MODEL_COLUMNS, label: str = "is_rug") -> DataFrame:
     """Labelled rows with model columns as double, nulls filled with the exact median of the row's own split."""
     labelled = split_frame.where(F.col(label).isNotNull()).select(
-        "token_address", "split", F.col(label).cast("int").alias(label), *[_missing_as_null(c) for c in columns]
+        "token_address", "split", F.col(label).cast("int").alias(label), *[missing_as_null(c) for c in columns]
     )
     med = exact_quantiles(_long(labelled, ["split"], columns), ["split", "feature"], "value", [0.5])
     wide = _wide_scalars(med, "split", columns, "quantile", "__med_")

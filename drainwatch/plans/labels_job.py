@@ -184,3 +184,21 @@ def deployer_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per deployer: launches, drained launches, spacing of launches, days to drain and launches after the
     first drain, a profile of repeat drainers for review."""
     return L.deployer_label_history(labels_table(spark, data_dir), Tables(spark, data_dir).tokens)
+
+
+def oriented_removal_price_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drain rule read on the side that really holds the quote asset, next to the stored label.
+
+    The stored rule measures the removed share and the price on side 1 of every pool; in pools whose quote
+    asset is token0 that is the launched token's side. Here the amounts are swapped in such pools before the
+    same rule runs, and both labels are listed per token with whether they agree.
+    """
+    c = LaunchChain(spark, data_dir)
+    events = L.quote_side_events(c.t.pool_events, c.oriented)
+    params = c.params
+    candidates = L.removal_candidates(pools.pool_reserves(events), c.first_pools, c.privileged, params)
+    prices = L.removal_price_drop(candidates, events, params)
+    collapsed = L.price_collapse_removals(candidates, prices, params)
+    kept = L.labeled_removals(collapsed, L.privileged_readds(c.t.pool_events, c.t.pools, c.privileged), params)
+    oriented = L.labels(c.first_pools, L.first_removal_per_token(kept))
+    return L.compare_label_variants(labels_table(spark, data_dir), oriented, c.oriented)

@@ -247,7 +247,7 @@ def score_requested(spark: SparkSession, data_dir: str, requested: DataFrame) ->
     wide_med = medians.groupBy().pivot("feature", columns).agg(F.first("median"))
     from drainwatch.functions.exprs import attach_scalars
 
-    filled = attach_scalars(matched.select("token_address", *[F.col(c).cast("double").alias(c) for c in columns]), wide_med.select(*[F.col(c).alias("__m_" + c) for c in columns]))
+    filled = attach_scalars(matched.select("token_address", *[ML.missing_as_null(c) for c in columns]), wide_med.select(*[F.col(c).alias("__m_" + c) for c in columns]))
     filled = filled.select("token_address", *[F.coalesce(F.col(c), F.col("__m_" + c)).alias(c) for c in columns])
     filled = filled.withColumn("split", F.lit("score")).withColumn("is_rug", F.lit(None).cast("int"))
     z = ML.standardize(filled, scaler, columns)

@@ -78,3 +78,30 @@ def test_min_history_and_peak_filters(spark, sf001):
     rows = XJ.min_history(spark, sf001).collect()
     assert all(r["t0"] <= datetime.datetime(2024, 4, 1) for r in rows)
     assert all(r["peak_token1_reserve"] >= 2.0 for r in XJ.min_peak_liquidity(spark, sf001).collect())
+
+
+def test_asof_price_matches_brute_force(spark):
+    from datetime import datetime, timedelta
+
+    from drainwatch.operators.extras import asof_price
+
+    base = datetime(2024, 1, 1)
+    # Made-up price rows: a busy asset over several days, ties at one instant, a quiet asset, and gaps.
+    prices = [("a", base + timedelta(hours=h), float(h % 7 + 1)) for h in range(0, 200, 3)]
+    prices += [("a", base + timedelta(hours=30), 99.0), ("b", base + timedelta(days=3), 5.0)]
+    markers = [
+        ("a", base - timedelta(hours=1), "t_before_any"),
+        ("a", base + timedelta(hours=30), "t_at_tie"),
+        ("a", base + timedelta(hours=31), "t_same_day"),
+        ("a", base + timedelta(days=20), "t_after_gap"),
+        ("b", base + timedelta(days=5), "t_quiet"),
+        ("c", base + timedelta(days=1), "t_no_prices"),
+    ]
+    pdf = spark.createDataFrame(prices, "asset_address string, price_time timestamp, usd_price double")
+    mdf = spark.createDataFrame(markers, "asset_address string, price_time timestamp, token_address string")
+    got = {r.token_address: r.asof_price for r in asof_price(mdf, pdf).collect()}
+    expected = {}
+    for asset, t, tok in markers:
+        seen = [(pt, pr) for a, pt, pr in prices if a == asset and pt <= t]
+        expected[tok] = max(seen)[1] if seen else None
+    assert got == expected

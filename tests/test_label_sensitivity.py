@@ -63,3 +63,37 @@ def test_deployer_history_adds_up_to_labels(spark):
     assert (tot[1] or 0) == known.where("is_rug").count()
     assert hist.where(F.col("launches_after_first_drain") > F.col("launches")).count() == 0
     assert hist.groupBy("deployer").count().where("count > 1").count() == 0
+
+
+def _mirrored(events):
+    """The same ledger written with the two sides of the pool swapped."""
+    return [dict(e, amount0_delta=e["amount1_delta"], amount1_delta=e["amount0_delta"]) for e in events]
+
+
+def test_quote_side_label_reads_the_quote_asset_in_both_orientations(spark):
+    from tests.scenario import DEPLOYER, QUOTE, T0, TOKEN, drain_events, lp, pool, token, write_folder
+
+    normal = write_folder(spark, {"pools": [pool()], "tokens": [token()], "pool_events": drain_events(), "lp_transfers": [lp(T0, DEPLOYER, 100.0)]})
+    row = labels_job.oriented_removal_price_drop(spark, normal).collect()
+    assert [(r.token_address, r.quote_side, r.is_rug, r.is_rug_oriented, r.agree) for r in row] == [(TOKEN, "token1", True, True, True)]
+
+    flipped = write_folder(
+        spark,
+        {
+            "pools": [pool(token0=QUOTE, token1=TOKEN)],
+            "tokens": [token()],
+            "pool_events": _mirrored(drain_events()),
+            "lp_transfers": [lp(T0, DEPLOYER, 100.0)],
+        },
+    )
+    row = labels_job.oriented_removal_price_drop(spark, flipped).collect()
+    # Side 1 holds the launched token here: the stored reading sees its price rise and misses the drain.
+    assert [(r.token_address, r.quote_side, r.is_rug, r.is_rug_oriented, r.agree) for r in row] == [(TOKEN, "token0", False, True, False)]
+    assert row[0].liquidity_removed_pct_oriented == pytest.approx(10.5 / 8)
+
+
+def test_quote_side_label_agrees_where_the_quote_is_side_one(spark):
+    path = os.path.join(data_root(), "sf0.01")
+    out = labels_job.oriented_removal_price_drop(spark, path)
+    assert out.count() == labels_job.labels_table(spark, path).count()
+    assert out.where((F.col("quote_side") == "token1") & ~F.col("agree")).count() == 0

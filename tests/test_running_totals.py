@@ -33,3 +33,20 @@ def test_keyed_running_totals_match_brute_force(spark):
             expected[(key, seq)] = (total, before)
             before = total
     assert got == expected
+
+
+def test_top_k_per_key_matches_sorting_each_key(spark):
+    from drainwatch.functions.ranking import top_k_per_key
+
+    rnd = random.Random(11)
+    # One key with many rows and repeated values, small keys with fewer rows than k.
+    rows = [("hot", f"h{i:04d}", float(rnd.randint(0, 20))) for i in range(500)]
+    rows += [(f"k{k}", f"h{i}", float(rnd.randint(0, 3))) for k in range(10) for i in range(rnd.randint(1, 4))]
+    df = spark.createDataFrame(rows, "key string, holder string, balance double")
+    out = top_k_per_key(df, ["key"], [F.col("balance").desc(), F.col("holder")], 5, spread_by="holder", buckets=8)
+    got = sorted((r.key, r.rank, r.holder) for r in out.collect())
+    expected = []
+    for key in {r[0] for r in rows}:
+        ranked = sorted((r for r in rows if r[0] == key), key=lambda r: (-r[2], r[1]))[:5]
+        expected += [(key, i + 1, r[1]) for i, r in enumerate(ranked)]
+    assert got == sorted(expected)
