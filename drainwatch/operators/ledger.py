@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drainwatch.functions.exprs import blank_as_null, days, is_real_address
@@ -159,10 +159,14 @@ def ever_top1_lp_holders(first_pools: DataFrame, lp_transfers: DataFrame, window
         .groupBy("pool_address", "holder", "__i")
         .agg(F.sum("delta").alias("__d"))
     )
-    by_holder = Window.partitionBy("pool_address", "holder").orderBy("__i")
+    # Balance after each step and the holder's next step, without a window over one (pool, holder): running
+    # sums are range-partitioned, and the next step is the one whose running count is one higher.
+    holder_key = ["pool_address", "holder"]
+    run = keyed_running_totals(steps, holder_key, [F.col("__i")], {"__bal": F.col("__d"), "__c": F.lit(1).cast("bigint")})
+    run = run.drop("__bal_before", "__c_before")
+    following = run.select(*holder_key, (F.col("__c") - 1).alias("__c"), F.col("__i").alias("__next"))
     segs = (
-        steps.withColumn("__bal", F.sum("__d").over(by_holder.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("__next", F.lead("__i").over(by_holder))
+        run.join(following, [*holder_key, "__c"], "left")
         .join(sizes, "pool_address")
         .withColumn("__end", F.coalesce(F.col("__next"), F.col("__n") + 1))
         .where(F.col("__bal") > 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from drainwatch.plans.labels_job import _folder_tag, labels_table
 from drainwatch.session import output_path
 from drainwatch.sources.tables import Tables
 
+# Independent model fits submitted to Spark at the same time (each fit alone leaves most cores idle).
+CONCURRENT_FITS = 4
+
 FLAG_COLUMNS = ["has_mintable_owner", "has_pausable", "has_blacklist", "has_proxy_pattern", "owner_renounced"]
 
 
@@ -283,8 +287,8 @@ def bootstrap_feature_stability(spark: SparkSession, data_dir: str, replicates:
     largest |coefficients| of the logistic model."""
     _, _, z = _prepared(spark, data_dir)
     train = z.where(F.col("split") == "train")
-    rows = []
-    for b in range(replicates):
+
+    def top5(b: int) -> list[tuple[int, str, int]]:
         # Poisson(1) weights from a seeded hash of (token, replicate): independent of partitioning.
         u = (F.abs(F.xxhash64("token_address", F.lit(seed), F.lit(b))) % 1_000_000 + 0.5) / 1_000_000
         w = _poisson1(u)
@@ -292,7 +296,11 @@ def bootstrap_feature_stability(spark: SparkSession, data_dir: str, replicates:
         expanded = sample.withColumn("__rep", F.explode(F.sequence(F.lit(1), F.col("__bw").cast("int")))).drop("__rep", "__bw")
         model = ML.fit_logistic(expanded)
         coefs = sorted(zip(ML.MODEL_COLUMNS, model.coefficients.toArray()), key=lambda kv: (-abs(kv[1]), kv[0]))[:5]
-        rows.extend((b, name, rank + 1) for rank, (name, _) in enumerate(coefs))
+        return [(b, name, rank + 1) for rank, (name, _) in enumerate(coefs)]
+
+    # The refits are independent and each is a series of small Spark jobs, so they are submitted together.
+    with ThreadPoolExecutor(max_workers=min(replicates, CONCURRENT_FITS)) as pool:
+        rows = [row for part in pool.map(top5, range(replicates)) for row in part]
     picks = spark.createDataFrame(rows, "replicate int, feature string, rank int")
     return picks.groupBy("feature").agg(
         (F.count("*") / F.lit(replicates)).alias("top5_share"), F.avg("rank").alias("mean_rank")
@@ -300,13 +308,14 @@ def bootstrap_feature_stability(spark: SparkSession, data_dir: str, replicates:
 
 
 def _poisson1(u):
-    """Inverse CDF of Poisson(1) for a uniform u in (0, 1), cut at 8 (probability below 1e-5 beyond)."""
+    """Inverse CDF of Poisson(1) for a uniform u in (0, 1). u has a resolution of 1e-6 and P(X > 12) is
+    below 1e-9, so stopping the table at 12 changes no draw."""
     import math
 
     cdf = 0.0
-    expr = F.lit(8)
+    expr = F.lit(12)
     bounds = []
-    for k in range(8):
+    for k in range(12):
         cdf += math.exp(-1.0) / math.factorial(k)
         bounds.append((k, cdf))
     for k, c in reversed(bounds):
@@ -317,11 +326,20 @@ def _poisson1(u):
 def ablation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic test metrics after retraining without each feature family (and with all of them)."""
     prepared = _prepared(spark, data_dir)
-    out = train_models(spark, data_dir, save=False, kinds=("logistic",), prepared=prepared).withColumn("family_removed", F.lit("none"))
-    for family, cols in ML.FEATURE_FAMILIES.items():
-        keep = [c for c in ML.MODEL_COLUMNS if c not in cols]
-        m = train_models(spark, data_dir, columns=keep, save=False, kinds=("logistic",), prepared=prepared).withColumn(
+    variants = [("none", list(ML.MODEL_COLUMNS))] + [
+        (family, [c for c in ML.MODEL_COLUMNS if c not in cols]) for family, cols in ML.FEATURE_FAMILIES.items()
+    ]
+
+    def retrain(variant: tuple[str, list[str]]) -> DataFrame:
+        family, keep = variant
+        return train_models(spark, data_dir, columns=keep, save=False, kinds=("logistic",), prepared=prepared).withColumn(
             "family_removed", F.lit(family)
         )
+
+    # One independent retrain per feature family, submitted together.
+    with ThreadPoolExecutor(max_workers=min(len(variants), CONCURRENT_FITS)) as pool:
+        frames = list(pool.map(retrain, variants))
+    out = frames[0]
+    for m in frames[1:]:
         out = out.unionByName(m)
     return out.select("family_removed", "metric", "value")
