@@ -136,12 +136,26 @@ def assemble(frame: DataFrame, columns: Sequence[str], out: str = "features", fi
     return VectorAssembler(inputCols=names, outputCol=out, handleInvalid="error").transform(src)
 
 
-def fit_logistic(train_z: DataFrame, columns: Sequence[str] = MODEL_COLUMNS, c: float = 1.0, max_iter: int = 2000) -> LogisticRegressionModel:
+# Training rows per partition of a model fit: every solver iteration is one Spark job over these partitions,
+# so small inputs get one partition and large ones spread evenly.
+ROWS_PER_FIT_PARTITION = 250_000
+
+
+def fit_logistic(
+    train_z: DataFrame, columns: Sequence[str] = MODEL_COLUMNS, c: float = 1.0, max_iter: int = 2000, tol: float = 1e-10
+) -> LogisticRegressionModel:
     """min 0.5|b|^2 + C sum w_i logloss_i (intercept free). Spark minimises (1/sum w) sum w_i l_i + reg/2 |b|^2,
-    which has the same minimiser for reg = 1 / (C sum w)."""
+    which has the same minimiser for reg = 1 / (C sum w).
+
+    The solver reads its input once per iteration, so the input is cut to (features, label, weight), sized into
+    partitions by row count and cached for the fit.
+    """
     weighted = balanced_weights(train_z)
-    data = assemble(weighted, columns).withColumn("__y", F.col("is_rug").cast("double"))
-    total_w = data.agg(F.sum("weight")).first()[0]
+    data = assemble(weighted, columns).select("features", F.col("is_rug").cast("double").alias("__y"), "weight")
+    stats = data.agg(F.sum("weight"), F.count("*")).first()
+    total_w, rows = stats[0], stats[1]
+    parts = max(1, -(-int(rows) // ROWS_PER_FIT_PARTITION))
+    compact = data.repartition(parts).cache()
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="__y",
@@ -151,9 +165,12 @@ def fit_logistic(train_z: DataFrame, columns: Sequence[str] = MODEL_COLUMNS, c:
         standardization=False,
         fitIntercept=True,
         maxIter=max_iter,
-        tol=1e-10,
+        tol=tol,
     )
-    return lr.fit(data)
+    try:
+        return lr.fit(compact)
+    finally:
+        compact.unpersist()
 
 
 def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:

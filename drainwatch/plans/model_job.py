@@ -19,6 +19,12 @@ from drainwatch.sources.tables import Tables
 # Independent model fits submitted to Spark at the same time (each fit alone leaves most cores idle).
 CONCURRENT_FITS = 4
 
+# Solver settings of the bootstrap refits (Spark's own defaults). A resample can hold a near-constant column,
+# which is collinear with the free intercept; the tight setting of the main fit then crawls for thousands of
+# iterations, while the top-five ranking the refits report is already fixed at this tolerance.
+BOOTSTRAP_MAX_ITER = 100
+BOOTSTRAP_TOL = 1e-6
+
 FLAG_COLUMNS = ["has_mintable_owner", "has_pausable", "has_blacklist", "has_proxy_pattern", "owner_renounced"]
 
 
@@ -294,7 +300,7 @@ def bootstrap_feature_stability(spark: SparkSession, data_dir: str, replicates:
         w = _poisson1(u)
         sample = train.withColumn("__bw", w).where(F.col("__bw") > 0)
         expanded = sample.withColumn("__rep", F.explode(F.sequence(F.lit(1), F.col("__bw").cast("int")))).drop("__rep", "__bw")
-        model = ML.fit_logistic(expanded)
+        model = ML.fit_logistic(expanded, max_iter=BOOTSTRAP_MAX_ITER, tol=BOOTSTRAP_TOL)
         coefs = sorted(zip(ML.MODEL_COLUMNS, model.coefficients.toArray()), key=lambda kv: (-abs(kv[1]), kv[0]))[:5]
         return [(b, name, rank + 1) for rank, (name, _) in enumerate(coefs)]
 
