@@ -1,0 +1,21 @@
+"""Bounded, repeatable samples of labelled documents for fitting classifiers."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def labelled_sample(docs: DataFrame, label: str, per_class: int, key: Column) -> DataFrame:
+    """About ``per_class`` rows of each label value (all of a rarer one), chosen by the hash of ``key``.
+
+    The share to take follows from a count per class, so no text is moved or sorted for it. The choice depends on the
+    rows alone: another partitioning or a repeated task gives the same sample. Rows without a label never take part.
+    """
+    docs = docs.where(F.col(label).isNotNull())
+    counts = {r[0]: r[1] for r in docs.groupBy(label).count().collect()}
+    share = F.lit(0.0)
+    for value, n in sorted(counts.items()):
+        share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, per_class / n))).otherwise(share)
+    spread = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return docs.where(spread < share)
