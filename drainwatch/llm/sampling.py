@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, label: str, per_class: int, key: Column) -> DataFrame:
-    """About ``per_class`` rows of each label value (all of a rarer one), chosen by the hash of ``key``.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, longest: int = 100_000) -> pa.Table:
+    """(text, label) of about ``per_class`` documents of each label value (all of a rarer one), for fitting a model.
 
-    The share to take follows from a count per class, so no text is moved or sorted for it. The choice depends on the
-    rows alone: another partitioning or a repeated task gives the same sample. Rows without a label never take part.
+    ``labels`` has doc_id and the column ``label``, and names the documents that may be learned from. Rows are chosen by
+    the hash of doc_id, so another partitioning or a repeated task gives the same sample. Texts of more than ``longest``
+    bytes and rows without a label don't take part.
     """
-    docs = docs.where(F.col(label).isNotNull())
-    counts = {r[0]: r[1] for r in docs.groupBy(label).count().collect()}
+    labels = labels.select(F.col("doc_id").alias("_id"), F.col(label).alias("label")).where("label is not null")
+    counts = {r[0]: r[1] for r in labels.groupBy("label").count().collect()}
     share = F.lit(0.0)
     for value, n in sorted(counts.items()):
-        share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, per_class / n))).otherwise(share)
-    spread = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return docs.where(spread < share)
+        share = F.when(F.col("label") == F.lit(value), F.lit(min(1.0, per_class / n))).otherwise(share)
+    spread = F.pmod(F.xxhash64("_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = F.broadcast(labels.where(spread < share))  # bounded by per_class and the number of values
+    found = docs.where(F.octet_length("text") <= longest).join(chosen, F.col("doc_id") == F.col("_id"))
+    return found.select("_id", "text", "label").toArrow().sort_by([("_id", "ascending"), ("text", "ascending")])
