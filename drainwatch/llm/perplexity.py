@@ -1 +1,287 @@
-def score_texts(docs): ...
+"""Language-model scores: a hierarchical Pitman-Yor model of words, seated by Gibbs sampling over the whole corpus.
+
+Every word's customers sit in the restaurant of its context (a class of the word before, told by its ending). Tables of
+all contexts are customers of one shared restaurant, whose own tables draw from a uniform choice of words. Counts are
+merged by word in buckets spread over the cluster, so no task, and not the Spark driver, sees them all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from drainwatch.llm.text_arrays import LOWER, SPACES, find_words, hash_words, row_blocks, text_buffer
+
+CONTEXTS = 64
+MOST_BUCKETS = 1 << 16
+BLOCK_TEXT = 16 << 20
+END = np.uint64(0x2545F4914F6CDD1D)
+_LOW = np.uint64(CONTEXTS - 1)
+
+
+@dataclass(frozen=True)
+class Seating:
+    """Discount and strength of the context restaurants and of the shared one; sweeps left out, and averaged."""
+
+    discount: float = 0.8
+    strength: float = 5.0
+    shared_discount: float = 0.75
+    shared_strength: float = 50.0
+    burn_in: int = 1
+    samples: int = 3
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every token (hash of the word, its context in the last six bits) and the tokens of each text."""
+    data, offsets = text_buffer(texts)
+    starts, ends, bounds = find_words(data, offsets, SPACES)
+    n, docs = len(starts), len(bounds) - 1
+    place = np.arange(n) + np.repeat(np.arange(docs), np.diff(bounds))
+    keys = np.full(n + docs, END & ~_LOW)
+    keys[place] = hash_words(data, starts, ends) & ~_LOW
+    context = np.zeros(n + docs, np.uint64)  # the first word of a text follows nothing: context 0
+    last, second = LOWER[data[ends - 1]].astype(np.uint64), LOWER[data[np.maximum(ends - 2, starts)]].astype(np.uint64)
+    context[place + 1] = 1 + (last * np.uint64(31) + second * np.uint64(17)) % np.uint64(CONTEXTS - 1)
+    return keys | context, np.diff(bounds) + 1
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a partition in numbered blocks; a second run over the same partition cuts them alike."""
+    number = TaskContext.get().partitionId() << 24
+    for batch in batches:
+        for a, b in row_blocks(batch.column(1), BLOCK_TEXT):
+            yield number, batch.slice(a, b - a)
+            number += 1
+
+
+def _raw(values: np.ndarray) -> bytes:
+    return np.ascontiguousarray(values).tobytes()
+
+
+def _asked(docs: DataFrame, buckets: int) -> DataFrame:
+    """For every block and bucket: the distinct keys of the block and how often training texts have them."""
+    shift = np.uint64(64 - buckets.bit_length() + 1)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in _blocks(batches):
+            keys, sizes = _tokens(rows.column(1))
+            learned = np.repeat(~rows.column(2).to_numpy(zero_copy_only=False).astype(bool), sizes)
+            unique, place = np.unique(keys, return_inverse=True)
+            count = np.bincount(place, learned, len(unique)).astype(np.int64)
+            bucket = (unique >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(unique), np.int64)
+            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+            some = np.flatnonzero(np.diff(cuts))
+            parts = [(unique[cuts[k] : cuts[k + 1]].tobytes(), count[cuts[k] : cuts[k + 1]].tobytes()) for k in some]
+            columns = [pa.array(some, pa.int32()), pa.array([block] * len(some), pa.int64()), pa.array([p[0] for p in parts], pa.binary()), pa.array([p[1] for p in parts], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "keys", "counts"])
+
+    return docs.mapInArrow(ask, "bucket int, block bigint, keys binary, counts binary")
+
+
+_BUCKET = "bucket int, blocks array<bigint>, sizes array<int>, places binary, keys binary, counts binary, tables binary, shared binary, total binary, sums array<double>"
+
+
+def _merge(asked: DataFrame) -> DataFrame:
+    """One row for each bucket: its keys with their counts in the corpus, and which of them each block asked for."""
+
+    def merged(bucket: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        rows.sort(key=lambda r: r[0])
+        keys = np.frombuffer(b"".join(r[1] for r in rows), np.uint64)
+        counts = np.frombuffer(b"".join(r[2] for r in rows), np.int64)
+        unique, place = np.unique(keys, return_inverse=True)
+        count = np.zeros(len(unique), np.int64)
+        np.add.at(count, place, counts)
+        tables = (count > 0).astype(np.int64)
+        shared = (np.add.reduceat(tables, _words(unique)) > 0).astype(np.int64)
+        return _state(bucket, [r[0] for r in rows], [len(r[1]) // 8 for r in rows], _raw(place.astype(np.int32)), unique, count, tables, shared, np.zeros(len(unique)))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, now = [], None
+        for batch in batches:
+            for bucket, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if bucket != now and held:
+                    yield merged(now, held)
+                    held = []
+                now = bucket
+                held.append(tuple(row))
+        if held:
+            yield merged(now, held)
+
+    return asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, _BUCKET)
+
+
+def _words(keys: np.ndarray) -> np.ndarray:
+    """Where each word's keys begin: those of all its contexts lie side by side."""
+    word = keys & ~_LOW
+    return np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+
+
+def _state(bucket, blocks, sizes, places, keys, count, tables, shared, total) -> pa.RecordBatch:
+    context = (keys & _LOW).astype(np.int64)
+    by_word = np.add.reduceat(count, _words(keys))
+    sums = np.concatenate([
+        np.bincount(context, count, CONTEXTS), np.bincount(context, tables, CONTEXTS), [(by_word > 0).sum(), tables.sum(), shared.sum()]
+    ])
+    values = [bucket, blocks, sizes, places, _raw(keys), _raw(count), _raw(tables.astype(np.int32)), _raw(shared.astype(np.int32)), _raw(total.astype(np.float32)), sums]
+    types = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), *[pa.binary()] * 6, pa.list_(pa.float64())]
+    names = [x.split()[0] for x in _BUCKET.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
+
+
+class Restaurants:
+    """What all buckets together hold: customers and tables by context, distinct words, shared customers and tables."""
+
+    def __init__(self, sums: np.ndarray, seating: Seating):
+        self.customers, self.tables = sums[:CONTEXTS], sums[CONTEXTS : 2 * CONTEXTS]
+        self.words, self.shared_customers, self.shared_tables = sums[2 * CONTEXTS :]
+        self.seating = seating
+
+    def of_word(self, tables: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """Probability of words in the shared restaurant, by their customers (context tables) and tables there."""
+        s = self.seating
+        new = (s.shared_strength + s.shared_discount * self.shared_tables) / (self.words + 1)
+        return (tables - s.shared_discount * shared + new) / (s.shared_strength + self.shared_customers)
+
+    def in_context(self, context, count, tables, parent) -> np.ndarray:
+        s = self.seating
+        new = (s.strength + s.discount * self.tables[context]) * parent
+        return (count - s.discount * tables + new) / (s.strength + self.customers[context])
+
+
+def seat(count: np.ndarray, new: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Seat each dish's customers anew, one after the other, and return the tables they take.
+
+    ``new`` is the weight of a new table; a customer joins the others with their number less the discount for each table.
+    Beyond 64 customers they come in groups of a sixteenth, whose new tables are drawn together.
+    """
+    tables, seated = (count > 0).astype(np.int64), np.minimum(count, 1)
+    left = np.flatnonzero(count > 1)
+    while len(left):
+        n, t = seated[left], tables[left]
+        group = np.minimum(np.where(n < 64, 1, n // 16), count[left] - n)
+        opens = new[left] / (new[left] + n - discount * t)
+        tables[left] += random.binomial(group, np.clip(opens, 0, 1))
+        seated[left] += group
+        left = left[seated[left] < count[left]]
+    return tables
+
+
+def _sweep(state: DataFrame, known: Restaurants, step: int) -> DataFrame:
+    """Add the present seating's probabilities to the totals (after the burn-in), then seat all customers anew."""
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        s = known.seating
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, count = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
+                tables, shared = (np.frombuffer(row[c], np.int32).astype(np.int64) for c in ("tables", "shared"))
+                total = np.frombuffer(row["total"], np.float32)
+                starts, context = _words(keys), (keys & _LOW).astype(np.int64)
+                size = np.diff(np.append(starts, len(keys)))
+                parent = np.repeat(known.of_word(np.add.reduceat(tables, starts), shared), size)
+                if step > s.burn_in:
+                    total = total + known.in_context(context, count, tables, parent) / s.samples
+                if step < s.burn_in + s.samples:
+                    random = np.random.default_rng([step, row["bucket"]])
+                    tables = seat(count, (s.strength + s.discount * known.tables[context]) * parent, s.discount, random)
+                    new = (s.shared_strength + s.shared_discount * known.shared_tables) / (known.words + 1)
+                    shared = seat(np.add.reduceat(tables, starts), np.full(len(starts), new), s.shared_discount, random)
+                yield _state(row["bucket"], row["blocks"], row["sizes"], row["places"], keys, count, tables, shared, total)
+
+    return state.mapInArrow(sweep, _BUCKET)
+
+
+def _answers(state: DataFrame) -> DataFrame:
+    """For every block and bucket: log10 of the averaged probability of each key, and the training count of its word."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, count = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
+                starts = _words(keys)
+                of_word = np.repeat(np.add.reduceat(count, starts), np.diff(np.append(starts, len(keys))))
+                score = np.log10(np.maximum(np.frombuffer(row["total"], np.float32), 1e-37)).astype(np.float32)
+                places, at = np.frombuffer(row["places"], np.int32), 0
+                for block, size in zip(row["blocks"], row["sizes"], strict=True):
+                    own = places[at : at + size]
+                    at += size
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block], pa.int64()), pa.array([row["bucket"]], pa.int32()), pa.array([_raw(score[own])]), pa.array([_raw(of_word[own])])],
+                        ["block", "bucket", "first", "second"],
+                    )
+
+    return state.mapInArrow(answer, "block bigint, bucket int, first binary, second binary")
+
+
+def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
+    """doc_id, held_out and scores of every row of ``docs`` (doc_id, text, held_out), learning where held_out is false.
+
+    Tokens are the words of the whole text (anything but ASCII white space, A-Z lower-cased) and one end. Returned are
+    n_tokens, n_known (tokens that training texts have), train_tokens (of all training texts), base_score (log10
+    probability under word counts plus 0.1) and score (log10 probability under the model, averaged over samples of the
+    seating). The perplexity of a text is 10 ** (-score / n_tokens).
+
+    Texts are scored in blocks: a block asks each bucket of words for its distinct words, so a word that is everywhere
+    is asked for once a block and context, and texts themselves never move. Null and empty texts have an end alone;
+    repeated rows count and score each; a null held_out is taken as false; without training texts all words are equally
+    likely; an empty table gives no rows.
+    """
+    docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    buckets = 1 << min(MOST_BUCKETS.bit_length() - 1, (2 * docs.rdd.getNumPartitions()).bit_length())
+    state = _merge(_asked(docs, buckets)).checkpoint()
+    for step in range(seating.burn_in + seating.samples + 1):
+        sums = state.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+        total = np.zeros(2 * CONTEXTS + 3)
+        for pos, n in sums:
+            total[pos] = n
+        known = Restaurants(total, seating)
+        state = _sweep(state, known, step).checkpoint()
+    tokens, words = int(known.customers.sum()), int(known.words)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in _blocks(batches):
+            keys, sizes = _tokens(rows.column(1))
+            places = np.unique(keys, return_inverse=True)[1].astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0))
+            held = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(2))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int64()), pa.array([-1], pa.int32()), pa.array([_raw(places)]), pa.array([_raw(sizes)]), ids, held],
+                ["block", "bucket", "first", "second", "ids", "held"],
+            )
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, answers = None, []
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                if row.column(1)[0].as_py() < 0:
+                    if head:
+                        yield scored(head, answers)
+                    head, answers = row, []
+                else:
+                    answers.append((row.column(2)[0].as_py(), row.column(3)[0].as_py()))
+        if head:
+            yield scored(head, answers)
+
+    def scored(head: pa.RecordBatch, answers: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+        places, sizes = np.frombuffer(head.column(2)[0].as_py(), np.int32), np.frombuffer(head.column(3)[0].as_py(), np.int64)
+        model = np.frombuffer(b"".join(a[0] for a in answers), np.float32).astype(np.float64)
+        count = np.frombuffer(b"".join(a[1] for a in answers), np.int64)
+        base = np.log10((count + 0.1) / (tokens + 0.1 * (words + 1)))
+        starts = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(v[places], starts) for v in ((count > 0).astype(np.int64), base, model)]
+        columns = [head.column(4).flatten(), head.column(5).flatten(), pa.array(sizes), pa.array(sums[0]), pa.array(np.full(len(sizes), tokens)), pa.array(sums[1]), pa.array(sums[2])]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    texts = docs.mapInArrow(place, f"block bigint, bucket int, first binary, second binary, ids array<{kind}>, held array<boolean>")
+    answers = _answers(state).select("*", F.lit(None).cast(f"array<{kind}>").alias("ids"), F.lit(None).cast("array<boolean>").alias("held"))
+    dealt = texts.union(answers).repartition("block").sortWithinPartitions("block", "bucket")
+    out = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return dealt.mapInArrow(score, out)
