@@ -60,8 +60,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
             number += 1
 
 
-def _raw(values: np.ndarray) -> bytes:
-    return np.ascontiguousarray(values).tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, the first bytes of all numbers first: small and sorted numbers take little room."""
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _asked(docs: DataFrame, buckets: int) -> DataFrame:
@@ -77,14 +84,16 @@ def _asked(docs: DataFrame, buckets: int) -> DataFrame:
             bucket = (unique >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(unique), np.int64)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             some = np.flatnonzero(np.diff(cuts))
-            parts = [(unique[cuts[k] : cuts[k + 1]].tobytes(), count[cuts[k] : cuts[k + 1]].tobytes()) for k in some]
+            parts = [(_packed(unique[cuts[k] : cuts[k + 1]]), _packed(count[cuts[k] : cuts[k + 1]])) for k in some]
             columns = [pa.array(some, pa.int32()), pa.array([block] * len(some), pa.int64()), pa.array([p[0] for p in parts], pa.binary()), pa.array([p[1] for p in parts], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "keys", "counts"])
 
     return docs.mapInArrow(ask, "bucket int, block bigint, keys binary, counts binary")
 
 
-_BUCKET = "bucket int, blocks array<bigint>, sizes array<int>, places binary, keys binary, counts binary, tables binary, shared binary, total binary, sums array<double>"
+#: A bucket's seating: for each key its context (plus 128 where a word begins), customers and tables, for each word its
+#: tables in the shared restaurant, and for each key the sum of its probabilities.
+_SEATS = "heads binary, counts binary, tables binary, shared binary, total binary, sums array<double>"
 
 
 def _merge(asked: DataFrame) -> DataFrame:
@@ -92,14 +101,20 @@ def _merge(asked: DataFrame) -> DataFrame:
 
     def merged(bucket: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
         rows.sort(key=lambda r: r[0])
-        keys = np.frombuffer(b"".join(r[1] for r in rows), np.uint64)
-        counts = np.frombuffer(b"".join(r[2] for r in rows), np.int64)
-        unique, place = np.unique(keys, return_inverse=True)
+        asked = [_unpacked(r[1], np.uint64) for r in rows]
+        unique, place = np.unique(np.concatenate(asked), return_inverse=True)
         count = np.zeros(len(unique), np.int64)
-        np.add.at(count, place, counts)
+        np.add.at(count, place, np.concatenate([_unpacked(r[2], np.int64) for r in rows]))
+        word = unique & ~_LOW
+        heads = (unique & _LOW).astype(np.uint8)
+        heads[np.concatenate([[True], word[1:] != word[:-1]])] += 128
         tables = (count > 0).astype(np.int64)
-        shared = (np.add.reduceat(tables, _words(unique)) > 0).astype(np.int64)
-        return _state(bucket, [r[0] for r in rows], [len(r[1]) // 8 for r in rows], _raw(place.astype(np.int32)), unique, count, tables, shared, np.zeros(len(unique)))
+        shared = (np.add.reduceat(tables, _words(heads)) > 0).astype(np.int64)
+        own = [pa.array([bucket], pa.int32()), pa.array([[r[0] for r in rows]], pa.list_(pa.int64())), pa.array([list(map(len, asked))], pa.list_(pa.int32())), pa.array([_packed(place.astype(np.int32))])]
+        seats = _seats(heads, count, tables, shared, np.zeros(len(unique)))
+        return pa.RecordBatch.from_arrays(own + seats, _names(out))
+
+    out = f"bucket int, blocks array<bigint>, sizes array<int>, places binary, {_SEATS}"
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, now = [], None
@@ -113,25 +128,26 @@ def _merge(asked: DataFrame) -> DataFrame:
         if held:
             yield merged(now, held)
 
-    return asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, _BUCKET)
+    return asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, out)
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
-def _words(keys: np.ndarray) -> np.ndarray:
+def _words(heads: np.ndarray) -> np.ndarray:
     """Where each word's keys begin: those of all its contexts lie side by side."""
-    word = keys & ~_LOW
-    return np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+    return np.flatnonzero(heads >= 128)
 
 
-def _state(bucket, blocks, sizes, places, keys, count, tables, shared, total) -> pa.RecordBatch:
-    context = (keys & _LOW).astype(np.int64)
-    by_word = np.add.reduceat(count, _words(keys))
+def _seats(heads, count, tables, shared, total) -> list[pa.Array]:
+    context = heads & 127
+    by_word = np.add.reduceat(count, _words(heads))
     sums = np.concatenate([
         np.bincount(context, count, CONTEXTS), np.bincount(context, tables, CONTEXTS), [(by_word > 0).sum(), tables.sum(), shared.sum()]
     ])
-    values = [bucket, blocks, sizes, places, _raw(keys), _raw(count), _raw(tables.astype(np.int32)), _raw(shared.astype(np.int32)), _raw(total.astype(np.float32)), sums]
-    types = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), *[pa.binary()] * 6, pa.list_(pa.float64())]
-    names = [x.split()[0] for x in _BUCKET.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
+    packed = [_packed(x) for x in (heads, count.astype(np.int64), tables.astype(np.int64), shared.astype(np.int64), total.astype(np.float32))]
+    return [*(pa.array([x]) for x in packed), pa.array([sums], pa.list_(pa.float64()))]
 
 
 class Restaurants:
@@ -179,11 +195,10 @@ def _sweep(state: DataFrame, known: Restaurants, step: int) -> DataFrame:
         s = known.seating
         for batch in batches:
             for row in batch.to_pylist():
-                keys, count = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-                tables, shared = (np.frombuffer(row[c], np.int32).astype(np.int64) for c in ("tables", "shared"))
-                total = np.frombuffer(row["total"], np.float32)
-                starts, context = _words(keys), (keys & _LOW).astype(np.int64)
-                size = np.diff(np.append(starts, len(keys)))
+                heads, total = _unpacked(row["heads"], np.uint8), _unpacked(row["total"], np.float32)
+                count, tables, shared = (_unpacked(row[c], np.int64) for c in ("counts", "tables", "shared"))
+                starts, context = _words(heads), heads & 127
+                size = np.diff(np.append(starts, len(heads)))
                 parent = np.repeat(known.of_word(np.add.reduceat(tables, starts), shared), size)
                 if step > s.burn_in:
                     total = total + known.in_context(context, count, tables, parent) / s.samples
@@ -192,9 +207,11 @@ def _sweep(state: DataFrame, known: Restaurants, step: int) -> DataFrame:
                     tables = seat(count, (s.strength + s.discount * known.tables[context]) * parent, s.discount, random)
                     new = (s.shared_strength + s.shared_discount * known.shared_tables) / (known.words + 1)
                     shared = seat(np.add.reduceat(tables, starts), np.full(len(starts), new), s.shared_discount, random)
-                yield _state(row["bucket"], row["blocks"], row["sizes"], row["places"], keys, count, tables, shared, total)
+                bucket = pa.array([row["bucket"]], pa.int32())
+                yield pa.RecordBatch.from_arrays([bucket, *_seats(heads, count, tables, shared, total)], _names(out))
 
-    return state.mapInArrow(sweep, _BUCKET)
+    out = f"bucket int, {_SEATS}"
+    return state.select(_names(out)).mapInArrow(sweep, out)
 
 
 def _answers(state: DataFrame) -> DataFrame:
@@ -203,16 +220,16 @@ def _answers(state: DataFrame) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, count = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
-                starts = _words(keys)
-                of_word = np.repeat(np.add.reduceat(count, starts), np.diff(np.append(starts, len(keys))))
-                score = np.log10(np.maximum(np.frombuffer(row["total"], np.float32), 1e-37)).astype(np.float32)
-                places, at = np.frombuffer(row["places"], np.int32), 0
+                heads, count = _unpacked(row["heads"], np.uint8), _unpacked(row["counts"], np.int64)
+                starts = _words(heads)
+                of_word = np.repeat(np.add.reduceat(count, starts), np.diff(np.append(starts, len(heads))))
+                score = np.log10(np.maximum(_unpacked(row["total"], np.float32), 1e-37)).astype(np.float32)
+                places, at = _unpacked(row["places"], np.int32), 0
                 for block, size in zip(row["blocks"], row["sizes"], strict=True):
                     own = places[at : at + size]
                     at += size
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([block], pa.int64()), pa.array([row["bucket"]], pa.int32()), pa.array([_raw(score[own])]), pa.array([_raw(of_word[own])])],
+                        [pa.array([block], pa.int64()), pa.array([row["bucket"]], pa.int32()), pa.array([_packed(score[own])]), pa.array([_packed(of_word[own])])],
                         ["block", "bucket", "first", "second"],
                     )
 
@@ -235,7 +252,8 @@ def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     buckets = 1 << min(MOST_BUCKETS.bit_length() - 1, (2 * docs.rdd.getNumPartitions()).bit_length())
-    state = _merge(_asked(docs, buckets)).checkpoint()
+    merged = _merge(_asked(docs, buckets)).checkpoint()
+    state = merged
     for step in range(seating.burn_in + seating.samples + 1):
         sums = state.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
         total = np.zeros(2 * CONTEXTS + 3)
@@ -252,7 +270,7 @@ def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
             ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0))
             held = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(2))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int64()), pa.array([-1], pa.int32()), pa.array([_raw(places)]), pa.array([_raw(sizes)]), ids, held],
+                [pa.array([block], pa.int64()), pa.array([-1], pa.int32()), pa.array([_packed(places)]), pa.array([_packed(sizes)]), ids, held],
                 ["block", "bucket", "first", "second", "ids", "held"],
             )
 
@@ -271,9 +289,9 @@ def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
             yield scored(head, answers)
 
     def scored(head: pa.RecordBatch, answers: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        places, sizes = np.frombuffer(head.column(2)[0].as_py(), np.int32), np.frombuffer(head.column(3)[0].as_py(), np.int64)
-        model = np.frombuffer(b"".join(a[0] for a in answers), np.float32).astype(np.float64)
-        count = np.frombuffer(b"".join(a[1] for a in answers), np.int64)
+        places, sizes = _unpacked(head.column(2)[0].as_py(), np.int32), _unpacked(head.column(3)[0].as_py(), np.int64)
+        model = np.concatenate([_unpacked(a[0], np.float32) for a in answers]).astype(np.float64)
+        count = np.concatenate([_unpacked(a[1], np.int64) for a in answers])
         base = np.log10((count + 0.1) / (tokens + 0.1 * (words + 1)))
         starts = np.cumsum(sizes) - sizes
         sums = [np.add.reduceat(v[places], starts) for v in ((count > 0).astype(np.int64), base, model)]
@@ -281,7 +299,8 @@ def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     texts = docs.mapInArrow(place, f"block bigint, bucket int, first binary, second binary, ids array<{kind}>, held array<boolean>")
-    answers = _answers(state).select("*", F.lit(None).cast(f"array<{kind}>").alias("ids"), F.lit(None).cast("array<boolean>").alias("held"))
+    seated = merged.select("bucket", "blocks", "sizes", "places").join(state.select("bucket", "heads", "counts", "total"), "bucket")
+    answers = _answers(seated).select("*", F.lit(None).cast(f"array<{kind}>").alias("ids"), F.lit(None).cast("array<boolean>").alias("held"))
     dealt = texts.union(answers).repartition("block").sortWithinPartitions("block", "bucket")
     out = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return dealt.mapInArrow(score, out)
