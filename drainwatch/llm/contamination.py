@@ -84,8 +84,10 @@ class FMIndex:
             if not len(phrase):
                 break
             symbol = words[starts[phrase] + lengths[phrase] - 1 - back]
+            here = symbol <= self.sorted[-1]  # beyond the largest symbol of the shard there is nothing to rank
+            phrase, symbol, low, high = phrase[here], symbol[here], low[here], high[here]
             low, high = self._step(symbol, low), self._step(symbol, high)
-            alive = (low < high) & (symbol > 0)
+            alive = low < high
             phrase, low, high = phrase[alive], low[alive], high[alive]
         phrase, low, high = (np.concatenate(x) for x in zip(*done, strict=True))
         row = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange(int((high - low).sum()))

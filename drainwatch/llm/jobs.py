@@ -14,7 +14,7 @@ from drainwatch.llm.host_rules import judge_by_host
 from drainwatch.llm.language import LanguageModel, predict_language
 from drainwatch.llm.perplexity import score_texts
 from drainwatch.llm.quality import QualityModel, quality_score
-from drainwatch.llm.sampling import labelled_sample
+from drainwatch.llm.sampling import fit_on_sample, labelled_sample
 from drainwatch.llm.toxicity import ToxicityModel, toxicity_score
 from drainwatch.session import output_path
 
@@ -36,14 +36,14 @@ def held_out(parts: int, part: int) -> Column:
 def fit_language_model(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     """Learn the languages named in ``lang`` from a sample of so many documents of each."""
     sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", per_language)
-    return LanguageModel(sample["text"].combine_chunks(), sample["label"].to_pylist())
+    return fit_on_sample(sample, lambda texts, labels: LanguageModel(texts, labels.to_pylist()))
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> ToxicityModel:
     """Learn ``toxic`` from a sample of so many labelled documents of each kind, with languages told from the texts."""
-    sample = labelled_sample(docs, labels, "toxic", per_class)
     languages = fit_language_model(docs.where(~held_out(5, 0)))
-    return ToxicityModel(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(int), languages)
+    sample = labelled_sample(docs, labels, "toxic", per_class)
+    return fit_on_sample(sample, lambda texts, labels: ToxicityModel(texts, labels.to_numpy().astype(int), languages))
 
 
 def language_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score of every document."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     sample = labelled_sample(docs, labels.where(~held_out(3, 1)), "quality", 3000)
-    model = QualityModel(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(int))
+    model = fit_on_sample(sample, lambda texts, labels: QualityModel(texts, labels.to_numpy().astype(int)))
     scored = docs.select("doc_id", held_out(3, 1).alias("held_out"), quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

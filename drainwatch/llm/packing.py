@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from drainwatch.llm.tokenizing import encoder
 
-#: Tokens that a task holds and packs together; 2,000 sequences of 4,096 leave well under 1 % of padding.
-GROUP_TOKENS = 8 << 20
+#: Tokens that a task holds and packs together; 1,000 sequences of 4,096 leave well under 1 % of padding.
+GROUP_TOKENS = 4 << 20
+BATCH_PIECES = 500
 
 
 class OpenWindows:
@@ -102,28 +103,32 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4
         encode = encoder(tokenizer).encode
         first = TaskContext.get().partitionId() << 36
         names: list[pa.Array] = []
-        parts: list[np.ndarray] = []
+        parts: list[bytes] = []
         sizes: list[np.ndarray] = []
         held = 0
 
         def packed() -> Iterator[pa.RecordBatch]:
             nonlocal first
-            ids, size = np.concatenate(parts), np.concatenate(sizes)
+            size, ids = np.concatenate(sizes), pa.concat_arrays(names)
+            raw = b"".join(parts)
+            parts.clear()
             doc, start, sequence, offset = best_fit_decreasing(size, window)
             length = np.minimum(size[doc] - start, window)
-            begin = (np.cumsum(size) - size)[doc] + start
-            raw = ids.astype("<u4").tobytes()
-            pieces = [raw[4 * b : 4 * e] for b, e in zip(begin.tolist(), (begin + length).tolist(), strict=True)]
-            columns = [pa.concat_arrays(names).take(pa.array(doc)), *map(pa.array, (start, length, size[doc], sequence + first, offset)), pa.array(pieces, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            begin = 4 * ((np.cumsum(size) - size)[doc] + start)
+            for at in range(0, len(doc), BATCH_PIECES):
+                some = slice(at, at + BATCH_PIECES)
+                pieces = [raw[b : b + 4 * n] for b, n in zip(begin[some].tolist(), length[some].tolist(), strict=True)]
+                numbers = (start, length, size[doc], sequence + first, offset)
+                columns = [ids.take(pa.array(doc[some])), *(pa.array(x[some]) for x in numbers), pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             first += int(sequence.max(initial=-1)) + 1
 
         for batch in batches:
             ids, bounds = encode(batch.column(1))
             names.append(batch.column(0))
-            parts.append(np.insert(ids, bounds[1:], end_id))
+            parts.append(np.insert(ids, bounds[1:], end_id).astype("<u4").tobytes())
             sizes.append(np.diff(bounds) + 1)
-            held += len(parts[-1])
+            held += int(sizes[-1].sum())
             if held >= group_tokens:
                 yield from packed()
                 names, parts, sizes, held = [], [], [], 0

@@ -20,9 +20,9 @@ KINDS = {
     "card": (r"[0-9](?:[\x20-]?[0-9])++", "", lambda m: _digits(m).rlike("^[0-9]{14,19}$") & F.call_function("luhn_check", _digits(m))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda m: F.length(_digits(m)).between(10, 15)),
 }
-#: What may be an identifier: a run of such characters with a digit in it.
+#: What may be an identifier: a run of such characters with a digit or an at sign in it.
 _ID = "[A-Za-z0-9._%+@/-]"
-IDENTIFIER = rf"(?<!{_ID})[A-Za-z._%+@/-]*+[0-9]{_ID}*+"
+IDENTIFIER = rf"(?<!{_ID})[A-Za-z._%+/-]*+[0-9@]{_ID}*+"
 SPAN = "struct<start:int,kind_no:int,end:int,kind:string>"
 CHUNK = 256
 
@@ -85,7 +85,7 @@ def known_spans(text: Column) -> Column:
 def _identifiers(text: Column) -> Column:
     """Possible identifiers with the two words before them, which are the lexical pattern they are found by."""
     words = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
-    kept = F.filter(located(text, IDENTIFIER), lambda m: F.length(m["match"]).between(6, 64) & m["match"].rlike("[0-9].*[0-9].*[0-9]"))
+    kept = F.filter(located(text, IDENTIFIER), lambda m: F.length(m["match"]).between(6, 64) & m["match"].rlike("@|[0-9].*[0-9].*[0-9]"))
     return F.transform(kept, lambda m: F.struct(
         m["match"].alias("value"), m["start"].alias("start"), m["end"].alias("end"),
         F.lower(F.regexp_extract(F.substring(m["before"], -60, 60), words, 1)).alias("context"),
@@ -135,7 +135,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, support: int = 5, sure:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         "doc_id", F.xxhash64(text).alias("text_hash"), known_spans(text).alias("known"),
-        F.when(text.rlike("[0-9]"), _identifiers(text)).alias("ids"),
+        F.when(text.rlike("[0-9@]"), _identifiers(text)).alias("ids"),
     ).checkpoint()
     seen = rows.select("doc_id", "text_hash", F.inline("ids")).withColumn("kind", _seed_kind(F.col("value")))
     learned = learn_identifiers(seen, rounds, support, sure)

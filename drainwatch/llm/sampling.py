@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, longest: int = 100_000) -> pa.Table:
-    """(text, label) of about ``per_class`` documents of each label value (all of a rarer one), for fitting a model.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, longest: int = 100_000) -> DataFrame:
+    """(_id, text, label) of about ``per_class`` documents of each label value (all of a rarer one), for fitting a model.
 
     ``labels`` has doc_id and the column ``label``, and names the documents that may be learned from. Rows are chosen by
     the hash of doc_id, so another partitioning or a repeated task gives the same sample. Texts of more than ``longest``
@@ -22,4 +25,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     spread = F.pmod(F.xxhash64("_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     chosen = F.broadcast(labels.where(spread < share))  # bounded by per_class and the number of values
     found = docs.where(F.octet_length("text") <= longest).join(chosen, F.col("doc_id") == F.col("_id"))
-    return found.select("_id", "text", "label").toArrow().sort_by([("_id", "ascending"), ("text", "ascending")])
+    return found.select("_id", "text", "label")
+
+
+def fit_on_sample(sample: DataFrame, fit: Callable[[pa.Array, pa.Array], object]) -> object:
+    """``fit(texts, labels)`` of a bounded sample, run in one task; only the finished model comes to the Spark driver."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([("_id", "ascending"), ("text", "ascending")])
+        model = fit(rows["text"].combine_chunks(), rows["label"].combine_chunks())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    found = sample.repartition(1).mapInArrow(train, "model binary").first()
+    return pickle.loads(found[0]) if found else fit(pa.array([], pa.string()), pa.array([], pa.int32()))

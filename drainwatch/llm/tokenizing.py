@@ -17,7 +17,7 @@ import pyarrow as pa
 from drainwatch.llm.text_arrays import SPACES, hash_words, row_blocks, text_buffer
 
 MEMO_WORDS = 2_000_000
-MEMO_PARTS = 600_000
+MEMO_PARTS = 200_000
 #: Bytes that begin white space beyond the ASCII blanks (or, harmlessly, other characters); such texts are encoded whole.
 _RARE = np.zeros(256, bool)
 _RARE[[0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3]] = True

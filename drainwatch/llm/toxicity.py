@@ -26,16 +26,16 @@ def hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends, bounds = find_words(data, offsets, ALNUM)
     word = hash_words(data, starts, ends)
     doc = np.repeat(np.arange(len(column)), np.diff(bounds))
-    pair = np.full((len(word) + (PAD + 1) * len(column), 2), BUCKETS, np.int64)
+    pair = np.full((2, len(word) + (PAD + 1) * len(column)), BUCKETS, np.int32)
     place = np.arange(len(word)) + (PAD + 1) * doc
-    pair[place, 0], pair[place, 1] = word >> np.uint64(48), (word >> np.uint64(16)) & np.uint64(BUCKETS - 1)
+    pair[0, place], pair[1, place] = word >> np.uint64(48), (word >> np.uint64(16)) & np.uint64(BUCKETS - 1)
     begins = bounds[:-1] + (PAD + 1) * np.arange(len(column))
-    return pair[:, 0], pair[:, 1], begins
+    return pair[0], pair[1], begins
 
 
 def _log_odds(buckets: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Log of how much more often than expected the texts with a bucket are toxic; buckets in few texts stay near 0."""
-    seen = np.unique(doc * (BUCKETS + 1) + buckets)
+    seen = np.unique(doc * np.int64(BUCKETS + 1) + buckets)
     doc, bucket = seen // (BUCKETS + 1), seen % (BUCKETS + 1)
     with_, without = (np.bincount(bucket[toxic[doc] == k], minlength=BUCKETS + 1) for k in (1, 0))
     base = max(0.5, (toxic == 1).sum()) / max(1, (toxic >= 0).sum())
@@ -55,9 +55,9 @@ class ToxicityModel:
     def __init__(self, texts: pa.Array, toxic: np.ndarray, languages: LanguageModel | None = None, epochs: int = 6, batch: int = 32):
         self.languages = languages
         random = np.random.default_rng(11)
-        first, second, begins = hashed_words(texts)
+        first, second, begins = self._all_words(texts)
         ends = np.append(begins[1:], len(first))
-        doc = np.repeat(np.arange(len(texts)), ends - begins)
+        doc = np.repeat(np.arange(len(texts), dtype=np.int32), ends - begins)
         fold = random.permutation(len(texts)) % 2
         tables = []
         for own in (0, 1, None):  # each half learns with the other half's odds; the finished model has those of all
@@ -92,6 +92,15 @@ class ToxicityModel:
             if half < 2:
                 logit = np.where(fold == half, self._logits(texts), logit)
         self.thresholds = self._calibrate(texts, toxic, logit)
+        del self.embedding, self.filters  # scoring needs the projected tables only
+
+    @staticmethod
+    def _all_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        parts = [hashed_words(texts.slice(i, j - i)) for i, j in row_blocks(texts, 2 << 20)]
+        sizes = np.cumsum([0] + [len(p[0]) for p in parts])
+        if not parts:
+            return hashed_words(texts)
+        return (*(np.concatenate([p[k] for p in parts]) for k in (0, 1)), np.concatenate([p[2] + n for p, n in zip(parts, sizes, strict=False)]))
 
     def _respond(self, words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         response = []
