@@ -38,14 +38,16 @@ def running_totals(numbers: Column) -> Column:
         return F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + x))
 
     none = F.array().cast("array<int>")
-    chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / CHUNK).cast("int")), lambda k: F.slice(numbers, k * CHUNK + 1, CHUNK))
-    inner = F.transform(chunks, lambda c: F.aggregate(c, none, add))
+
+    def inner(n: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(n), F.lit(CHUNK))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(n, first, CHUNK), none, add))
 
     def shifted(parts: Column) -> Column:
         before = F.aggregate(F.transform(parts, lambda p: F.element_at(p, -1)), none, add)
         return let(before, lambda b: F.flatten(F.transform(parts, lambda p, k: F.transform(p, lambda x: x + F.when(k > 0, F.get(b, k - 1)).otherwise(0)))))
 
-    return F.when(F.size(numbers) > 0, let(inner, shifted)).otherwise(none)
+    return let(numbers, lambda n: F.when(F.size(n) > 0, let(inner(n), shifted)).otherwise(none))
 
 
 def located(text: Column, pattern: str) -> Column:
