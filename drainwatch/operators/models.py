@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -186,30 +187,42 @@ def fit_boosted_trees(
     depth: int = 6,
     min_rows: int = 20,
     seed: int = 42,
+    patience: int = 30,
+    first_rounds: int = 64,
 ) -> GBTClassificationModel:
-    """Gradient-boosted trees with class-balanced weights, stopping early on the calibration split.
+    """Gradient-boosted trees with class-balanced weights, as many as do the calibration split best.
 
-    Spark grows trees depth-wise (depth 6 is at most 64 leaves) and stops on validationTol."""
+    Rounds are doubled from ``first_rounds`` up to ``rounds`` until ``patience`` rounds pass without a smaller loss on the
+    calibration split; the trees up to the best round are kept. Spark grows trees depth-wise (depth 6 is at most 64
+    leaves)."""
     train = train_and_valid.where(F.col("split") == "train")
     per_class = balanced_weights(train).select("is_rug", "weight").distinct()
     data = train_and_valid.join(F.broadcast(per_class), "is_rug", "left").withColumn(
         "weight", F.coalesce(F.col("weight"), F.lit(1.0))
     )
-    data = assemble(data, columns, fill_zero=False).withColumn("__y", F.col("is_rug").cast("double")).withColumn(
-        "__valid", F.col("split") == "calibration"
-    )
+    data = assemble(data, columns, fill_zero=False).withColumn("__y", F.col("is_rug").cast("double")).cache()
+    grown, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "calibration")
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol="__y",
         weightCol="weight",
-        maxIter=rounds,
         stepSize=step,
         maxDepth=depth,
         minInstancesPerNode=min_rows,
         seed=seed,
-        validationIndicatorCol="__valid",
     )
-    return gbt.fit(data)
+    tried = min(first_rounds, rounds)
+    while True:
+        model = gbt.copy({gbt.maxIter: tried}).fit(grown)
+        losses = model.evaluateEachIteration(valid) if valid.head(1) else []
+        best = 1 + min(range(len(losses)), key=losses.__getitem__) if losses else tried
+        if tried == rounds or tried - best >= patience:
+            break
+        tried = min(2 * tried, rounds)
+    if best < tried:
+        model = gbt.copy({gbt.maxIter: best}).fit(grown)  # the same seed grows the same trees
+    data.unpersist()
+    return model
 
 
 def positive_probability(model, frame: DataFrame, columns: Sequence[str], fill_zero: bool) -> DataFrame:
@@ -281,7 +294,9 @@ def load_model_bundle(spark: SparkSession, root: str, prefer=("trees", "logistic
         base = f"{root}/{kind}"
         try:
             meta = spark.read.json(base + "/meta").first()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         model_cls = GBTClassificationModel if kind == "trees" else LogisticRegressionModel
         return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drainwatch.operators import features as FE
 from drainwatch.plans.chain import LaunchChain
-from drainwatch.plans.labels_job import _folder_tag, labels_table
+from drainwatch.plans.labels_job import _folder_tag, folder_state, labels_table
 from drainwatch.session import output_path
 
 
@@ -100,12 +100,12 @@ def build_features(spark: SparkSession, data_dir: str, out_path: str | None = No
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written feature table of a folder, built once per session."""
+    """The written feature table of a folder, built once per session and state of the folder's files."""
     path = output_path(spark, "features-" + _folder_tag(data_dir))
-    key = "drainwatch.features." + data_dir
-    if spark.conf.get(key, None) != path:
+    key, state = "drainwatch.features." + data_dir, path + " " + folder_state(spark, data_dir)
+    if spark.conf.get(key, None) != state:
         build_features(spark, data_dir, path)
-        spark.conf.set(key, path)
+        spark.conf.set(key, state)
     return spark.read.parquet(path)
 
 

@@ -112,7 +112,7 @@ def first_removal_per_token(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_label_tables(chain: LaunchChain, out_root: str | None = None) -> str:
     """Write kept removals, first removal per token and labels (replacing earlier runs); returns the labels path."""
     spark = chain.spark
-    root = out_root or output_path(spark, "labels_build")
+    root = out_root or _labels_root(spark, chain.data_dir)
     chain.kept.write.mode("overwrite").parquet(root + "/labeled_rugs")
     kept = spark.read.parquet(root + "/labeled_rugs")
     first = L.first_removal_per_token(kept)
@@ -131,17 +131,28 @@ def build_labels(spark: SparkSession, data_dir: str, out_root: str | None = None
     return spark.read.parquet(path)
 
 
+def _labels_root(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, "labels_build-" + _folder_tag(data_dir))
+
+
+def folder_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and times of a folder's files: it changes when the data does."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    files = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{files[0]}-{files[1]}"
+
+
 def _folder_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def labels_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels of a folder, built and written once per session and output root."""
-    path = output_path(spark, "labels_build-" + _folder_tag(data_dir)) + "/labels"
-    key = "drainwatch.labels." + data_dir
-    if spark.conf.get(key, None) != path:
+    """The labels of a folder, built and written once per session, output root and state of the folder's files."""
+    path = _labels_root(spark, data_dir) + "/labels"
+    key, state = "drainwatch.labels." + data_dir, path + " " + folder_state(spark, data_dir)
+    if spark.conf.get(key, None) != state:
         write_label_tables(LaunchChain(spark, data_dir), path.rsplit("/", 1)[0])
-        spark.conf.set(key, path)
+        spark.conf.set(key, state)
     return spark.read.parquet(path)
 
 

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is none yet; any other failure is raised."""
     try:
         return spark.read.schema(schema).parquet(path)

@@ -17,19 +17,18 @@ from drainwatch.operators import labels as L
 from drainwatch.operators import ledger, pools
 from drainwatch.operators.pools import EVENT_COLUMNS
 from drainwatch.params import DEFAULT_PARAMS, LabelParams
+from drainwatch.session import read_if_there
 from drainwatch.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    """Rows of ``table`` files landing in ``folder`` (glob defaults to '<table>*.parquet')."""
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", glob or f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, path: str, table: str, glob: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of ``table`` from the files that land in the folder ``path`` and match ``glob``."""
+    stream = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", glob)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(path)
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -88,11 +87,9 @@ def run_aggregate(spark: SparkSession, stream: DataFrame, out_path: str, checkpo
 def _append_new(spark: SparkSession, batch: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Append rows of ``batch`` whose key is not stored yet; returns the new rows (idempotent on retry)."""
     fresh = batch.dropDuplicates(keys)
-    try:
-        stored = spark.read.parquet(path).select(*keys)
-        fresh = fresh.join(stored, [fresh[k].eqNullSafe(stored[k]) for k in keys], "left_anti")
-    except Exception:
-        pass
+    stored = read_if_there(spark, path, fresh.schema)
+    if stored is not None:
+        fresh = fresh.join(stored.select(*keys), [fresh[k].eqNullSafe(stored[k]) for k in keys], "left_anti")
     fresh.write.mode("append").parquet(path)
     return fresh
 
@@ -130,12 +127,11 @@ def removal_alerts(
         touched = batch.select("pool_address").distinct()
         hist = stored.join(touched, "pool_address", "left_semi")
         cands = L.removal_candidates(pools.pool_reserves(hist), first_s, priv_s, params).select(*alert_cols)
-        try:
-            snaps = s.read.parquet(root + "/alerts").where(F.col("epoch") < epoch)
+        keep, snaps = None, read_if_there(s, root + "/alerts", cands.withColumn("epoch", F.lit(epoch)).schema)
+        if snaps is not None:
+            snaps = snaps.where(F.col("epoch") < epoch)
             last = snaps.agg(F.max("epoch")).first()[0]
             keep = None if last is None else snaps.where(F.col("epoch") == last).drop("epoch").join(touched, "pool_address", "left_anti")
-        except Exception:
-            keep = None
         current = cands if keep is None else keep.select(*alert_cols).unionByName(cands)
         current.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{root}/alerts/epoch={epoch}")
         _append_new(s, cands, root + "/emitted", alert_key)
