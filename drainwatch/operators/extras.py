@@ -1,5 +1,5 @@
 """Further launch signals: liquidity and history filters, deployer funding, LP locks, dollar liquidity,
-launch congestion, name similarity, overlap with outside lists, sketches."""
+network fees, overlap with outside lists, sketches."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drainwatch.functions.counting import count_preceding
-from drainwatch.functions.exprs import blank_as_null, days, hours, is_real_address
+from drainwatch.functions.exprs import blank_as_null, days, is_real_address
 from drainwatch.functions.intervals import epoch_seconds
 from drainwatch.params import ZERO_ADDRESS
 
@@ -35,17 +35,16 @@ def deployer_tx_count(tokens: DataFrame, token_transfers: DataFrame, first_pools
     """Distinct transactions touching the deployer strictly before t0.
 
     A transaction counts when its earliest transfer touching the address is before t0, so the count is a
-    pair-free running count over (address, tx) first-seen times.
+    pair-free running count over (address, tx) first-seen times. Only addresses that launched a token are followed.
     """
-    side = F.explode(F.array("from_address", "to_address")).alias("address")
+    q = _deployers_of_launches(tokens, first_pools)
+    side = F.explode(F.array("from_address", "to_address")).alias("deployer")
     first_tx = (
         token_transfers.select(side, "tx_hash", "block_time")
-        .where(F.col("address").isNotNull())
-        .groupBy("address", "tx_hash")
+        .join(q.select("deployer").distinct(), "deployer", "left_semi")
+        .groupBy("deployer", "tx_hash")
         .agg(F.min("block_time").alias("__first"))
-        .withColumnRenamed("address", "deployer")
     )
-    q = _deployers_of_launches(tokens, first_pools)
     counts = count_preceding(first_tx, q, ["deployer"], "__first", "t0", "token_address", inclusive=False)
     return q.join(counts, "token_address").select("token_address", F.col("n").cast("bigint").alias("n_tx"))
 
@@ -69,214 +68,110 @@ def first_funder(tokens: DataFrame, token_transfers: DataFrame, first_pools: Dat
     )
 
 
-def address_profiles(token_transfers: DataFrame, pools: DataFrame, tokens: DataFrame, zero: str = ZERO_ADDRESS) -> DataFrame:
-    """Per sending address: distinct recipients, outgoing transfers, distinct outgoing amounts, and whether
-    it is a known contract (a pool or token address)."""
-    out = token_transfers.where(is_real_address("from_address", zero)).groupBy(F.col("from_address").alias("address")).agg(
-        F.countDistinct("to_address").alias("n_recipients"),
-        F.count("*").alias("n_out"),
-        F.countDistinct(F.round("amount", 6)).alias("n_amounts"),
-    )
-    contracts = (
-        pools.select(F.col("pool_address").alias("address"))
-        .unionByName(tokens.select(F.col("token_address").alias("address")))
-        .distinct()
-        .withColumn("is_contract", F.lit(True))
-    )
-    return out.join(contracts, "address", "full").select(
-        "address",
-        F.coalesce("n_recipients", F.lit(0)).alias("n_recipients"),
-        F.coalesce("n_out", F.lit(0)).alias("n_out"),
-        F.coalesce("n_amounts", F.lit(0)).alias("n_amounts"),
-        F.coalesce("is_contract", F.lit(False)).alias("is_contract"),
-    )
-
-
-# Funding categories derived from transfer behaviour (no outside address list is stored):
-#   contract - the funder is a pool or token address;
-#   mixer    - many outgoing transfers in few fixed amounts (fixed denominations);
-#   exchange - a hot wallet paying many distinct recipients;
-#   direct   - anything else.
-EXCHANGE_MIN_RECIPIENTS = 25
-MIXER_MIN_TRANSFERS = 10
-MIXER_MAX_AMOUNTS = 3
-
+def funding_source_category(
+    tokens: DataFrame, first_pools: DataFrame, native_transfers: DataFrame, known_addresses: DataFrame, pools: DataFrame
+) -> DataFrame:
+    """Who gave each launch's deployer its first coins before t0, and what kind of address that is.
 
-def funding_source_category(funders: DataFrame, profiles: DataFrame) -> DataFrame:
-    p = profiles.withColumnRenamed("address", "funder")
-    cat = (
-        F.when(F.col("is_contract"), "contract")
-        .when((F.col("n_out") >= MIXER_MIN_TRANSFERS) & (F.col("n_amounts") <= MIXER_MAX_AMOUNTS), "mixer")
-        .when(F.col("n_recipients") >= EXCHANGE_MIN_RECIPIENTS, "exchange")
+    Empty transfers and those to oneself don't fund anyone. ``category`` is exchange or mixer for addresses known as such,
+    contract for other known addresses, pools and tokens, direct for anyone else, and unknown for deployers that
+    received nothing before the launch.
+    """
+    real = is_real_address("from_address") & (F.col("from_address") != F.col("to_address")) & (F.col("amount") > 0)
+    first_in = native_transfers.where(real).groupBy(F.col("to_address").alias("deployer")).agg(
+        F.min(F.struct("block_time", "tx_hash", "from_address")).alias("__f")
+    )
+    early = F.col("__f.block_time") < F.col("t0")
+    funded = _deployers_of_launches(tokens, first_pools).join(first_in, "deployer", "left").select(
+        "token_address", "deployer", F.when(early, F.col("__f.from_address")).alias("funder"), F.when(early, F.col("__f.block_time")).alias("funded_at")
+    )
+    known = known_addresses.select(F.col("address").alias("funder"), F.col("category").alias("__known"))
+    contracts = pools.select("pool_address").union(tokens.select("token_address")).distinct().toDF("funder").withColumn("__contract", F.lit(True))
+    category = (
+        F.when(F.col("funder").isNull(), "unknown")
+        .when(F.col("__known").isin("exchange", "mixer"), F.col("__known"))
+        .when(F.col("__known").isNotNull() | F.col("__contract"), "contract")
         .otherwise("direct")
     )
-    return funders.join(p, "funder", "left").select("token_address", "deployer", "funder", "funded_at", cat.alias("category"))
-
-
-def lp_lock_duration(first_pools: DataFrame, lp_deltas: DataFrame, lockers: DataFrame, as_of_col: str = "__end") -> DataFrame:
-    """Days the launch pool's LP shares sit with lock contracts: from a locker's first receipt of the
-    pool's shares to its first release (or the last ledger time when never released); the longest lock
-    per launch, 0 without a locker."""
-    fp = first_pools.select("token_address", "pool_address", "t0")
-    lk = lockers.select(F.col("address").alias("holder")).distinct()
-    moves = lp_deltas.join(lk, "holder")
-    end = lp_deltas.agg(F.max("block_time").alias(as_of_col))
-    per = moves.groupBy("pool_address", "holder").agg(
-        F.min(F.when(F.col("delta") > 0, F.col("block_time"))).alias("__in"),
-        F.min(F.when(F.col("delta") < 0, F.col("block_time"))).alias("__out"),
+    return funded.join(known, "funder", "left").join(contracts, "funder", "left").select(
+        "token_address", "deployer", "funder", "funded_at", category.alias("category")
     )
-    from drainwatch.functions.exprs import attach_scalars
 
-    per = attach_scalars(per, end).where(F.col("__in").isNotNull())
-    dur = per.withColumn(
-        "__days",
-        (epoch_seconds(F.coalesce(F.when(F.col("__out") > F.col("__in"), F.col("__out")), F.col(as_of_col))) - epoch_seconds("__in")) / 86400.0,
+
+def lp_lock_duration(first_pools: DataFrame, lp_locks: DataFrame) -> DataFrame:
+    """Days for which the launch pool's liquidity shares are locked: the longest lock of the pool.
+
+    A lock is what one owner keeps with one locker, from the first deposit to the latest unlock time, so later rows
+    prolong it. Launches without a lock get 0; where no unlock time is known the days are null.
+    """
+    locks = lp_locks.groupBy("pool_address", "locker", "owner").agg(
+        F.min("block_time").alias("__from"), F.max("unlock_time").alias("__until")
     )
-    best = dur.groupBy("pool_address").agg(F.max_by(F.struct("holder", "__days"), "__days").alias("b"))
-    return fp.join(best, "pool_address", "left").select(
+    held = F.greatest(F.lit(0.0), (epoch_seconds("__until") - epoch_seconds("__from")) / 86400.0)
+    held = F.when(F.col("__until").isNotNull(), held).alias("days")
+    longest = locks.groupBy("pool_address").agg(F.max(F.struct(held, F.col("locker"))).alias("__lock"))
+    return first_pools.select("token_address", "pool_address").join(longest, "pool_address", "left").select(
         "token_address",
         "pool_address",
-        F.coalesce(F.col("b.__days"), F.lit(0.0)).alias("lock_duration_days"),
-        F.col("b.holder").alias("locker"),
-    )
-
-
-def infer_lockers(lp_deltas: DataFrame, min_pools: int = 3) -> DataFrame:
-    """Addresses holding LP shares of at least ``min_pools`` distinct pools: lock and vault contracts."""
-    return (
-        lp_deltas.where(F.col("delta") > 0)
-        .groupBy(F.col("holder").alias("address"))
-        .agg(F.countDistinct("pool_address").alias("n_pools"))
-        .where(F.col("n_pools") >= min_pools)
+        F.when(F.col("__lock").isNull(), 0.0).otherwise(F.col("__lock.days")).alias("lock_duration_days"),
+        F.col("__lock.locker").alias("locker"),
     )
 
 
-DOLLAR_SYMBOLS = ("USDC", "USDT", "DAI")
-
+def latest_reading(
+    rows: DataFrame, series: DataFrame, at: str, measured: str, value: str, key: str | None = None, max_hours: int = 24
+) -> DataFrame:
+    """``rows`` with the column ``value``: the latest reading of a time series at or before the time ``at``, or null.
 
-def quote_usd_prices(pool_events: DataFrame, pools: DataFrame, quote_assets: DataFrame) -> DataFrame:
-    """Dollar price of every quote asset at each swap time: dollar coins are 1; other quote assets are priced
-    from swaps in pools that pair them with a dollar coin (|dollar amount / asset amount|)."""
-    qa = quote_assets.select("asset_address", F.upper("symbol").alias("symbol"))
-    dollars = qa.where(F.col("symbol").isin(*DOLLAR_SYMBOLS)).select(F.col("asset_address").alias("__d"))
-    others = qa.where(~F.col("symbol").isin(*DOLLAR_SYMBOLS)).select(F.col("asset_address").alias("__o"))
-    pairs_a = pools.join(F.broadcast(others), pools["token0"] == F.col("__o")).join(F.broadcast(dollars), pools["token1"] == F.col("__d")).select(
-        "pool_address", F.col("__o").alias("asset_address"), F.lit(0).alias("__side")
-    )
-    pairs_b = pools.join(F.broadcast(others), pools["token1"] == F.col("__o")).join(F.broadcast(dollars), pools["token0"] == F.col("__d")).select(
-        "pool_address", F.col("__o").alias("asset_address"), F.lit(1).alias("__side")
-    )
-    pp = pairs_a.unionByName(pairs_b)
-    sw = pool_events.where(
-        (F.col("event_type") == "swap")
-        & F.col("amount0_delta").isNotNull()
-        & F.col("amount1_delta").isNotNull()
-        & ~F.isnan("amount0_delta")
-        & ~F.isnan("amount1_delta")
-        & (F.col("amount0_delta") != 0)
-        & (F.col("amount1_delta") != 0)
-    )
-    price = F.when(F.col("__side") == 0, F.abs(F.col("amount1_delta") / F.col("amount0_delta"))).otherwise(
-        F.abs(F.col("amount0_delta") / F.col("amount1_delta"))
+    ``key`` is a column of both that tells several series apart. A reading holds until the next one, but no longer than
+    ``max_hours``; null readings don't count, and of several at one time the largest does. Readings are laid out over the
+    hours in which they hold, so that rows meet them by an equality join, however many rows fall into an hour. The
+    window runs over the readings alone, whose number grows with time and not with the rows.
+    """
+    own = F.col(key) if key else F.lit("")
+    follows = F.lead("__from").over(Window.partitionBy("__series").orderBy("__from", value))
+    held = (
+        series.where(F.col(value).isNotNull())
+        .select(own.alias("__series"), epoch_seconds(measured).alias("__from"), value)
+        .withColumn("__until", F.least(follows, F.col("__from") + max_hours * 3600))
+        .withColumn("__hour", F.explode(F.sequence(F.floor(F.col("__from") / 3600), F.floor(F.col("__until") / 3600))))
     )
-    return sw.join(pp, "pool_address").select("asset_address", F.col("block_time").alias("price_time"), price.alias("usd_price"))
+    asked = rows.withColumns({"__own": own, "__at": epoch_seconds(at), "__in": F.floor(epoch_seconds(at) / 3600)})
+    met = (F.col("__own") == F.col("__series")) & (F.col("__in") == F.col("__hour"))
+    met = met & (F.col("__at") >= F.col("__from")) & (F.col("__at") < F.col("__until"))
+    return asked.join(held, met, "left").select(*rows.columns, value)
 
 
-def asof_price(markers: DataFrame, prices: DataFrame) -> DataFrame:
-    """For each marker (asset_address, price_time, token_address) the latest price of its asset at or before
-    the marker's time (at one instant, the largest price), or null.
+def initial_liquidity_usd(first_pools: DataFrame, first_mints: DataFrame, asset_prices: DataFrame, pools: DataFrame) -> DataFrame:
+    """The quote asset put into the launch pool by its first mint, valued at the asset's dollar price at t0.
 
-    A window over all prices of an asset would put a heavily traded quote asset in one task, so the time
-    line is cut by day: within the marker's day a window over (asset, day) finds the latest price so far,
-    and for earlier days the last price of each (asset, day) is aggregated and carried forward over the
-    asset's days (one row per day with prices or markers).
+    The value is null where the pool has no mint, or the asset no price within the day before the launch.
     """
-    day = F.to_date("price_time").alias("__day")
-    p = prices.select("asset_address", "price_time", "usd_price", day)
-    m = markers.select("asset_address", "price_time", "token_address", day)
-    same_day_line = p.withColumn("token_address", F.lit(None).cast("string")).unionByName(
-        m.withColumn("usd_price", F.lit(None).cast("double"))
-    )
-    in_day = (
-        Window.partitionBy("asset_address", "__day")
-        .orderBy(F.col("price_time"), F.col("token_address").asc_nulls_first(), F.col("usd_price").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    same_day = (
-        same_day_line.withColumn("__same", F.last("usd_price", ignorenulls=True).over(in_day))
-        .where(F.col("token_address").isNotNull())
-        .select("asset_address", "__day", "token_address", "__same")
-    )
-    daily_last = p.groupBy("asset_address", "__day").agg(
-        F.max_by("usd_price", F.struct("price_time", "usd_price")).alias("__close"), F.lit(1).alias("__kind")
-    )
-    marker_days = m.select("asset_address", "__day").distinct().select(
-        "asset_address", "__day", F.lit(None).cast("double").alias("__close"), F.lit(0).alias("__kind")
-    )
-    earlier = (
-        Window.partitionBy("asset_address").orderBy("__day", "__kind").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        marker_days.unionByName(daily_last)
-        .withColumn("__prev", F.last("__close", ignorenulls=True).over(earlier))
-        .where(F.col("__kind") == 0)
-        .select("asset_address", "__day", "__prev")
-    )
-    return same_day.join(carried, ["asset_address", "__day"], "left").select(
-        "token_address", F.coalesce(F.col("__same"), F.col("__prev")).alias("asof_price")
-    )
-
-
-def initial_liquidity_usd(first_pools: DataFrame, first_mints: DataFrame, prices: DataFrame, quote_assets: DataFrame, pools: DataFrame) -> DataFrame:
-    """First mint's quote-side amount (the side holding the quote asset) valued at the last dollar price at or
-    before t0: an as-of join done as a union of price rows and launch markers with last(ignorenulls)."""
-    qa = quote_assets.select(F.col("asset_address").alias("quote_token"), F.upper("symbol").alias("__sym"))
-    sides = pools.select("pool_address", "token1")
-    fm = first_mints.select("pool_address", "amount0_delta", "amount1_delta")
-    launch = (
-        first_pools.join(fm, "pool_address", "left")
-        .join(sides, "pool_address", "left")
-        .join(F.broadcast(qa), "quote_token", "left")
-        .withColumn(
-            "quote_amount", F.when(F.col("token1") == F.col("quote_token"), F.col("amount1_delta")).otherwise(F.col("amount0_delta"))
-        )
-    )
-    markers = launch.where(F.col("t0").isNotNull() & ~F.col("__sym").isin(*DOLLAR_SYMBOLS)).select(
-        F.col("quote_token").alias("asset_address"), F.col("t0").alias("price_time"), F.lit(None).cast("double").alias("usd_price"), "token_address"
-    )
-    asof = asof_price(markers, prices).select("token_address", F.col("asof_price").alias("__asof_price"))
-    out = launch.join(asof, "token_address", "left")
-    usd = F.when(F.col("__sym").isin(*DOLLAR_SYMBOLS), F.lit(1.0)).otherwise(F.col("__asof_price"))
-    return out.select(
-        "token_address", "pool_address", "quote_token", "quote_amount", usd.alias("quote_usd_price"), (F.abs("quote_amount") * usd).alias("initial_liquidity_usd")
+    amount = F.when(F.col("token1") == F.col("quote_token"), F.col("amount1_delta")).otherwise(F.col("amount0_delta"))
+    launches = (
+        first_pools.join(pools.select("pool_address", "token1"), "pool_address", "left")
+        .join(first_mints.select("pool_address", "amount0_delta", "amount1_delta"), "pool_address", "left")
+        .select("token_address", "pool_address", "quote_token", "t0", amount.alias("quote_amount"))
     )
-
-
-def launch_congestion(pools: DataFrame, first_pools: DataFrame, window_hours: int = 1) -> DataFrame:
-    """Fee-level proxy at launch: pools created in the hour up to t0 (network congestion), and the mean
-    block interval seen across those pool creations."""
-    created = pools.select("pool_address", "creation_time", F.lit(0).alias("__all")).where(F.col("creation_time").isNotNull())
-    fp = first_pools.select("token_address", "t0", F.lit(0).alias("__all"))
-    upto = count_preceding(created, fp, ["__all"], "creation_time", "t0", "token_address", inclusive=True)
-    lo = fp.withColumn("__lo", F.col("t0") - hours(window_hours))
-    before = count_preceding(created, lo, ["__all"], "creation_time", "__lo", "token_address", inclusive=False)
-    return (
-        fp.join(upto.withColumnRenamed("n", "__u"), "token_address")
-        .join(before.withColumnRenamed("n", "__b"), "token_address")
-        .select("token_address", "t0", (F.col("__u") - F.col("__b")).cast("bigint").alias("pools_created_last_hour"))
+    prices = asset_prices.withColumnRenamed("asset_address", "quote_token")
+    priced = latest_reading(launches, prices, "t0", "priced_at", "usd_price", key="quote_token")
+    return priced.select(
+        "token_address", "pool_address", "quote_token", "quote_amount", F.col("usd_price").alias("quote_usd_price"),
+        (F.abs("quote_amount") * F.col("usd_price")).alias("initial_liquidity_usd"),
     )
 
 
-def scanner_high_tax_list(contract_flags: DataFrame, min_sell_tax: float = 10.0) -> DataFrame:
-    """Tokens the contract scanner's sell simulation flags (sell tax at least ``min_sell_tax`` percent):
-    the outside opinion compared with the labels."""
-    tax = F.get_json_object("raw_response", "$.simulation.sellTax").try_cast("double")
-    return contract_flags.where(tax >= F.lit(min_sell_tax)).select("token_address").distinct()
+def gas_price_at_launch(first_pools: DataFrame, network_fees: DataFrame) -> DataFrame:
+    """The network's fee level at each launch, as last measured in the day before; null if it wasn't."""
+    return latest_reading(first_pools.select("token_address", "t0"), network_fees, "t0", "measured_at", "gas_price_gwei")
 
 
 def external_overlap(label_rows: DataFrame, external: DataFrame) -> DataFrame:
-    """Confusion counts of labels against an outside list; listed tokens without a label row count apart."""
-    ext = external.select("token_address").distinct().withColumn("__listed", F.lit(True))
+    """Confusion counts of labels against outside lists; listed tokens without a label row count apart.
+
+    Addresses on the lists may be in mixed case, padded or repeated.
+    """
+    ext = external.select(F.lower(F.trim("token_address")).alias("token_address")).distinct().withColumn("__listed", F.lit(True))
     lab = label_rows.select("token_address", F.col("is_rug").alias("__rug"))
     j = lab.join(ext, "token_address", "full")
     cell = (
@@ -289,21 +184,10 @@ def external_overlap(label_rows: DataFrame, external: DataFrame) -> DataFrame:
     return j.groupBy(cell.alias("cell")).agg(F.count("*").cast("bigint").alias("n"))
 
 
-def approx_holder_counts(token_transfers: DataFrame, zero: str = ZERO_ADDRESS, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct receivers per token: HyperLogLog++ sketch, replaced by the exact count where the sketch says
-    the token is small (below ``exact_below``), so small counts are exact and large ones never gather."""
-    rx = token_transfers.where(is_real_address("to_address", zero)).select("token_address", "to_address")
-    sketch = rx.groupBy("token_address").agg(F.approx_count_distinct("to_address", rsd).cast("bigint").alias("__hll"))
-    small = sketch.where(F.col("__hll") < exact_below).select("token_address")
-    exact = (
-        rx.join(small, "token_address", "left_semi")
-        .distinct()
-        .groupBy("token_address")
-        .agg(F.count("*").cast("bigint").alias("__exact"))
-    )
-    return sketch.join(exact, "token_address", "left").select(
-        "token_address", F.coalesce(F.col("__exact"), F.col("__hll")).alias("n_holders")
-    )
+def holder_counts(token_transfers: DataFrame, zero: str = ZERO_ADDRESS) -> DataFrame:
+    """Distinct receivers of every token. Pairs are made distinct first, so a token held by many is spread over tasks."""
+    received = token_transfers.where(is_real_address("to_address", zero)).select("token_address", "to_address").distinct()
+    return received.groupBy("token_address").agg(F.count("*").cast("bigint").alias("n_holders"))
 
 
 def approx_swap_size_quantiles(pool_events: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -10,6 +10,7 @@ from drainwatch.operators import extras as X
 from drainwatch.operators import features as FE
 from drainwatch.plans.chain import LaunchChain
 from drainwatch.plans.labels_job import labels_table
+from drainwatch.sources.tables import Tables
 
 HISTORY_CUTOFF = datetime(2024, 5, 1)
 
@@ -37,42 +38,39 @@ def first_funder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funding_source_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category of each deployer's first funder from its transfer behaviour."""
+    """What kind of address first funded each launch's deployer."""
     c = LaunchChain(spark, data_dir)
     t = c.t
-    funders = X.first_funder(t.tokens, t.token_transfers, c.first_pools)
-    return X.funding_source_category(funders, X.address_profiles(t.token_transfers, t.pools, t.tokens))
+    return X.funding_source_category(t.tokens, c.first_pools, t.native_transfers, t.known_addresses, t.pools)
 
 
 def lp_lock_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days each launch's LP shares are held by lock contracts (addresses holding shares of many pools)."""
+    """Days each launch's LP shares are held by lock contracts."""
     c = LaunchChain(spark, data_dir)
-    return X.lp_lock_duration(c.first_pools, c.lp_deltas, X.infer_lockers(c.lp_deltas))
+    return X.lp_lock_duration(c.first_pools, c.t.lp_locks)
 
 
 def initial_liquidity_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """First mint's quote amount in dollars at launch (quote priced as of t0)."""
     c = LaunchChain(spark, data_dir)
     t = c.t
-    prices = X.quote_usd_prices(t.pool_events, t.pools, t.quote_assets)
-    return X.initial_liquidity_usd(c.first_pools, FE.first_mint(t.pool_events), prices, t.quote_assets, t.pools)
+    return X.initial_liquidity_usd(c.first_pools, FE.first_mint(t.pool_events), t.asset_prices, t.pools)
 
 
 def gas_price_at_launch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Launch congestion: pools created in the hour up to each launch (the stored tables carry no fee series)."""
+    """The network's fee level at each launch."""
     c = LaunchChain(spark, data_dir)
-    return X.launch_congestion(c.t.pools, c.first_pools)
+    return X.gas_price_at_launch(c.first_pools, c.t.network_fees)
 
 
 def external_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts of labels against the scanner's high-sell-tax list."""
-    c = LaunchChain(spark, data_dir)
-    return X.external_overlap(labels_table(spark, data_dir), X.scanner_high_tax_list(c.t.contract_flags))
+    """Confusion counts of labels against the incident lists of others."""
+    return X.external_overlap(labels_table(spark, data_dir), Tables(spark, data_dir).incident_reports)
 
 
 def approx_holder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct receivers of every token."""
-    return X.approx_holder_counts(LaunchChain(spark, data_dir).t.token_transfers)
+    """Distinct receivers of every token, counted exactly."""
+    return X.holder_counts(Tables(spark, data_dir).token_transfers)
 
 
 def approx_swap_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

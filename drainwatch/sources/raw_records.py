@@ -72,15 +72,26 @@ def with_path_parts(records: DataFrame) -> DataFrame:
     )
 
 
-def is_valid_json(record: str | Column = "record") -> Column:
+def _with_end_mark(record: str | Column) -> tuple[Column, Column]:
+    """The record parsed as the first element of a list that ends with a mark, and that mark.
+
+    Spark's parser stops after the first value and takes any text behind it. In the list, such text keeps the mark from
+    being the second element. The mark is a digest of the record, so no record holds its own.
+    """
     c = F.col(record) if isinstance(record, str) else record
-    return F.try_parse_json(c).isNotNull()
+    mark = F.md5(c)
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), mark, F.lit('"]'))), mark
+
+
+def is_valid_json(record: str | Column = "record") -> Column:
+    """Whether the text is one JSON value and nothing else."""
+    parsed, mark = _with_end_mark(record)
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == mark, F.lit(False))
 
 
 def canonical_json(record: str | Column = "record") -> Column:
     """JSON text with object keys sorted and white space outside strings removed (variant round trip)."""
-    c = F.col(record) if isinstance(record, str) else record
-    return F.to_json(F.try_parse_json(c))
+    return F.to_json(F.try_variant_get(_with_end_mark(record)[0], "$[0]", "variant"))
 
 
 def fingerprint(record: str | Column = "record") -> Column:

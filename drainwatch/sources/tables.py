@@ -5,17 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-TABLE_NAMES = (
-    "quote_assets",
-    "tokens",
-    "pools",
-    "pool_events",
-    "lp_transfers",
-    "token_transfers",
-    "contract_flags",
-    "subgraph_records",
-)
-
 _TS = T.TimestampNTZType()
 
 SCHEMAS = {
@@ -115,6 +104,55 @@ SCHEMAS = {
             T.StructField("record", T.StringType()),
         ]
     ),
+    "known_addresses": T.StructType(
+        [
+            T.StructField("address", T.StringType()),
+            T.StructField("category", T.StringType()),
+            T.StructField("name", T.StringType()),
+        ]
+    ),
+    "asset_prices": T.StructType(
+        [
+            T.StructField("asset_address", T.StringType()),
+            T.StructField("priced_at", _TS),
+            T.StructField("usd_price", T.DoubleType()),
+        ]
+    ),
+    "network_fees": T.StructType(
+        [
+            T.StructField("measured_at", _TS),
+            T.StructField("gas_price_gwei", T.DoubleType()),
+        ]
+    ),
+    "native_transfers": T.StructType(
+        [
+            T.StructField("tx_hash", T.StringType()),
+            T.StructField("block_number", T.LongType()),
+            T.StructField("block_time", _TS),
+            T.StructField("from_address", T.StringType()),
+            T.StructField("to_address", T.StringType()),
+            T.StructField("amount", T.DoubleType()),
+        ]
+    ),
+    "lp_locks": T.StructType(
+        [
+            T.StructField("pool_address", T.StringType()),
+            T.StructField("block_number", T.LongType()),
+            T.StructField("block_time", _TS),
+            T.StructField("tx_hash", T.StringType()),
+            T.StructField("locker", T.StringType()),
+            T.StructField("owner", T.StringType()),
+            T.StructField("amount", T.DoubleType()),
+            T.StructField("unlock_time", _TS),
+        ]
+    ),
+    "incident_reports": T.StructType(
+        [
+            T.StructField("list_name", T.StringType()),
+            T.StructField("token_address", T.StringType()),
+            T.StructField("reported_at", _TS),
+        ]
+    ),
 }
 
 

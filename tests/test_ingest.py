@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from drainwatch.operators import ingest as IN
+from drainwatch.sources.raw_records import is_valid_json
 from drainwatch.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -112,6 +113,15 @@ def test_fingerprint_laws(spark):
     assert sorted(r["n_copies"] for r in latest) == [2, 2, 4]
 
 
+def test_only_one_whole_json_value_is_valid(spark):
+    # Made-up records, some followed by text that must not be overlooked.
+    good = ['{"a":1}', ' {"a":[1,{"b":null}]} ', "[]", '"x"', "12"]
+    bad = ['{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}] xyz', '{"a":1},"x"] xyz', '{"a":', "", " ", None]
+    rows = spark.createDataFrame([(r,) for r in good + bad], "record string")
+    assert {r.record for r in rows.where(is_valid_json("record")).collect()} == set(good)
+    assert {r.record for r in rows.where(~is_valid_json("record")).collect()} == set(bad)
+
+
 def test_inventory_reads_path_parts(spark, sf01):
     inv = IN.snapshot_record_inventory(Tables(spark, sf01).subgraph_records)
     row = inv.where("entity = 'swaps' AND parsed").first()
