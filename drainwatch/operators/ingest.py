@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drainwatch.functions.exprs import blank_as_null
-from drainwatch.sources.raw_records import fingerprint, is_valid_json, parse_records, with_path_parts
+from drainwatch.sources.raw_records import canonical_json, fingerprint, is_valid_json, parse_records, with_path_parts
 
 def latest_order() -> Column:
     """Order of landed copies: later fetch, then greater file name, then greater line."""
@@ -50,8 +50,10 @@ def record_fingerprints(records: DataFrame) -> DataFrame:
 
 
 def latest_record_per_fingerprint(records: DataFrame) -> DataFrame:
-    """One row per distinct record: the latest fetched copy, and how many copies landed (partial aggregation)."""
-    fp = records.where(is_valid_json("record")).withColumn("__fp", fingerprint("record"))
+    """One row per distinct record: the latest fetched copy, and how many copies landed (partial aggregation).
+
+    Records are told apart by a full digest: among billions, two of the short fingerprints would meet by chance."""
+    fp = records.where(is_valid_json("record")).withColumn("__fp", F.sha2(canonical_json("record"), 256))
     agg = fp.groupBy("__fp").agg(
         F.max_by(F.struct("source_file", "line_no", "fetched_at", "record"), latest_order()).alias("r"), F.count("*").alias("n_copies")
     )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -250,12 +252,49 @@ def linear_contributions_long(zframe: DataFrame, coefficients: DataFrame, column
     )
 
 
-def importance_contributions_long(zframe: DataFrame, importances: DataFrame, columns: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
-    """Tree attribution fallback: feature importance x standardised value."""
-    z = _long(zframe, ["token_address", "split"], columns)
-    return z.join(F.broadcast(importances), "feature").select(
-        "token_address", "split", "feature", (F.col("importance") * F.coalesce(F.col("value"), F.lit(0.0))).alias("contribution")
+def tree_contributions_long(
+    frame: DataFrame, model: GBTClassificationModel, model_path: str, columns: Sequence[str] = MODEL_COLUMNS
+) -> DataFrame:
+    """What each feature adds to the raw score of boosted trees, per (token, feature). ``model`` is saved at ``model_path``.
+
+    On a token's way down a tree, every split changes the predicted value; the change is credited to the feature that was
+    split on. The sum over a token's features is its raw score less what the trees predict before any split. The nodes
+    (at most 2^depth for each tree and side) go to every task.
+    """
+    split = F.col("nodeData.split")
+    nodes = frame.sparkSession.read.parquet(model_path + "/data").select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
+        split["featureIndex"].alias("feature"), F.get(split["leftCategoriesOrThreshold"], F.lit(0)).alias("threshold"),
     )
+    by_tree = nodes.toPandas().sort_values(["treeID", "id"]).groupby("treeID")
+    parts = ("prediction", "leftChild", "rightChild", "feature", "threshold")
+    trees = [(weight, *(tree[part].to_numpy() for part in parts)) for weight, (_, tree) in zip(model.treeWeights, by_tree, strict=True)]
+    names = list(columns)
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names], 1)
+            added = np.zeros(x.shape)
+            for weight, value, left, right, feature, threshold in trees:
+                row, node = np.arange(len(x)), np.zeros(len(x), int)
+                while True:
+                    inner = left[node] >= 0
+                    row, node = row[inner], node[inner]
+                    if not len(row):
+                        break
+                    used = feature[node]
+                    below = np.where(x[row, used] <= threshold[node], left[node], right[node])
+                    added[row, used] += weight * (value[below] - value[node])
+                    node = below
+            token = np.repeat(np.arange(len(x)), len(names))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("token_address").take(pa.array(token)), batch.column("split").take(pa.array(token)),
+                 pa.array(names * len(x), pa.string()), pa.array(added.ravel())],
+                ["token_address", "split", "feature", "contribution"],
+            )
+
+    inputs = frame.select("token_address", "split", *[F.col(c).cast("double").alias(c) for c in names])
+    return inputs.mapInArrow(explain, "token_address string, split string, feature string, contribution double")
 
 
 def top_contributions(contrib: DataFrame, top: int = 5) -> DataFrame:

@@ -229,13 +229,12 @@ def mean_abs_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five largest tree attributions (importance x standardised value) per token."""
-    imputed, _, z = _prepared(spark, data_dir)
+    """Five largest contributions to the boosted trees' raw score per token, read off its way through the trees."""
+    imputed, _, _ = _prepared(spark, data_dir)
     gbt = ML.fit_boosted_trees(imputed.where(F.col("split").isin("train", "calibration")))
-    imp = spark.createDataFrame(
-        [(c, float(v)) for c, v in zip(ML.MODEL_COLUMNS, gbt.featureImportances.toArray())], "feature string, importance double"
-    )
-    return ML.top_contributions(ML.importance_contributions_long(z, imp))
+    path = output_path(spark, f"trees-{_folder_tag(data_dir)}-{uuid.uuid4().hex[:12]}")
+    gbt.save(path)
+    return ML.top_contributions(ML.tree_contributions_long(imputed, gbt, path))
 
 
 def score_requested(spark: SparkSession, data_dir: str, requested: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -263,8 +262,7 @@ def score_requested(spark: SparkSession, data_dir: str, requested: DataFrame) ->
     z = ML.standardize(filled, scaler, columns)
     if kind == "trees":
         base = ML.positive_probability(model, filled, columns, fill_zero=False)
-        imp = spark.createDataFrame([(c, float(v)) for c, v in zip(columns, model.featureImportances.toArray())], "feature string, importance double")
-        contrib = ML.importance_contributions_long(z, imp, columns)
+        contrib = ML.tree_contributions_long(filled, model, f"{root}/{kind}/model", columns)
     else:
         base = ML.positive_probability(model, z, columns, fill_zero=True)
         coef = ML.logistic_coefficients(spark, model, columns)
