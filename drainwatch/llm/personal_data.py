@@ -20,11 +20,15 @@ KINDS = {
     "card": (r"[0-9](?:[\x20-]?[0-9])++", "", lambda m: _digits(m).rlike("^[0-9]{14,19}$") & F.call_function("luhn_check", _digits(m))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda m: F.length(_digits(m)).between(10, 15)),
 }
-#: What may be an identifier: a run of such characters with a digit or an at sign in it.
+#: What may be an identifier: a number written in groups, or a run of such characters with a digit or an at sign in it.
+#: Neither takes in the punctuation after it.
 _ID = "[A-Za-z0-9._%+@/-]"
-IDENTIFIER = rf"(?<!{_ID})[A-Za-z._%+/-]*+[0-9@]{_ID}*+"
+_AREA = r"(?:\((?=[0-9]++\)))?+"
+_GROUPED = rf"\+?+{_AREA}[A-Z]{{0,2}}[0-9]{{1,8}}(?:[\x20().-]{{1,3}}[0-9]{{1,8}}){{1,9}}(?![._%+/-]*+[A-Za-z0-9@])"
+IDENTIFIER = rf"(?<!{_ID})(?:{_GROUPED}|(?=[A-Za-z._%+/-]*+[0-9@]){_ID}*[A-Za-z0-9])"
 SPAN = "struct<start:int,kind_no:int,end:int,kind:string>"
 CHUNK = 256
+_BLANK, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 
 def _digits(text: Column) -> Column:
@@ -51,17 +55,13 @@ def running_totals(numbers: Column) -> Column:
 
 
 def located(text: Column, pattern: str) -> Column:
-    """array of struct(match, start, end, before, after) of a pattern's matches, in code points, end exclusive.
-
-    ``before`` and ``after`` are the text between a match and its neighbours.
-    """
+    """array of struct(match, start, end) of a pattern's matches, in code points, end exclusive."""
 
     def place(found: Column) -> Column:
         def join(pieces: Column) -> Column:
             ends = running_totals(F.transform(found, lambda m, i: F.length(m) + F.length(F.get(pieces, i))))
             return let(ends, lambda e: F.transform(found, lambda m, i: F.struct(
                 m.alias("match"), (F.get(e, i) - F.length(m)).alias("start"), F.get(e, i).alias("end"),
-                F.get(pieces, i).alias("before"), F.get(pieces, i + 1).alias("after"),
             )))
 
         return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), join))
@@ -69,29 +69,52 @@ def located(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
 
-def known_spans(text: Column) -> Column:
-    """Sorted spans of all kinds that have a pattern; matches that fail their check are dropped."""
+def known_matches(text: Column) -> Column:
+    """Sorted spans of all kinds that have a pattern, each with its ``value``; matches that fail their check are dropped."""
 
     def spans(number: int, kind: str) -> Column:
         pattern, mark, valid = KINDS[kind]
         worth = text.rlike("[0-9]") if mark != "@" else F.lit(True)
         worth &= F.contains(text, F.lit(mark))
         kept = F.filter(located(text, pattern), lambda m: valid(m["match"]))
-        made = F.transform(kept, lambda m: F.struct(m["start"].alias("start"), F.lit(number).alias("kind_no"), m["end"].alias("end"), F.lit(kind).alias("kind")))
-        return F.coalesce(F.when(worth, made), F.array().cast(f"array<{SPAN}>"))
+        made = F.transform(kept, lambda m: F.struct(m["start"].alias("start"), F.lit(number).alias("kind_no"), m["end"].alias("end"), F.lit(kind).alias("kind"), m["match"].alias("value")))
+        return F.coalesce(F.when(worth, made), F.array().cast(f"array<{SPAN[:-1]},value:string>>"))
 
     found = [spans(number, kind) for number, kind in enumerate(KINDS)]
     return F.array_sort(F.concat(*found))
 
 
-def _identifiers(text: Column) -> Column:
-    """Possible identifiers with the two words before them, which are the lexical pattern they are found by."""
-    words = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
-    kept = F.filter(located(text, IDENTIFIER), lambda m: F.length(m["match"]).between(6, 64) & m["match"].rlike("@|[0-9].*[0-9].*[0-9]"))
-    return F.transform(kept, lambda m: F.struct(
-        m["match"].alias("value"), m["start"].alias("start"), m["end"].alias("end"),
-        F.lower(F.regexp_extract(F.substring(m["before"], -60, 60), words, 1)).alias("context"),
-    ))
+def _words_before(chunks: Column, start: Column) -> Column:
+    """The two words before a place in a text, lower-cased, as far as they lie in the ``CHUNK`` characters before it.
+
+    ``chunks`` is the text cut into pieces of that length, so that no place costs a walk through the whole text.
+    """
+    number = F.floor(start / CHUNK).cast("int")
+    near = F.concat(F.coalesce(F.get(chunks, number - 1), F.lit("")), F.substring(F.get(chunks, number), F.lit(1), start % CHUNK))
+    two = rf"(?<!{_WORD})({_WORD}++{_BLANK}++{_WORD}++){_BLANK}*+$"
+    return F.lower(F.regexp_extract(F.substring(near, -CHUNK, CHUNK), two, 1))
+
+
+def _spans_and_values(text: Column) -> Column:
+    """struct of ``known`` (spans of the patterns) and ``ids``: these and all other possible identifiers.
+
+    Every one of ``ids`` has the two words before it, which are the lexical pattern it is found by, and its kind if known.
+    """
+
+    def values(matches: Column, chunks: Column) -> Column:
+        def value(m: Column, text: Column, kind: Column) -> Column:
+            return F.struct(text.alias("value"), m["start"].alias("start"), m["end"].alias("end"), _words_before(chunks, m["start"]).alias("context"), kind.alias("kind"))
+
+        may_be = lambda m: F.length(m["match"]).between(6, 128) & m["match"].rlike("@|[0-9].*[0-9].*[0-9]") & _seed_kind(m["match"]).isNull()
+        others = F.transform(F.filter(located(text, IDENTIFIER), may_be), lambda m: value(m, m["match"], F.lit(None).cast("string")))
+        return F.concat(F.transform(matches, lambda m: value(m, m["value"], m["kind"])), F.coalesce(others, F.array()))
+
+    def both(matches: Column) -> Column:
+        spans = F.transform(matches, lambda m: F.struct(*(m[c].alias(c) for c in ("start", "kind_no", "end", "kind"))))
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+        return F.struct(spans.alias("known"), F.when(text.rlike("[0-9@]"), let(chunks, lambda c: values(matches, c))).alias("ids"))
+
+    return let(known_matches(text), both)
 
 
 def _seed_kind(value: Column) -> Column:
@@ -135,11 +158,9 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, support: int = 5, sure:
     a null doc_id take part; an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id", F.xxhash64(text).alias("text_hash"), known_spans(text).alias("known"),
-        F.when(text.rlike("[0-9@]"), _identifiers(text)).alias("ids"),
-    ).checkpoint()
-    seen = rows.select("doc_id", "text_hash", F.inline("ids")).withColumn("kind", _seed_kind(F.col("value")))
+    rows = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), _spans_and_values(text).alias("found")).checkpoint()
+    rows = rows.select("doc_id", "text_hash", "found.known", "found.ids")
+    seen = rows.select("doc_id", "text_hash", F.inline("ids"))
     learned = learn_identifiers(seen, rounds, support, sure)
     number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("new_kind")).cast("int") - 1
     more = seen.where("kind is null").join(learned.withColumnRenamed("kind", "new_kind"), "value")

@@ -157,6 +157,20 @@ def test_contexts_of_known_data_find_new_identifiers(spark):
     assert [s.kind for s in spans[100][0].spans] == ["email"] and not spans[100][0].known and not spans[200][0].spans
 
 
+@pytest.mark.parametrize("kind, known, new", [
+    ("phone", "+1 (743) 555-{:04}", "0743 555 99 12"), ("card", "4111 11{:02} 1111 1111", "DE44 5001 0517 5407 3249 31"), ("ip", "10.0.0.{}", "QX-99812-7"),
+])
+def test_known_data_in_groups_or_before_a_full_stop_teaches_its_context(spark, kind, known, new):
+    """Made-up numbers: those of a known kind come first, then one of a form that no pattern knows."""
+    values = [known.format(i) for i in range(100)]
+    if kind == "card":
+        digits = [[int(c) for c in v if c.isdigit()][::-1] for v in values]
+        values = [v for v, d in zip(values, digits, strict=True) if sum(d[::2] + [x * 2 - 9 * (x > 4) for x in d[1::2]]) % 10 == 0]
+    rows = [(i, f"room 12 reach me under {v}. Thanks") for i, v in enumerate(values)] + [(500, f"reach me under {new}. Thanks")]
+    spans = by_id(personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [(s.kind, rows[-1][1][s.start : s.end]) for s in spans[500][0].spans] == [(kind, new)]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_packing_is_an_exact_round_trip(docs, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
