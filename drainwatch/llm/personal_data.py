@@ -26,6 +26,10 @@ _ID = "[A-Za-z0-9._%+@/-]"
 _AREA = r"(?:\((?=[0-9]++\)))?+"
 _GROUPED = rf"\+?+{_AREA}[A-Z]{{0,2}}[0-9]{{1,8}}(?:[\x20().-]{{1,3}}[0-9]{{1,8}}){{1,9}}(?![._%+/-]*+[A-Za-z0-9@])"
 IDENTIFIER = rf"(?<!{_ID})(?:{_GROUPED}|(?=[A-Za-z._%+/-]*+[0-9@]){_ID}*[A-Za-z0-9])"
+#: Short numbers, amounts, dates: what stands where an identifier could but is something else.
+OTHER = "other"
+_MONTH, _DAY = "(?:0?[1-9]|1[0-2])", "(?:0?[1-9]|[12][0-9]|3[01])"
+_PLAIN = rf"^(?:[0-9]{{1,5}}(?:\.[0-9]{{1,2}})?%?|[12][0-9]{{3}}[./-]{_MONTH}[./-]{_DAY}|(?:{_DAY}[./-]{_MONTH}|{_MONTH}[./-]{_DAY})[./-][12][0-9]{{3}})$"
 SPAN = "struct<start:int,kind_no:int,end:int,kind:string>"
 CHUNK = 256
 _BLANK, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
@@ -98,15 +102,17 @@ def _words_before(chunks: Column, start: Column) -> Column:
 def _spans_and_values(text: Column) -> Column:
     """struct of ``known`` (spans of the patterns) and ``ids``: these and all other possible identifiers.
 
-    Every one of ``ids`` has the two words before it, which are the lexical pattern it is found by, and its kind if known.
+    Every one of ``ids`` has the two words before it, which are the lexical pattern it is found by, and its kind if known:
+    one of the patterns' or ``OTHER``.
     """
 
     def values(matches: Column, chunks: Column) -> Column:
         def value(m: Column, text: Column, kind: Column) -> Column:
             return F.struct(text.alias("value"), m["start"].alias("start"), m["end"].alias("end"), _words_before(chunks, m["start"]).alias("context"), kind.alias("kind"))
 
-        may_be = lambda m: F.length(m["match"]).between(6, 128) & m["match"].rlike("@|[0-9].*[0-9].*[0-9]") & _seed_kind(m["match"]).isNull()
-        others = F.transform(F.filter(located(text, IDENTIFIER), may_be), lambda m: value(m, m["match"], F.lit(None).cast("string")))
+        long = lambda m: F.length(m["match"]).between(6, 128) & m["match"].rlike("@|[0-9].*[0-9].*[0-9]") & _seed_kind(m["match"]).isNull()
+        may_be = lambda m: m["match"].rlike(_PLAIN) | long(m)
+        others = F.transform(F.filter(located(text, IDENTIFIER), may_be), lambda m: value(m, m["match"], F.when(m["match"].rlike(_PLAIN), F.lit(OTHER))))
         return F.concat(F.transform(matches, lambda m: value(m, m["value"], m["kind"])), F.coalesce(others, F.array()))
 
     def both(matches: Column) -> Column:
@@ -127,22 +133,24 @@ def _seed_kind(value: Column) -> Column:
 def learn_identifiers(seen: DataFrame, rounds: int = 3, support: int = 5, sure: float = 0.8) -> DataFrame:
     """(value, kind) of identifiers that no pattern knows but whose contexts mostly hold personal data of one kind.
 
-    ``seen`` has value, context and kind (null if unknown). Contexts and values form a graph. In each round a context is
-    as sure as the mean of its different values, and an unknown value as the mean of its contexts; contexts with fewer
-    than ``support`` sure values of the kind say nothing. What is found in one round makes more contexts sure in the next.
+    ``seen`` has value, context and kind (null if unknown, ``OTHER`` if no personal data). Contexts and values form a
+    graph. In each round a context is as sure of a kind as that kind's share of its different decided values, and an
+    unknown value as the mean of its contexts, one of which must hold ``support`` values of the kind. Undecided values
+    count neither for nor against a context, and contexts with fewer than ``support`` decided values say nothing. What is
+    found in one round makes more contexts sure in the next.
     """
     edges = seen.where("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("kind")).checkpoint()
-    known = edges.where("kind is not null").select("value", "kind").distinct()
-    found = known.limit(0)
-    sizes = edges.groupBy("context").agg(F.count("*").alias("n"))
+    unknown = edges.where("kind is null").drop("kind")
+    decided = edges.where("kind is not null")
+    found = decided.select("value", "kind").limit(0)
     for _ in range(rounds):
-        sure_values = known.union(found)
-        contexts = edges.drop("kind").join(sure_values, "value").groupBy("context", "kind").agg(F.count("*").alias("hits"))
-        contexts = contexts.where(F.col("hits") >= support).join(sizes, "context").withColumn("trust", F.col("hits") / F.col("n"))
-        unknown = edges.where("kind is null").drop("kind")
-        places = unknown.groupBy("value").agg(F.count("*").alias("places"))
-        scores = unknown.join(contexts, "context").groupBy("value", "kind").agg(F.sum("trust").alias("trust"))
-        scores = scores.join(places, "value").where(F.col("trust") / F.col("places") >= sure)
+        hits = decided.union(unknown.join(found, "value").select("context", "value", "kind")).groupBy("context", "kind").agg(F.count("*").alias("hits"))
+        contexts = hits.groupBy("context").agg(F.sum("hits").alias("n"), F.collect_list(F.struct("kind", "hits")).alias("kinds")).where(F.col("n") >= support)
+        places = unknown.join(contexts, "context")
+        total = places.groupBy("value").agg(F.count("*").alias("places"))
+        scores = places.select("value", "n", F.inline("kinds")).where(F.col("kind") != OTHER)
+        scores = scores.groupBy("value", "kind").agg(F.sum(F.col("hits") / F.col("n")).alias("trust"), F.max("hits").alias("most"))
+        scores = scores.join(total, "value").where((F.col("most") >= support) & (F.col("trust") / F.col("places") >= sure))
         best = scores.groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind")).checkpoint()
         if best.isEmpty():
             return best

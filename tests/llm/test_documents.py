@@ -171,6 +171,19 @@ def test_known_data_in_groups_or_before_a_full_stop_teaches_its_context(spark, k
     assert [(s.kind, rows[-1][1][s.start : s.end]) for s in spans[500][0].spans] == [(kind, new)]
 
 
+def test_new_identifiers_do_not_speak_against_their_context(spark):
+    """Made-up account numbers make up a third of a context's values, and one also stands where nothing is known.
+
+    Where mail addresses are few among dates and small numbers, an unknown number is none.
+    """
+    texts = [f"please write to account user{i}@mail.example soon" for i in range(20)]
+    texts += [f"in view of user{i}@mail.example" for i in range(6)] + [f"in view of {2000 + i}-03-04 and in view of {i} more" for i in range(10)]
+    new = len(texts)
+    texts += [f"please write to account QX-998{i:02}-7 soon" for i in range(10)] + ["see also QX-99803-7 there", "in view of ZZ-55512-7 it is"]
+    found = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [[s.kind for s in found[i][0].spans] for i in range(new, len(texts))] == [["email"]] * 11 + [[]]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_packing_is_an_exact_round_trip(docs, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
