@@ -1,14 +1,16 @@
 """Language-model scores: a hierarchical Pitman-Yor model of words, seated by Gibbs sampling over the whole corpus.
 
-Every word's customers sit in the restaurant of its context (a class of the word before, told by its ending). Tables of
-all contexts are customers of one shared restaurant, whose own tables draw from a uniform choice of words. Counts are
-merged by word in buckets spread over the cluster, so no task, and not the Spark driver, sees them all.
+Every word's customers sit in the restaurant of its context, the word before. Tables there are customers in the restaurant
+of the context's class (told by its ending), whose tables are customers of one shared restaurant, and its own tables draw
+from a uniform choice of words. Counts are merged by word in buckets spread over the cluster, and so are the totals of the
+contexts: no task, and not the Spark driver, sees them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,16 @@ from pyspark.sql import functions as F
 
 from drainwatch.llm.text_arrays import LOWER, SPACES, find_words, hash_words, row_blocks, text_buffer
 
-CONTEXTS = 64
+CLASSES = 64
 MOST_BUCKETS = 1 << 16
 BLOCK_TEXT = 16 << 20
 END = np.uint64(0x2545F4914F6CDD1D)
-_LOW = np.uint64(CONTEXTS - 1)
+_LOW = np.uint64(CLASSES - 1)
 
 
 @dataclass(frozen=True)
 class Seating:
-    """Discount and strength of the context restaurants and of the shared one; sweeps left out, and averaged."""
+    """Discount and strength of the context and class restaurants and of the shared one; sweeps left out, and averaged."""
 
     discount: float = 0.8
     strength: float = 5.0
@@ -37,18 +39,30 @@ class Seating:
     samples: int = 3
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A key for every token (hash of the word, its context in the last six bits) and the tokens of each text."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token a key (hash of the word, class of its context in the last six bits) and its context; tokens by text."""
     data, offsets = text_buffer(texts)
     starts, ends, bounds = find_words(data, offsets, SPACES)
     n, docs = len(starts), len(bounds) - 1
     place = np.arange(n) + np.repeat(np.arange(docs), np.diff(bounds))
     keys = np.full(n + docs, END & ~_LOW)
     keys[place] = hash_words(data, starts, ends) & ~_LOW
-    context = np.zeros(n + docs, np.uint64)  # the first word of a text follows nothing: context 0
+    before = np.full(n + docs, END & ~_LOW)  # the first word of a text follows an end: class 0
+    before[place + 1] = keys[place]
+    group = np.zeros(n + docs, np.uint64)
     last, second = LOWER[data[ends - 1]].astype(np.uint64), LOWER[data[np.maximum(ends - 2, starts)]].astype(np.uint64)
-    context[place + 1] = 1 + (last * np.uint64(31) + second * np.uint64(17)) % np.uint64(CONTEXTS - 1)
-    return keys | context, np.diff(bounds) + 1
+    group[place + 1] = 1 + (last * np.uint64(31) + second * np.uint64(17)) % np.uint64(CLASSES - 1)
+    return keys | group, before, np.diff(bounds) + 1
+
+
+def _distinct(keys: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct pairs of key and context, and which of them each given pair is."""
+    order = np.lexsort((before, keys))
+    keys, before = keys[order], before[order]
+    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (before[1:] != before[:-1])])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return keys[new], before[new], place
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -71,103 +85,150 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _asked(docs: DataFrame, buckets: int) -> DataFrame:
-    """For every block and bucket: the distinct keys of the block and how often training texts have them."""
+def _parts(sorted_keys: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
+    """The buckets that sorted keys fall in, each with the place of its keys."""
     shift = np.uint64(64 - buckets.bit_length() + 1)
+    bucket = (sorted_keys >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(sorted_keys), np.int64)
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+    return [(int(k), slice(cuts[k], cuts[k + 1])) for k in np.flatnonzero(np.diff(cuts))]
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """Rows that are sorted by their first column, together for each of its values and without it."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for key, group in groupby(rows, key=lambda row: row[0]):
+        yield key, sorted((row[1:] for row in group), key=lambda row: row[0])
+
+
+def _asked(docs: DataFrame, buckets: int) -> DataFrame:
+    """For every block and bucket: the distinct keys and contexts of the block and how often training texts have them."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in _blocks(batches):
-            keys, sizes = _tokens(rows.column(1))
+            keys, before, sizes = _tokens(rows.column(1))
             learned = np.repeat(~rows.column(2).to_numpy(zero_copy_only=False).astype(bool), sizes)
-            unique, place = np.unique(keys, return_inverse=True)
-            count = np.bincount(place, learned, len(unique)).astype(np.int64)
-            bucket = (unique >> shift).astype(np.int64) if buckets > 1 else np.zeros(len(unique), np.int64)
-            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            some = np.flatnonzero(np.diff(cuts))
-            parts = [(_packed(unique[cuts[k] : cuts[k + 1]]), _packed(count[cuts[k] : cuts[k + 1]])) for k in some]
-            columns = [pa.array(some, pa.int32()), pa.array([block] * len(some), pa.int64()), pa.array([p[0] for p in parts], pa.binary()), pa.array([p[1] for p in parts], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "keys", "counts"])
+            keys, before, place = _distinct(keys, before)
+            count = np.bincount(place, learned, len(keys)).astype(np.int64)
+            for bucket, own in _parts(keys, buckets):
+                packed = [pa.array([_packed(x[own])], pa.binary()) for x in (keys, before, count)]
+                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([block], pa.int64()), *packed], _names(out))
 
-    return docs.mapInArrow(ask, "bucket int, block bigint, keys binary, counts binary")
+    out = "bucket int, block bigint, keys binary, before binary, counts binary"
+    return docs.mapInArrow(ask, out)
 
 
-#: A bucket's seating: for each key its context (plus 128 where a word begins), customers and tables, for each word its
-#: tables in the shared restaurant, and for each key the sum of its probabilities.
-_SEATS = "heads binary, counts binary, tables binary, shared binary, total binary, sums array<double>"
+#: A bucket's seating, sorted by word, class and context: for each pair of word and context its class (plus 128 where a word
+#: begins), its context's place among the bucket's ``contexts``, customers and tables; for each word and class its tables
+#: in the class restaurant, for each word those in the shared one; and for each pair the sum of its probabilities.
+_SEATS = "heads binary, contexts binary, context binary, counts binary, tables binary, grouped binary, shared binary, total binary, sums array<double>"
 
 
 def _merge(asked: DataFrame) -> DataFrame:
-    """One row for each bucket: its keys with their counts in the corpus, and which of them each block asked for."""
-
-    def merged(bucket: int, rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-        rows.sort(key=lambda r: r[0])
-        asked = [_unpacked(r[1], np.uint64) for r in rows]
-        unique, place = np.unique(np.concatenate(asked), return_inverse=True)
-        count = np.zeros(len(unique), np.int64)
-        np.add.at(count, place, np.concatenate([_unpacked(r[2], np.int64) for r in rows]))
-        word = unique & ~_LOW
-        heads = (unique & _LOW).astype(np.uint8)
-        heads[np.concatenate([[True], word[1:] != word[:-1]])] += 128
-        tables = (count > 0).astype(np.int64)
-        shared = (np.add.reduceat(tables, _words(heads)) > 0).astype(np.int64)
-        own = [pa.array([bucket], pa.int32()), pa.array([[r[0] for r in rows]], pa.list_(pa.int64())), pa.array([list(map(len, asked))], pa.list_(pa.int32())), pa.array([_packed(place.astype(np.int32))])]
-        seats = _seats(heads, count, tables, shared, np.zeros(len(unique)))
-        return pa.RecordBatch.from_arrays(own + seats, _names(out))
-
-    out = f"bucket int, blocks array<bigint>, sizes array<int>, places binary, {_SEATS}"
+    """One row for each bucket: its pairs with their counts in the corpus, and which of them each block asked for."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, now = [], None
-        for batch in batches:
-            for bucket, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if bucket != now and held:
-                    yield merged(now, held)
-                    held = []
-                now = bucket
-                held.append(tuple(row))
-        if held:
-            yield merged(now, held)
+        for bucket, rows in _grouped(batches):
+            asked = [_unpacked(r[1], np.uint64) for r in rows]
+            keys, before, place = _distinct(np.concatenate(asked), np.concatenate([_unpacked(r[2], np.uint64) for r in rows]))
+            count = np.bincount(place, np.concatenate([_unpacked(r[3], np.int64) for r in rows]), len(keys)).astype(np.int64)
+            word = keys & ~_LOW
+            heads = (keys & _LOW).astype(np.uint8)
+            heads[np.concatenate([[True], word[1:] != word[:-1]])] += 128
+            contexts, context = np.unique(before, return_inverse=True)
+            tables = (count > 0).astype(np.int64)
+            grouped = (np.add.reduceat(tables, _groups(heads)) > 0).astype(np.int64)
+            shared = (np.add.reduceat(tables, _words(heads)) > 0).astype(np.int64)
+            own = [pa.array([bucket], pa.int32()), pa.array([[r[0] for r in rows]], pa.list_(pa.int64())), pa.array([list(map(len, asked))], pa.list_(pa.int32())), pa.array([_packed(place.astype(np.int32))])]
+            seats = _seats(heads, contexts, context, count, tables, grouped, shared, np.zeros(len(keys)))
+            yield pa.RecordBatch.from_arrays(own + seats, _names(out))
 
+    out = f"bucket int, blocks array<bigint>, sizes array<int>, places binary, {_SEATS}"
     return asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, out)
 
 
+def _context_totals(state: DataFrame, buckets: int) -> DataFrame:
+    """For every bucket the customers and tables that its contexts have in all buckets, in parts sorted as they are."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                contexts, context = _unpacked(row["contexts"], np.uint64), _unpacked(row["context"], np.int32)
+                sums = [np.bincount(context, _unpacked(row[c], np.int64), len(contexts)).astype(np.int64) for c in ("counts", "tables")]
+                for part, own in _parts(contexts, buckets):
+                    packed = [pa.array([_packed(x[own])], pa.binary()) for x in (contexts, *sums)]
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([row["bucket"]], pa.int32()), *packed], _names(asked))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in _grouped(batches):
+            keys = [_unpacked(r[1], np.uint64) for r in rows]
+            unique, place = np.unique(np.concatenate(keys), return_inverse=True)
+            sums = [np.bincount(place, np.concatenate([_unpacked(r[k], np.int64) for r in rows]), len(unique)).astype(np.int64)[place] for k in (2, 3)]
+            ends = np.cumsum([len(k) for k in keys])
+            for row, own, end in zip(rows, keys, ends, strict=True):
+                packed = [pa.array([_packed(x[end - len(own) : end])], pa.binary()) for x in sums]
+                yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int32()), pa.array([part], pa.int32()), *packed], _names(added))
+
+    asked = "part int, bucket int, contexts binary, customers binary, tables binary"
+    added = "bucket int, part int, customers binary, tables binary"
+    dealt = state.select("bucket", "contexts", "context", "counts", "tables").mapInArrow(ask, asked)
+    sums = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(add, added)
+    return sums.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("part", "customers", "tables"))).alias("totals"))
+
+
 def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
 def _words(heads: np.ndarray) -> np.ndarray:
-    """Where each word's keys begin: those of all its contexts lie side by side."""
+    """Where each word's pairs begin: those of all its contexts lie side by side."""
     return np.flatnonzero(heads >= 128)
 
 
-def _seats(heads, count, tables, shared, total) -> list[pa.Array]:
-    context = heads & 127
+def _groups(heads: np.ndarray) -> np.ndarray:
+    """Where the pairs of each word and class begin."""
+    group = heads & 127
+    return np.flatnonzero((heads >= 128) | np.concatenate([[True], group[1:] != group[:-1]]))
+
+
+def _spread(values: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """Each value repeated from its start to the next one, n in all."""
+    return np.repeat(values, np.diff(np.append(starts, n)))
+
+
+def _seats(heads, contexts, context, count, tables, grouped, shared, total) -> list[pa.Array]:
+    groups = _groups(heads)
+    group = heads[groups] & 127
     by_word = np.add.reduceat(count, _words(heads))
     sums = np.concatenate([
-        np.bincount(context, count, CONTEXTS), np.bincount(context, tables, CONTEXTS), [(by_word > 0).sum(), tables.sum(), shared.sum()]
+        np.bincount(group, np.add.reduceat(tables, groups), CLASSES), np.bincount(group, grouped, CLASSES),
+        [(by_word > 0).sum(), grouped.sum(), shared.sum(), count.sum()],
     ])
-    packed = [_packed(x) for x in (heads, count.astype(np.int64), tables.astype(np.int64), shared.astype(np.int64), total.astype(np.float32))]
-    return [*(pa.array([x]) for x in packed), pa.array([sums], pa.list_(pa.float64()))]
+    numbers = [x.astype(np.int64) for x in (count, tables, grouped, shared)]
+    packed = [_packed(x) for x in (heads, contexts, context.astype(np.int32), *numbers, total.astype(np.float32))]
+    return [*(pa.array([x], pa.binary()) for x in packed), pa.array([sums], pa.list_(pa.float64()))]
 
 
 class Restaurants:
-    """What all buckets together hold: customers and tables by context, distinct words, shared customers and tables."""
+    """What all buckets together hold: customers and tables by class, distinct words, shared customers and tables, tokens."""
 
     def __init__(self, sums: np.ndarray, seating: Seating):
-        self.customers, self.tables = sums[:CONTEXTS], sums[CONTEXTS : 2 * CONTEXTS]
-        self.words, self.shared_customers, self.shared_tables = sums[2 * CONTEXTS :]
+        self.customers, self.tables = sums[:CLASSES], sums[CLASSES : 2 * CLASSES]
+        self.words, self.shared_customers, self.shared_tables, self.tokens = sums[2 * CLASSES :]
         self.seating = seating
 
     def of_word(self, tables: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        """Probability of words in the shared restaurant, by their customers (context tables) and tables there."""
+        """Probability of words in the shared restaurant, by their customers (class tables) and tables there."""
         s = self.seating
         new = (s.shared_strength + s.shared_discount * self.shared_tables) / (self.words + 1)
         return (tables - s.shared_discount * shared + new) / (s.shared_strength + self.shared_customers)
 
-    def in_context(self, context, count, tables, parent) -> np.ndarray:
+    def below(self, count, tables, parent, all_customers, all_tables) -> np.ndarray:
+        """Probability of dishes in context or class restaurants that hold so many customers and tables in all."""
         s = self.seating
-        new = (s.strength + s.discount * self.tables[context]) * parent
-        return (count - s.discount * tables + new) / (s.strength + self.customers[context])
+        return (count - s.discount * tables + self.new_table(all_tables, parent)) / (s.strength + all_customers)
+
+    def new_table(self, all_tables, parent) -> np.ndarray:
+        return (self.seating.strength + self.seating.discount * all_tables) * parent
 
 
 def seat(count: np.ndarray, new: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -188,7 +249,7 @@ def seat(count: np.ndarray, new: np.ndarray, discount: float, random: np.random.
     return tables
 
 
-def _sweep(state: DataFrame, known: Restaurants, step: int) -> DataFrame:
+def _sweep(state: DataFrame, totals: DataFrame, known: Restaurants, step: int) -> DataFrame:
     """Add the present seating's probabilities to the totals (after the burn-in), then seat all customers anew."""
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,22 +257,27 @@ def _sweep(state: DataFrame, known: Restaurants, step: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 heads, total = _unpacked(row["heads"], np.uint8), _unpacked(row["total"], np.float32)
-                count, tables, shared = (_unpacked(row[c], np.int64) for c in ("counts", "tables", "shared"))
-                starts, context = _words(heads), heads & 127
-                size = np.diff(np.append(starts, len(heads)))
-                parent = np.repeat(known.of_word(np.add.reduceat(tables, starts), shared), size)
+                contexts, context = _unpacked(row["contexts"], np.uint64), _unpacked(row["context"], np.int32)
+                count, tables, grouped, shared = (_unpacked(row[c], np.int64) for c in ("counts", "tables", "grouped", "shared"))
+                customers, context_tables = (np.concatenate([_unpacked(t[c], np.int64) for t in row["totals"]])[context] for c in ("customers", "tables"))
+                groups = _groups(heads)
+                group, words = heads[groups] & 127, np.searchsorted(groups, _words(heads))
+                by_word = _spread(known.of_word(np.add.reduceat(grouped, words), shared), words, len(groups))
+                by_group = known.below(np.add.reduceat(tables, groups), grouped, by_word, known.customers[group], known.tables[group])
+                parent = _spread(by_group, groups, len(heads))
                 if step > s.burn_in:
-                    total = total + known.in_context(context, count, tables, parent) / s.samples
+                    total = total + known.below(count, tables, parent, customers, context_tables) / s.samples
                 if step < s.burn_in + s.samples:
                     random = np.random.default_rng([step, row["bucket"]])
-                    tables = seat(count, (s.strength + s.discount * known.tables[context]) * parent, s.discount, random)
+                    tables = seat(count, known.new_table(context_tables, parent), s.discount, random)
+                    grouped = seat(np.add.reduceat(tables, groups), known.new_table(known.tables[group], by_word), s.discount, random)
                     new = (s.shared_strength + s.shared_discount * known.shared_tables) / (known.words + 1)
-                    shared = seat(np.add.reduceat(tables, starts), np.full(len(starts), new), s.shared_discount, random)
-                bucket = pa.array([row["bucket"]], pa.int32())
-                yield pa.RecordBatch.from_arrays([bucket, *_seats(heads, count, tables, shared, total)], _names(out))
+                    shared = seat(np.add.reduceat(grouped, words), np.full(len(words), new), s.shared_discount, random)
+                seats = _seats(heads, contexts, context, count, tables, grouped, shared, total)
+                yield pa.RecordBatch.from_arrays([pa.array([row["bucket"]], pa.int32()), *seats], _names(out))
 
     out = f"bucket int, {_SEATS}"
-    return state.select(_names(out)).mapInArrow(sweep, out)
+    return state.select(_names(out)).join(totals, "bucket").mapInArrow(sweep, out)
 
 
 def _answers(state: DataFrame) -> DataFrame:
@@ -256,17 +322,17 @@ def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
     state = merged
     for step in range(seating.burn_in + seating.samples + 1):
         sums = state.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
-        total = np.zeros(2 * CONTEXTS + 3)
+        total = np.zeros(2 * CLASSES + 4)
         for pos, n in sums:
             total[pos] = n
         known = Restaurants(total, seating)
-        state = _sweep(state, known, step).checkpoint()
-    tokens, words = int(known.customers.sum()), int(known.words)
+        state = _sweep(state, _context_totals(state, buckets), known, step).checkpoint()
+    tokens, words = int(known.tokens), int(known.words)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in _blocks(batches):
-            keys, sizes = _tokens(rows.column(1))
-            places = np.unique(keys, return_inverse=True)[1].astype(np.int32)
+            keys, before, sizes = _tokens(rows.column(1))
+            places = _distinct(keys, before)[2].astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(0))
             held = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(2))
             yield pa.RecordBatch.from_arrays(

@@ -231,3 +231,11 @@ def test_scores_of_a_word_model(docs):
         assert found[0].base_score == pytest.approx(sum(np.log10((learned[w] + 0.1) / (n + 0.1 * (v + 1))) for w in own))
         assert found[0].score < 0
     assert len(rows[2]) == 2
+
+
+def test_word_pairs_make_held_out_texts_likelier(spark):
+    """Words with one ending follow each other in a fixed order: only the whole word before tells the next one."""
+    order = np.random.default_rng(5).permutation(40)
+    texts = [" ".join(f"w{order[(i + k) % 40]}xx" for k in range(60)) for i in range(40)]
+    rows = score_texts(spark.createDataFrame([(i, t, i % 4 == 0) for i, t in enumerate(texts)], "doc_id int, text string, held_out boolean")).collect()
+    assert len(rows) == 40 and all(r.base_score / 2 < r.score < 0 for r in rows if r.held_out)
