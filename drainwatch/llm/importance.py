@@ -22,6 +22,7 @@ from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
 from drainwatch.functions.ranking import running_totals
+from drainwatch.session import checkpoint_root
 
 #: A word is a run of small letters, digits and anything beyond ASCII, once capital letters A-Z are small.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -44,9 +45,9 @@ class Runs:
         """
         split = Split(Regex(WORD), "removed", invert=True).pre_tokenize_str
         text = _GAP.sub(" ", (text or "").encode().lower().decode())  # bytes.lower() changes A-Z alone
-        start, before = 0, 0
-        while start < len(text):
-            gap = text.find(" ", start + LONG_TEXT)
+        start, end, before = 0, 0, 0
+        while end < len(text):
+            gap = text.find(" ", end + LONG_TEXT)
             end = len(text) if gap < 0 else gap
             spans = [span for _, span in split(text[start:end])]
             runs = []
@@ -124,6 +125,7 @@ def draw_like_target(
     Null and empty texts have no runs and weigh 0; repeated rows count and rank each; an empty target makes all weights follow
     from the documents alone; an empty table gives no rows. Other columns are ignored.
     """
+    checkpoint_root(docs.sparkSession)
     gains = bucket_gains(bucket_counts(docs, runs), bucket_counts(target, runs))
     drawn = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     even = (F.conv(F.substring(F.sha2(drawn, 256), 1, 8), 16, 10).cast("bigint") + 0.5) / 4294967296

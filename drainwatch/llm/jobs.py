@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from drainwatch.llm import near_duplicates, packing, personal_data, token_counts
 from drainwatch.llm.contamination import find_benchmark_passages, is_contaminated
 from drainwatch.llm.host_rules import judge_by_host
+from drainwatch.llm.importance import draw_like_target
 from drainwatch.llm.language import LanguageModel, predict_language
+from drainwatch.llm.mixing import mix_sources
 from drainwatch.llm.perplexity import score_texts
 from drainwatch.llm.quality import QualityModel, quality_score
 from drainwatch.llm.sampling import fit_on_sample, labelled_sample
 from drainwatch.llm.toxicity import ToxicityModel, toxicity_score
+from drainwatch.llm.vector_codes import books_digest, compress_vectors, with_label_error
 from drainwatch.session import output_path
 
 
@@ -123,3 +126,22 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
     base = F.sha2(personal_data.written(F.col("known")), 256)
     return found.select("doc_id", *counts, base.alias("base_sha256"), personal_data.written(F.col("spans")).alias("spans"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, with its error and that of its label."""
+    coded, books = compress_vectors(read(spark, data_dir, "embeddings"))
+    return with_label_error(coded).select("vec_id", "code", "error", "label_error", F.lit(books_digest(books)).alias("codebooks_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document's words resemble the benchmark's, and a tenth of the documents drawn accordingly."""
+    drawn = draw_like_target(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the sources by weight takes of every document."""
+    mix = mix_sources(read(spark, data_dir, "documents"))
+    taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, piece: n + piece["length"])
+    return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
