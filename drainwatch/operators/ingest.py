@@ -163,6 +163,11 @@ def normalize_swaps(records: DataFrame) -> DataFrame:
 
 def normalize_pools(records: DataFrame) -> DataFrame:
     """Typed pools from pairs / pools records, latest fetch per pool; fee tier 0 when missing on v3, null on v2."""
+    return fetched_pools(records).drop("fetched_at")
+
+
+def fetched_pools(records: DataFrame) -> DataFrame:
+    """The rows of ``normalize_pools`` with the time at which each was fetched."""
     p = parse_records(records).where(F.col("entity").isin("pairs", "pools") & F.col("rec.id").isNotNull())
     rows = p.select(
         "source_file",
@@ -176,6 +181,52 @@ def normalize_pools(records: DataFrame) -> DataFrame:
         F.col("rec.createdAtBlockNumber").try_cast("bigint").alias("creation_block"),
         F.when(F.col("version") == "v3", F.coalesce(F.col("rec.feeTier").try_cast("int"), F.lit(0))).alias("fee_tier"),
     )
-    cols = ["pool_address", "token0", "token1", "version", "creation_time", "creation_block", "fee_tier"]
+    cols = ["pool_address", "token0", "token1", "version", "creation_time", "creation_block", "fee_tier", "fetched_at"]
     latest = rows.groupBy("pool_address").agg(F.max_by(F.struct(*cols), latest_order()).alias("r"))
     return latest.select(*[F.col("r." + c).alias(c) for c in cols])
+
+
+_CREATIONS = "array<struct<contractAddress string, contractCreator string, blockNumber string, timestamp string>>"
+_SOURCES = "array<struct<SourceCode string, ContractName string>>"
+
+
+def normalize_tokens(records: DataFrame) -> DataFrame:
+    """Typed tokens from a block explorer's answers: one row per contract with a creation.
+
+    An answer is a JSON list. Lists of creations name the contracts; a list with the source code of one contract has its
+    address in the file name. The latest answer counts, so an empty list takes back what an earlier one said.
+    """
+    valid = records.where(is_valid_json("record")).withColumn("action", F.regexp_extract("source_file", "action=([^_]*)_", 1))
+    created = valid.where("action = 'getcontractcreation'").select(
+        "source_file", "line_no", "fetched_at", F.posexplode(F.from_json("record", _CREATIONS)).alias("pos", "c")
+    )
+    order = F.struct("fetched_at", "source_file", "line_no", "pos")
+    creations = created.where("c.contractAddress is not null").groupBy(F.lower("c.contractAddress").alias("token_address")).agg(F.max_by("c", order).alias("c"))
+    published = valid.where("action = 'getsourcecode'").select(
+        "source_file", "line_no", "fetched_at", F.lower(F.regexp_extract("source_file", r"address=([^_]*)", 1)).alias("token_address"),
+        F.struct(F.get(F.from_json("record", _SOURCES), F.lit(0)).alias("first")).alias("answer"),
+    )
+    sources = published.groupBy("token_address").agg(F.max_by("answer", latest_order())["first"].alias("s"))
+    return creations.join(sources, "token_address", "left").select(
+        "token_address",
+        F.col("s.ContractName").alias("name"),
+        F.lower(F.coalesce("c.contractCreator", F.lit(""))).alias("deployer"),
+        F.col("c.blockNumber").try_cast("bigint").alias("deployment_block"),
+        epoch_to_timestamp(F.col("c.timestamp")).alias("deployment_time"),
+        F.coalesce(F.col("s.SourceCode") != "", F.lit(False)).alias("contract_verified"),
+    )
+
+
+def merge_pools(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per pool of ``stored`` (the pools table) and ``batch`` (``fetched_pools``); the later fetch wins, then the batch.
+
+    The winner's nulls count too. What the batch can't know (factory, creation transaction, pool deployer) stays as stored.
+    """
+    known = F.struct("factory", "creation_tx", "pool_deployer")
+    given = [c for c in stored.columns if c not in ("pool_address", "factory", "creation_tx", "pool_deployer")]
+    rows = stored.select("pool_address", F.struct(*given).alias("row"), known.alias("known"), F.lit(False).alias("new")).unionByName(
+        batch.select("pool_address", F.struct(*given).alias("row"), F.lit(True).alias("new")), allowMissingColumns=True
+    )
+    order = F.struct("row.fetched_at", "new", "row", "known")
+    best = rows.groupBy("pool_address").agg(F.max_by("row", order).alias("row"), F.max_by("known", F.when(~F.col("new"), order)).alias("known"))
+    return best.select("pool_address", "row.*", "known.*").select(stored.columns)

@@ -583,3 +583,66 @@ STANDARDIZE_FEATURES = _IMPUTED + """
     f"CASE WHEN sd_{c} = 0 THEN {c} - mu_{c} ELSE ({c} - mu_{c}) / sd_{c} END AS z FROM imputed, stats"
     for c in _MODEL_COLS
 )
+
+_PRICES = "SELECT asset_address, priced_at, usd_price FROM asset_prices WHERE usd_price IS NOT NULL AND NOT isnan(usd_price)"
+
+STUDY_SAMPLE = f"""
+WITH f AS ({FIRST_POOL}), r AS ({POOL_RESERVES}), p AS ({_PRICES}),
+held AS (
+  SELECT r.pool_address, r.block_time, f.quote_token, CASE WHEN o.token1 = f.quote_token THEN r.token1_reserve ELSE r.token0_reserve END AS reserve
+  FROM r JOIN f USING (pool_address) JOIN (SELECT DISTINCT pool_address, token1 FROM pools) o USING (pool_address)),
+peaks AS (
+  SELECT pool_address, max(2 * reserve * usd_price) AS peak
+  FROM held ASOF JOIN p ON held.quote_token = p.asset_address AND held.block_time >= p.priced_at GROUP BY 1)
+SELECT token_address, pool_address, t0, peak AS peak_liquidity_usd,
+  coalesce(t0 + INTERVAL 30 DAY <= (SELECT max(block_time) FROM pool_events), false) AS has_history,
+  coalesce(t0 + INTERVAL 30 DAY <= (SELECT max(block_time) FROM pool_events), false) AND coalesce(peak >= 5000, false) AS included
+FROM f LEFT JOIN peaks USING (pool_address)
+"""
+
+DRAIN_DAMAGE_REPORT = f"""
+WITH l AS (SELECT * FROM ({BUILD_LABELS}) WHERE is_rug), p AS ({_PRICES}),
+burns AS (SELECT DISTINCT * FROM pool_events WHERE event_type = 'burn'),
+removed AS (
+  SELECT l.token_address, l.removal_time, l.quote_token, -sum(CASE WHEN d IS NULL OR isnan(d) THEN 0 ELSE d END) AS quote_removed
+  FROM l JOIN (SELECT DISTINCT pool_address, token1 FROM pools) o USING (pool_address)
+  JOIN burns b ON b.pool_address = l.pool_address AND b.tx_hash = l.rug_tx_hash AND b.block_time = l.removal_time,
+  LATERAL (SELECT CASE WHEN o.token1 = l.quote_token THEN b.amount1_delta ELSE b.amount0_delta END AS d) GROUP BY ALL),
+held AS (
+  SELECT token_address, holder FROM ({TOKEN_LEDGER_DELTAS}) t JOIN l USING (token_address) WHERE t.block_time <= l.removal_time
+  GROUP BY ALL HAVING sum(delta) > 0),
+outside AS (
+  SELECT token_address, count(*) AS n FROM held
+  WHERE (token_address, holder) NOT IN (SELECT (token_address, addr) FROM ({PRIVILEGED_SET}))
+    AND holder NOT IN (SELECT pool_address FROM pools WHERE pool_address IS NOT NULL) GROUP BY 1)
+SELECT r.token_address, r.removal_time, quote_removed, quote_removed * usd_price AS usd_removed, coalesce(n, 0) AS holders_left
+FROM removed r ASOF LEFT JOIN p ON r.quote_token = p.asset_address AND r.removal_time >= p.priced_at
+LEFT JOIN outside USING (token_address)
+"""
+
+OPERATOR_CLUSTERS = f"""
+WITH RECURSIVE launched AS (
+  SELECT DISTINCT token_address, deployer FROM ({FIRST_POOL}) JOIN (SELECT token_address, deployer FROM tokens) USING (token_address)
+  WHERE trim(deployer) <> ''),
+funders AS (
+  SELECT to_address AS deployer, arg_min(from_address, (block_time, tx_hash, from_address)) AS funder FROM native_transfers
+  WHERE from_address <> to_address AND from_address <> {ZERO} AND amount > 0 GROUP BY 1),
+direct AS (
+  SELECT DISTINCT deployer AS a, funder AS b FROM funders SEMI JOIN launched USING (deployer)
+  WHERE funder NOT IN (SELECT address FROM known_addresses) AND funder NOT IN (SELECT pool_address FROM pools)
+    AND funder NOT IN (SELECT token_address FROM tokens)),
+links AS (SELECT a, b FROM direct UNION SELECT b, a FROM direct),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+named AS (
+  SELECT deployer, least(deployer, min(b)) AS operator FROM (SELECT DISTINCT deployer FROM launched) LEFT JOIN reach ON a = deployer GROUP BY 1),
+sums AS (
+  SELECT operator, count(DISTINCT deployer) AS n_deployers, count(*) AS n_launches, count(*) FILTER (is_rug) AS n_drained
+  FROM named JOIN launched USING (deployer) JOIN (SELECT token_address, is_rug FROM ({BUILD_LABELS})) USING (token_address) GROUP BY 1)
+SELECT deployer, operator, n_deployers, n_launches, n_drained FROM named JOIN sums USING (operator)
+"""
+
+PUBLISH_LAUNCH_MONTHS = f"""
+SELECT 'labels' AS table_name, strftime(t0, '%Y-%m') AS launch_month, count(*) AS n_rows FROM ({BUILD_LABELS}) GROUP BY 2
+UNION ALL
+SELECT 'features', strftime(t0, '%Y-%m'), count(*) FROM ({BUILD_FEATURES}) GROUP BY 2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from drainwatch.operators import ingest as IN
 from drainwatch.plans.labels_job import _folder_tag
 from drainwatch.session import output_path
+from drainwatch.sources.versions import publish, read_published
 from drainwatch.sources.tables import Tables
 
 
@@ -51,3 +52,19 @@ def ingest_subgraph_records(spark: SparkSession, data_dir: str, out_root: str |
     IN.normalize_pools(raw).write.mode("overwrite").parquet(root + "/pools")
     IN.ingest_pool_events(raw).write.mode("overwrite").parquet(root + "/pool_events")
     return spark.read.parquet(root + "/pool_events")
+
+
+def normalize_tokens(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Typed tokens from raw explorer answers; unreadable answers are written to a table of their own."""
+    root = out_root or output_path(spark, "tokens-" + _folder_tag(data_dir))
+    raw = Tables(spark, data_dir).explorer_records
+    IN.quarantined_records(raw).write.mode("overwrite").parquet(root + "/quarantine")
+    return IN.normalize_tokens(raw)
+
+
+def refresh_pool_catalog(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The stored pools with newly landed pool records merged in, published as a new version of the pool catalog."""
+    root = out_root or output_path(spark, "pool-catalog-" + _folder_tag(data_dir))
+    t = Tables(spark, data_dir)
+    publish(IN.merge_pools(t.pools, IN.fetched_pools(t.subgraph_records)), root)
+    return read_published(spark, root)

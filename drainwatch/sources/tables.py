@@ -104,6 +104,14 @@ SCHEMAS = {
             T.StructField("record", T.StringType()),
         ]
     ),
+    "explorer_records": T.StructType(
+        [
+            T.StructField("source_file", T.StringType()),
+            T.StructField("line_no", T.IntegerType()),
+            T.StructField("fetched_at", _TS),
+            T.StructField("record", T.StringType()),
+        ]
+    ),
     "known_addresses": T.StructType(
         [
             T.StructField("address", T.StringType()),

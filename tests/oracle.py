@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("quote_assets", "tokens", "pools", "pool_events", "lp_transfers", "token_transfers", "contract_flags", "subgraph_records")
+TABLES = ("quote_assets", "tokens", "pools", "pool_events", "lp_transfers", "token_transfers", "contract_flags", "subgraph_records", "asset_prices", "native_transfers", "known_addresses")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

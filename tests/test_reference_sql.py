@@ -15,6 +15,7 @@ ODD_CHECKED = {
     "labeled_removals", "build_labels", "label_summary", "prior_deployments", "prior_positives",
     "concurrent_deployments_24h", "holder_concentration_at_t0", "deployer_first_seen", "build_features",
     "constraint_violations", "temporal_split", "median_impute", "label_threshold_sweep", "deployer_label_history",
+    "study_sample", "drain_damage_report", "operator_clusters",
 }
 
 
