@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -58,25 +57,55 @@ class Runs:
             kept = spans[len(spans) - self.longest + 1 :] if self.longest > 1 else []
             start, before = (start + kept[0][0], len(kept)) if kept and end < len(text) else (end, 0)
 
-    def bucket(self, run: str) -> int:
-        return crc32(run.encode()) % self.buckets
+    @property
+    def kind(self) -> np.dtype:
+        """The smallest numbers that can name all buckets."""
+        return np.min_scalar_type(self.buckets - 1)
 
 
-def bucket_counts(texts: DataFrame, runs: Runs) -> np.ndarray:
-    """How many runs of all texts (column ``text``) fall into each bucket; only these sums come to the Spark driver."""
+class Buckets(dict):
+    """Buckets of the runs met so far, forgotten when they become too many."""
+
+    def __init__(self, buckets: int):
+        self.buckets = buckets
+
+    def __missing__(self, run: str) -> int:
+        if len(self) >= MOST_REMEMBERED:
+            self.clear()
+        self[run] = bucket = crc32(run.encode()) % self.buckets
+        return bucket
+
+
+def hashed_runs(texts: DataFrame, runs: Runs) -> DataFrame:
+    """doc_id, n_words and the buckets of all runs of every row (doc_id, text), kept so that texts are split only once."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Buckets(runs.buckets)
+        for batch in batches:
+            words, hashed = [], []
+            for text in batch.column(1):
+                parts = [(n, np.fromiter(map(known.__getitem__, found), runs.kind, len(found)).tobytes()) for n, found in runs.of(text.as_py())]
+                words.append(sum(n for n, _ in parts))
+                hashed.append(b"".join(part for _, part in parts))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.int64()), pa.array(hashed, pa.binary())], ["doc_id", "n_words", "runs"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "text").mapInArrow(split, f"doc_id {kind}, n_words bigint, runs binary").checkpoint()
+
+
+def bucket_counts(hashed: DataFrame, runs: Runs) -> np.ndarray:
+    """How many runs of all rows fall into each bucket; only these sums come to the Spark driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(runs.buckets, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                for _, found in runs.of(text.as_py()):
-                    for run, n in Counter(found).items():
-                        total[runs.bucket(run)] += n
+            for row in batch.column(0):
+                np.add.at(total, np.frombuffer(row.as_py(), runs.kind), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["bucket", "n"])
 
     counts = np.zeros(runs.buckets, np.int64)
-    for bucket, n in texts.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n")).collect():
+    for bucket, n in hashed.select("runs").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n")).collect():
         counts[bucket] = n
     return counts
 
@@ -87,30 +116,18 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> list[int]:
     return [math.floor(1000 * math.log((t + 1) * all_corpus / ((s + 1) * all_target))) for s, t in zip(corpus.tolist(), target.tolist(), strict=True)]
 
 
-def weigh(docs: DataFrame, gains: list[int], runs: Runs) -> DataFrame:
+def weigh(hashed: DataFrame, gains: list[int], runs: Runs) -> DataFrame:
     """doc_id, n_words, n_features (runs) and weight (sum of their gains) of every row."""
 
-    class Gains(dict):
-        """Gains of the runs met so far, forgotten when they become too many."""
-
-        def __missing__(self, run: str) -> int:
-            if len(self) >= MOST_REMEMBERED:
-                self.clear()
-            self[run] = gain = gains[runs.bucket(run)]
-            return gain
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Gains()
+        gain = np.array(gains, np.int64)
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                parts = [(n, len(found), sum(map(known.__getitem__, found))) for n, found in runs.of(text.as_py())]
-                rows.append([sum(column) for column in zip(*parts)] or [0, 0, 0])
-            sums = np.array(rows, np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(sums[:, k]) for k in range(3))], ["doc_id", "n_words", "n_features", "weight"])
+            found = [np.frombuffer(row.as_py(), runs.kind) for row in batch.column(2)]
+            sums = [pa.array([len(f) for f in found], pa.int64()), pa.array([int(gain[f].sum()) for f in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *sums], ["doc_id", "n_words", "n_features", "weight"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(add, f"doc_id {kind}, n_words bigint, n_features bigint, weight bigint")
+    kind = hashed.schema["doc_id"].dataType.simpleString()
+    return hashed.mapInArrow(add, f"doc_id {kind}, n_words bigint, n_features bigint, weight bigint")
 
 
 def draw_like_target(
@@ -126,11 +143,12 @@ def draw_like_target(
     from the documents alone; an empty table gives no rows. Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
-    gains = bucket_gains(bucket_counts(docs, runs), bucket_counts(target, runs))
+    hashed, wanted = hashed_runs(docs, runs), hashed_runs(target.select(F.lit(0).alias("doc_id"), "text"), runs)
+    gains = bucket_gains(bucket_counts(hashed, runs), bucket_counts(wanted, runs))
     drawn = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     even = (F.conv(F.substring(F.sha2(drawn, 256), 1, 8), 16, 10).cast("bigint") + 0.5) / 4294967296
     noise = F.floor(-1000 * F.log(-F.log(even)))
-    scored = weigh(docs, gains, runs).withColumn("score", F.col("weight") + noise).checkpoint()
+    scored = weigh(hashed, gains, runs).withColumn("score", F.col("weight") + noise).checkpoint()
     enough = F.col("n_words") >= least_words
     order = [enough.desc(), F.col("score").desc(), F.col("doc_id"), F.col("n_features"), F.col("weight")]
     most = scored.where(enough).count() * percent // 100

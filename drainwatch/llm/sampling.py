@@ -24,7 +24,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         share = F.when(F.col("label") == F.lit(value), F.lit(min(1.0, per_class / n))).otherwise(share)
     spread = F.pmod(F.xxhash64("_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     chosen = F.broadcast(labels.where(spread < share))  # bounded by per_class and the number of values
-    found = docs.where(F.octet_length("text") <= longest).join(chosen, F.col("doc_id") == F.col("_id"))
+    found = docs.select("doc_id", "text").where(F.octet_length("text") <= longest).join(chosen, F.col("doc_id") == F.col("_id"))
     return found.select("_id", "text", "label")
 
 
