@@ -9,13 +9,14 @@ contexts: no task, and not the Spark driver, sees them all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drainwatch.llm.text_arrays import LOWER, SPACES, find_words, hash_words, row_blocks, text_buffer
@@ -39,6 +40,18 @@ class Seating:
     samples: int = 3
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within it, a table's shuffle files go as soon as the table is written, so that sweeps don't pile them up on disk."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every token a key (hash of the word, class of its context in the last six bits) and its context; tokens by text."""
     data, offsets = text_buffer(texts)
@@ -117,10 +130,12 @@ def _asked(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(ask, out)
 
 
-#: A bucket's seating, sorted by word, class and context: for each pair of word and context its class (plus 128 where a word
-#: begins), its context's place among the bucket's ``contexts``, customers and tables; for each word and class its tables
-#: in the class restaurant, for each word those in the shared one; and for each pair the sum of its probabilities.
-_SEATS = "heads binary, contexts binary, context binary, counts binary, tables binary, grouped binary, shared binary, total binary, sums array<double>"
+#: A bucket's customers, written once, sorted by word, class and context: for each pair of word and context its class (plus
+#: 128 where a word begins), its context's place among the bucket's ``contexts``, and its customers.
+_CUSTOMERS = "heads binary, contexts binary, context binary, counts binary"
+#: What each sweep writes anew, in the same order: tables of each pair, of each word and class in the class restaurant, and
+#: of each word in the shared one; and for each pair the sum of its probabilities.
+_SEATS = "tables binary, grouped binary, shared binary, total binary, sums array<double>"
 
 
 def _merge(asked: DataFrame) -> DataFrame:
@@ -139,10 +154,11 @@ def _merge(asked: DataFrame) -> DataFrame:
             grouped = (np.add.reduceat(tables, _groups(heads)) > 0).astype(np.int64)
             shared = (np.add.reduceat(tables, _words(heads)) > 0).astype(np.int64)
             own = [pa.array([bucket], pa.int32()), pa.array([[r[0] for r in rows]], pa.list_(pa.int64())), pa.array([list(map(len, asked))], pa.list_(pa.int32())), pa.array([_packed(place.astype(np.int32))])]
-            seats = _seats(heads, contexts, context, count, tables, grouped, shared, np.zeros(len(keys)))
-            yield pa.RecordBatch.from_arrays(own + seats, _names(out))
+            customers = [pa.array([_packed(x)], pa.binary()) for x in (heads, contexts, context.astype(np.int32), count)]
+            seats = _seats(heads, count, tables, grouped, shared, np.zeros(len(keys)))
+            yield pa.RecordBatch.from_arrays(own + customers + seats, _names(out))
 
-    out = f"bucket int, blocks array<bigint>, sizes array<int>, places binary, {_SEATS}"
+    out = f"bucket int, blocks array<bigint>, sizes array<int>, places binary, {_CUSTOMERS}, {_SEATS}"
     return asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, out)
 
 
@@ -195,7 +211,7 @@ def _spread(values: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
     return np.repeat(values, np.diff(np.append(starts, n)))
 
 
-def _seats(heads, contexts, context, count, tables, grouped, shared, total) -> list[pa.Array]:
+def _seats(heads, count, tables, grouped, shared, total) -> list[pa.Array]:
     groups = _groups(heads)
     group = heads[groups] & 127
     by_word = np.add.reduceat(count, _words(heads))
@@ -203,8 +219,7 @@ def _seats(heads, contexts, context, count, tables, grouped, shared, total) -> l
         np.bincount(group, np.add.reduceat(tables, groups), CLASSES), np.bincount(group, grouped, CLASSES),
         [(by_word > 0).sum(), grouped.sum(), shared.sum(), count.sum()],
     ])
-    numbers = [x.astype(np.int64) for x in (count, tables, grouped, shared)]
-    packed = [_packed(x) for x in (heads, contexts, context.astype(np.int32), *numbers, total.astype(np.float32))]
+    packed = [*(_packed(x.astype(np.int64)) for x in (tables, grouped, shared)), _packed(total.astype(np.float32))]
     return [*(pa.array([x], pa.binary()) for x in packed), pa.array([sums], pa.list_(pa.float64()))]
 
 
@@ -257,7 +272,7 @@ def _sweep(state: DataFrame, totals: DataFrame, known: Restaurants, step: int) -
         for batch in batches:
             for row in batch.to_pylist():
                 heads, total = _unpacked(row["heads"], np.uint8), _unpacked(row["total"], np.float32)
-                contexts, context = _unpacked(row["contexts"], np.uint64), _unpacked(row["context"], np.int32)
+                context = _unpacked(row["context"], np.int32)
                 count, tables, grouped, shared = (_unpacked(row[c], np.int64) for c in ("counts", "tables", "grouped", "shared"))
                 customers, context_tables = (np.concatenate([_unpacked(t[c], np.int64) for t in row["totals"]])[context] for c in ("customers", "tables"))
                 groups = _groups(heads)
@@ -273,11 +288,12 @@ def _sweep(state: DataFrame, totals: DataFrame, known: Restaurants, step: int) -
                     grouped = seat(np.add.reduceat(tables, groups), known.new_table(known.tables[group], by_word), s.discount, random)
                     new = (s.shared_strength + s.shared_discount * known.shared_tables) / (known.words + 1)
                     shared = seat(np.add.reduceat(grouped, words), np.full(len(words), new), s.shared_discount, random)
-                seats = _seats(heads, contexts, context, count, tables, grouped, shared, total)
+                seats = _seats(heads, count, tables, grouped, shared, total)
                 yield pa.RecordBatch.from_arrays([pa.array([row["bucket"]], pa.int32()), *seats], _names(out))
 
     out = f"bucket int, {_SEATS}"
-    return state.select(_names(out)).join(totals, "bucket").mapInArrow(sweep, out)
+    needed = state.select("bucket", "heads", "context", "counts", "tables", "grouped", "shared", "total")
+    return needed.join(totals, "bucket").mapInArrow(sweep, out)
 
 
 def _answers(state: DataFrame) -> DataFrame:
@@ -318,15 +334,17 @@ def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     buckets = 1 << min(MOST_BUCKETS.bit_length() - 1, (2 * docs.rdd.getNumPartitions()).bit_length())
-    merged = _merge(_asked(docs, buckets)).checkpoint()
-    state = merged
-    for step in range(seating.burn_in + seating.samples + 1):
-        sums = state.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
-        total = np.zeros(2 * CLASSES + 4)
-        for pos, n in sums:
-            total[pos] = n
-        known = Restaurants(total, seating)
-        state = _sweep(state, _context_totals(state, buckets), known, step).checkpoint()
+    with shuffles_removed(docs.sparkSession):
+        merged = _merge(_asked(docs, buckets)).checkpoint()
+        customers, state = merged.select("bucket", *_names(_CUSTOMERS)), merged.select("bucket", *_names(_SEATS))
+        for step in range(seating.burn_in + seating.samples + 1):
+            sums = state.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
+            total = np.zeros(2 * CLASSES + 4)
+            for pos, n in sums:
+                total[pos] = n
+            known = Restaurants(total, seating)
+            seated = customers.join(state, "bucket")
+            state = _sweep(seated, _context_totals(seated, buckets), known, step).checkpoint()
     tokens, words = int(known.tokens), int(known.words)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -365,7 +383,7 @@ def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     texts = docs.mapInArrow(place, f"block bigint, bucket int, first binary, second binary, ids array<{kind}>, held array<boolean>")
-    seated = merged.select("bucket", "blocks", "sizes", "places").join(state.select("bucket", "heads", "counts", "total"), "bucket")
+    seated = merged.select("bucket", "blocks", "sizes", "places", "heads", "counts").join(state.select("bucket", "total"), "bucket")
     answers = _answers(seated).select("*", F.lit(None).cast(f"array<{kind}>").alias("ids"), F.lit(None).cast("array<boolean>").alias("held"))
     dealt = texts.union(answers).repartition("block").sortWithinPartitions("block", "bucket")
     out = f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
