@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -68,14 +69,21 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys | group, before, np.diff(bounds) + 1
 
 
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and which of them each given value is; only the distinct ones are sorted."""
+    codes, found = pd.factorize(values)
+    order = np.argsort(found)
+    rank = np.empty(len(found), np.int64)
+    rank[order] = np.arange(len(found))
+    return found[order], rank[codes]
+
+
 def _distinct(keys: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct pairs of key and context, and which of them each given pair is."""
-    order = np.lexsort((before, keys))
-    keys, before = keys[order], before[order]
-    new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (before[1:] != before[:-1])])
-    place = np.empty(len(order), np.int64)
-    place[order] = np.cumsum(new) - 1
-    return keys[new], before[new], place
+    words, word = _ranked(keys)
+    contexts, context = _ranked(before)
+    pairs, place = _ranked(word * len(contexts) + context)
+    return words[pairs // len(contexts)], contexts[pairs % len(contexts)], place
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -149,7 +157,7 @@ def _merge(asked: DataFrame) -> DataFrame:
             word = keys & ~_LOW
             heads = (keys & _LOW).astype(np.uint8)
             heads[np.concatenate([[True], word[1:] != word[:-1]])] += 128
-            contexts, context = np.unique(before, return_inverse=True)
+            contexts, context = _ranked(before)
             tables = (count > 0).astype(np.int64)
             grouped = (np.add.reduceat(tables, _groups(heads)) > 0).astype(np.int64)
             shared = (np.add.reduceat(tables, _words(heads)) > 0).astype(np.int64)
@@ -162,33 +170,32 @@ def _merge(asked: DataFrame) -> DataFrame:
     return asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, out)
 
 
-def _context_totals(state: DataFrame, buckets: int) -> DataFrame:
-    """For every bucket the customers and tables that its contexts have in all buckets, in parts sorted as they are."""
+def _context_totals(state: DataFrame, column: str, buckets: int) -> DataFrame:
+    """For every bucket the sum of ``column`` that each of its contexts has in all buckets, in parts sorted as they are."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 contexts, context = _unpacked(row["contexts"], np.uint64), _unpacked(row["context"], np.int32)
-                sums = [np.bincount(context, _unpacked(row[c], np.int64), len(contexts)).astype(np.int64) for c in ("counts", "tables")]
+                sums = np.bincount(context, _unpacked(row[column], np.int64), len(contexts)).astype(np.int64)
                 for part, own in _parts(contexts, buckets):
-                    packed = [pa.array([_packed(x[own])], pa.binary()) for x in (contexts, *sums)]
+                    packed = [pa.array([_packed(x[own])], pa.binary()) for x in (contexts, sums)]
                     yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([row["bucket"]], pa.int32()), *packed], _names(asked))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in _grouped(batches):
             keys = [_unpacked(r[1], np.uint64) for r in rows]
-            unique, place = np.unique(np.concatenate(keys), return_inverse=True)
-            sums = [np.bincount(place, np.concatenate([_unpacked(r[k], np.int64) for r in rows]), len(unique)).astype(np.int64)[place] for k in (2, 3)]
+            place, unique = pd.factorize(np.concatenate(keys))
+            sums = np.bincount(place, np.concatenate([_unpacked(r[2], np.int64) for r in rows]), len(unique)).astype(np.int64)[place]
             ends = np.cumsum([len(k) for k in keys])
             for row, own, end in zip(rows, keys, ends, strict=True):
-                packed = [pa.array([_packed(x[end - len(own) : end])], pa.binary()) for x in sums]
-                yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int32()), pa.array([part], pa.int32()), *packed], _names(added))
+                packed = pa.array([_packed(sums[end - len(own) : end])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int32()), pa.array([part], pa.int32()), packed], _names(added))
 
-    asked = "part int, bucket int, contexts binary, customers binary, tables binary"
-    added = "bucket int, part int, customers binary, tables binary"
-    dealt = state.select("bucket", "contexts", "context", "counts", "tables").mapInArrow(ask, asked)
+    asked, added = "part int, bucket int, contexts binary, sums binary", "bucket int, part int, sums binary"
+    dealt = state.select("bucket", "contexts", "context", column).mapInArrow(ask, asked)
     sums = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(add, added)
-    return sums.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("part", "customers", "tables"))).alias("totals"))
+    return sums.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("part", "sums"))).alias(f"{column}_in_all"))
 
 
 def _names(schema: str) -> list[str]:
@@ -274,7 +281,7 @@ def _sweep(state: DataFrame, totals: DataFrame, known: Restaurants, step: int) -
                 heads, total = _unpacked(row["heads"], np.uint8), _unpacked(row["total"], np.float32)
                 context = _unpacked(row["context"], np.int32)
                 count, tables, grouped, shared = (_unpacked(row[c], np.int64) for c in ("counts", "tables", "grouped", "shared"))
-                customers, context_tables = (np.concatenate([_unpacked(t[c], np.int64) for t in row["totals"]])[context] for c in ("customers", "tables"))
+                customers, context_tables = (np.concatenate([_unpacked(t["sums"], np.int64) for t in row[c]])[context] for c in ("counts_in_all", "tables_in_all"))
                 groups = _groups(heads)
                 group, words = heads[groups] & 127, np.searchsorted(groups, _words(heads))
                 by_word = _spread(known.of_word(np.add.reduceat(grouped, words), shared), words, len(groups))
@@ -292,8 +299,7 @@ def _sweep(state: DataFrame, totals: DataFrame, known: Restaurants, step: int) -
                 yield pa.RecordBatch.from_arrays([pa.array([row["bucket"]], pa.int32()), *seats], _names(out))
 
     out = f"bucket int, {_SEATS}"
-    needed = state.select("bucket", "heads", "context", "counts", "tables", "grouped", "shared", "total")
-    return needed.join(totals, "bucket").mapInArrow(sweep, out)
+    return state.drop("contexts", "sums").join(totals, "bucket").mapInArrow(sweep, out)
 
 
 def _answers(state: DataFrame) -> DataFrame:
@@ -337,6 +343,7 @@ def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
     with shuffles_removed(docs.sparkSession):
         merged = _merge(_asked(docs, buckets)).checkpoint()
         customers, state = merged.select("bucket", *_names(_CUSTOMERS)), merged.select("bucket", *_names(_SEATS))
+        in_contexts = _context_totals(customers, "counts", buckets).checkpoint()
         for step in range(seating.burn_in + seating.samples + 1):
             sums = state.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("n")).collect()
             total = np.zeros(2 * CLASSES + 4)
@@ -344,7 +351,8 @@ def score_texts(docs: DataFrame, seating: Seating = Seating()) -> DataFrame:
                 total[pos] = n
             known = Restaurants(total, seating)
             seated = customers.join(state, "bucket")
-            state = _sweep(seated, _context_totals(seated, buckets), known, step).checkpoint()
+            totals = in_contexts.join(_context_totals(seated, "tables", buckets), "bucket")
+            state = _sweep(seated, totals, known, step).checkpoint()
     tokens, words = int(known.tokens), int(known.words)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
