@@ -250,10 +250,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> Da
     kept = groups.groupBy("doc_id").agg(F.count("*").alias("_rows"), F.countDistinct("component").alias("_groups"))
     kept = kept.select(F.col("doc_id").alias("_kept_id"), "_rows", "_groups").checkpoint()
     rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]))
-    single = rows.where("_rows = 1").select(docs.columns)
+    columns = [docs[c] for c in docs.columns]
+    single = rows.where(kept["_rows"] == 1).select(columns)
     if kept.where("_rows > 1").isEmpty():
         return single
-    return single.union(_one_of_each(rows.where("_rows > 1").select(docs.columns), groups, shingle))
+    return single.union(_one_of_each(rows.where(kept["_rows"] > 1).select(columns), groups, shingle))
 
 
 def _one_of_each(rows: DataFrame, groups: DataFrame, shingle: int) -> DataFrame:
@@ -264,7 +265,6 @@ def _one_of_each(rows: DataFrame, groups: DataFrame, shingle: int) -> DataFrame:
         return pa.array(fingerprints(text, shingle).view(np.int64))
 
     prints = groups.select(F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_print"), F.col("component").alias("_component")).distinct()
-    names = rows.columns
-    rows = rows.withColumn("_own", simhash("text"))
+    rows = rows.select("doc_id", simhash("text").alias("_own"), F.struct("*").alias("_row"))
     rows = rows.join(prints, rows["doc_id"].eqNullSafe(prints["_id"]) & (rows["_own"] == prints["_print"]))
-    return rows.dropDuplicates(["_id", "_component"]).select(names)
+    return rows.dropDuplicates(["_id", "_component"]).select("_row.*")

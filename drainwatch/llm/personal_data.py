@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +42,14 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def running_totals(numbers: Column) -> Column:
-    """Sums of an array up to each element, chunk by chunk, so that long arrays don't cost the square of their length."""
+def running_totals(numbers: Column, plus: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Sums of an array up to each element, chunk by chunk, so that long arrays don't cost the square of their length.
+
+    Another ``plus`` that leaves numbers alone next to 0, such as the greater of two, gives its running values.
+    """
 
     def add(done: Column, x: Column) -> Column:
-        return F.concat(done, F.array(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + x))
+        return F.concat(done, F.array(plus(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)), x)))
 
     none = F.array().cast("array<int>")
 
@@ -53,7 +59,7 @@ def running_totals(numbers: Column) -> Column:
 
     def shifted(parts: Column) -> Column:
         before = F.aggregate(F.transform(parts, lambda p: F.element_at(p, -1)), none, add)
-        return let(before, lambda b: F.flatten(F.transform(parts, lambda p, k: F.transform(p, lambda x: x + F.when(k > 0, F.get(b, k - 1)).otherwise(0)))))
+        return let(before, lambda b: F.flatten(F.transform(parts, lambda p, k: F.transform(p, lambda x: plus(x, F.when(k > 0, F.get(b, k - 1)).otherwise(0))))))
 
     return let(numbers, lambda n: F.when(F.size(n) > 0, let(inner(n), shifted)).otherwise(none))
 
@@ -110,7 +116,7 @@ def _spans_and_values(text: Column) -> Column:
         def value(m: Column, text: Column, kind: Column) -> Column:
             return F.struct(text.alias("value"), m["start"].alias("start"), m["end"].alias("end"), _words_before(chunks, m["start"]).alias("context"), kind.alias("kind"))
 
-        long = lambda m: F.length(m["match"]).between(6, 128) & m["match"].rlike("@|[0-9].*[0-9].*[0-9]") & _seed_kind(m["match"]).isNull()
+        long = lambda m: (F.length(m["match"]) >= 6) & m["match"].rlike("@|[0-9].*[0-9].*[0-9]") & _seed_kind(m["match"]).isNull()
         may_be = lambda m: m["match"].rlike(_PLAIN) | long(m)
         others = F.transform(F.filter(located(text, IDENTIFIER), may_be), lambda m: value(m, m["match"], F.when(m["match"].rlike(_PLAIN), F.lit(OTHER))))
         return F.concat(F.transform(matches, lambda m: value(m, m["value"], m["kind"])), F.coalesce(others, F.array()))
@@ -137,7 +143,7 @@ def learn_identifiers(seen: DataFrame, rounds: int = 3, support: int = 5, sure:
     graph. In each round a context is as sure of a kind as that kind's share of its different decided values, and an
     unknown value as the mean of its contexts, one of which must hold ``support`` values of the kind. Undecided values
     count neither for nor against a context, and contexts with fewer than ``support`` decided values say nothing. What is
-    found in one round makes more contexts sure in the next.
+    found in one round stays found and makes more contexts sure in the next.
     """
     edges = seen.where("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("kind")).checkpoint()
     unknown = edges.where("kind is null").drop("kind")
@@ -145,16 +151,17 @@ def learn_identifiers(seen: DataFrame, rounds: int = 3, support: int = 5, sure:
     found = decided.select("value", "kind").limit(0)
     for _ in range(rounds):
         hits = decided.union(unknown.join(found, "value").select("context", "value", "kind")).groupBy("context", "kind").agg(F.count("*").alias("hits"))
+        undecided = unknown.join(found, "value", "left_anti")
         contexts = hits.groupBy("context").agg(F.sum("hits").alias("n"), F.collect_list(F.struct("kind", "hits")).alias("kinds")).where(F.col("n") >= support)
-        places = unknown.join(contexts, "context")
+        places = undecided.join(contexts, "context")
         total = places.groupBy("value").agg(F.count("*").alias("places"))
         scores = places.select("value", "n", F.inline("kinds")).where(F.col("kind") != OTHER)
         scores = scores.groupBy("value", "kind").agg(F.sum(F.col("hits") / F.col("n")).alias("trust"), F.max("hits").alias("most"))
         scores = scores.join(total, "value").where((F.col("most") >= support) & (F.col("trust") / F.col("places") >= sure))
         best = scores.groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind")).checkpoint()
         if best.isEmpty():
-            return best
-        found = best
+            break
+        found = found.union(best)
     return found
 
 
@@ -187,16 +194,28 @@ def written(spans: Column) -> Column:
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets; spans that overlap share one replacement."""
+    """The text with every span replaced by its kind in angle brackets; spans that overlap share one replacement.
+
+    ``spans`` are sorted by start. Pieces between them are read from the text cut in chunks and joined once, so that the
+    time grows with the text and the number of spans.
+    """
+
+    def piece(chunks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / CHUNK).cast("int")
+        near = F.array_join(F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1), "")
+        return F.when(end > start, F.substring(near, start % CHUNK + 1, end - start)).otherwise("")
+
+    def masked(chunks: Column, ends: Column) -> Column:
+        def replaced(span: Column, i: Column) -> Column:
+            at = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            mark = F.when(span["start"] >= at, F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+            return F.concat(piece(chunks, at, span["start"]), mark)
 
-    def add(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        mark = F.when(span["start"] >= done["at"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.concat(done["out"], between, mark).alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
+        return F.concat(F.array_join(F.transform(spans, replaced), ""), piece(chunks, F.element_at(ends, -1), F.length(text)))
 
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    ends = running_totals(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, let(chunks, lambda c: let(ends, lambda e: masked(c, e)))).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -204,5 +223,5 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc_id", "text_hash"])
     found = found.select(F.col("doc_id").alias("_id"), "text_hash", F.col("spans").alias("_spans"))
     match = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
-    masked = mask_spans(docs["text"], F.coalesce("_spans", F.array().cast(f"array<{SPAN}>")))
+    masked = mask_spans(docs["text"], F.coalesce(found["_spans"], F.array().cast(f"array<{SPAN}>")))
     return docs.join(found, match, "left").select(*[masked.alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from drainwatch.llm import near_duplicates, packing, personal_data, token_counts
@@ -184,6 +185,35 @@ def test_new_identifiers_do_not_speak_against_their_context(spark):
     assert [[s.kind for s in found[i][0].spans] for i in range(new, len(texts))] == [["email"]] * 11 + [[]]
 
 
+@pytest.mark.parametrize("rounds", [1, 2, 3])
+def test_what_a_round_has_found_stays_found(spark, rounds):
+    """A made-up number follows the words before mail addresses, and once words before too few plain numbers to count."""
+    texts = [f"please write to user{i}@mail.example soon" for i in range(20)] + [f"please see number {i} there" for i in range(4)]
+    texts += ["please write to QX-99812-7 soon", "please see number QX-99812-7 there"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = by_id(personal_data.find_personal_data(frame, rounds))
+    assert [[s.kind for s in found[i][0].spans] for i in (24, 25)] == [["email"]] * 2
+
+
+def test_masking_a_text_with_very_many_spans(spark):
+    """Made-up addresses, and a card number within a phone number."""
+    word = "\u00e9t\u00e9 a@b.cd, "
+    row = spark.createDataFrame([(1, word * 50_000), (2, "call +378282246310005 now")], "doc_id int, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(row).collect()}
+    assert masked[1] == "\u00e9t\u00e9 <email>, " * 50_000
+    assert masked[2] == "call <phone> now"
+
+
+def test_extra_columns_with_any_name_are_kept(spark, docs):
+    names = ["_rows", "_groups", "_kept_id", "_spans", "_id", "_own", "_component", "_hash", "text_hash", "label", "known"]
+    more = docs.select("*", *(F.lit(n).alias(n) for n in names))
+    for step in (near_duplicates.drop_near_duplicates, personal_data.mask_personal_data):
+        plain, wide = step(docs), step(more)
+        assert wide.columns == more.columns
+        assert sorted(map(str, wide.select(docs.columns).collect())) == sorted(map(str, plain.collect()))
+        assert wide.select(names).distinct().collect() == [tuple(names)]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_packing_is_an_exact_round_trip(docs, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
