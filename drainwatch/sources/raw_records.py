@@ -89,9 +89,24 @@ def is_valid_json(record: str | Column = "record") -> Column:
     return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == mark, F.lit(False))
 
 
+#: The parts of a JSON text without white space: a string, a number, anything else.
+_JSON_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.E-]*+|[^"0-9-]++'
+_OTHER_FORM = r"^-?[0-9][0-9.]*(?:\.0|E-?[0-9]+)$"
+
+
+def _plain_number(part: Column) -> Column:
+    """A number such as 1.0 or 1.5E7 as 1 and 15000000, if 38 digits can hold it; any other part as it is."""
+    whole, small = (part.try_cast(kind) for kind in ("decimal(38,0)", "decimal(38,18)"))
+    same = lambda number: number.cast("double") == part.try_cast("double")
+    plain = F.when(same(whole), whole.cast("string")).when(same(small), F.regexp_replace(F.format_string("%s", small), "0+$", ""))
+    return F.when(part.rlike(_OTHER_FORM), F.coalesce(plain, part)).otherwise(part)
+
+
 def canonical_json(record: str | Column = "record") -> Column:
-    """JSON text with object keys sorted and white space outside strings removed (variant round trip)."""
-    return F.to_json(F.try_variant_get(_with_end_mark(record)[0], "$[0]", "variant"))
+    """JSON text with object keys sorted, white space outside strings removed, and equal numbers written alike."""
+    text = F.to_json(F.try_variant_get(_with_end_mark(record)[0], "$[0]", "variant"))
+    plain = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_JSON_PARTS), F.lit(0)), _plain_number), "")
+    return F.when(text.rlike(r"[0-9]\.0(?![0-9])|[0-9]E-?[0-9]"), plain).otherwise(text)
 
 
 def fingerprint(record: str | Column = "record") -> Column:

@@ -2,7 +2,7 @@
 
 import importlib
 
-PLAN_MODULES = ["labels_job", "features_job", "model_job", "ingest_job", "quality_job", "extras_job", "study_job", "streaming_job"]
+PLAN_MODULES = ["labels_job", "features_job", "model_job", "evaluation_job", "ingest_job", "quality_job", "extras_job", "study_job", "streaming_job"]
 
 
 def job(name):

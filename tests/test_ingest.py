@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from drainwatch.operators import ingest as IN
-from drainwatch.sources.raw_records import is_valid_json
+from drainwatch.sources.raw_records import fingerprint, is_valid_json
 from drainwatch.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -128,3 +128,15 @@ def test_inventory_reads_path_parts(spark, sf01):
     assert row["version"] in ("v2", "v3") and row["record_kind"] == "swaps" and row["n_items"] >= 1
     assert ("pair" in row["file_params"]) or ("pool" in row["file_params"])
     assert inv.count() == len(_records(sf01))
+
+
+def test_equal_numbers_share_a_fingerprint_and_others_do_not(spark):
+    """Made-up records: those of a group hold equal values, those of different groups don't."""
+    groups = [
+        ['{"a":1}', '{"a": 1.0}', '{"a":1e0}', '{"a":10E-1}'], ['{"a":"1.0"}'], ['{"a":"1e0"}'], ['{"a":15000000}', '{"a":1.5e7}'],
+        ['{"a":0.00001}', '{"a":1e-5}'], ['{"a":[-2,"x 3.0 \\" 4.0"]}', '{"a":[-2e0,"x 3.0 \\" 4.0"]}'], ['{"a":[-2,"x 3 \\" 4"]}'],
+        ["1e300"], ["10000000000000000000000", "1e22"], ["10000000000000000000001"], ["0.12345678901234567891"], ["0.12345678901234567892"],
+    ]
+    rows = [(k, record) for k, group in enumerate(groups) for record in group]
+    found = {(r[0], r[1]) for r in spark.createDataFrame(rows, "k int, record string").select("k", fingerprint("record")).collect()}
+    assert len(found) == len({print_ for _, print_ in found}) == len(groups)
