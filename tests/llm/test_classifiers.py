@@ -11,6 +11,7 @@ import pytest
 from drainwatch.llm.language import UNDETERMINED, LanguageModel, predict_language
 from drainwatch.llm.quality import QualityModel
 from drainwatch.llm.toxicity import ToxicityModel
+from drainwatch.llm.training import fit_in_parts
 
 ODD = pa.array([None, "", " ", "1 2 3", "x", "y" * 100_000])
 
@@ -53,3 +54,40 @@ def test_quality_and_toxicity(labelled, kind, column, found, false_alarms):
 def test_models_without_examples_still_score(kind):
     assert ((s := kind(pa.array([], pa.string()), np.zeros(0, int)).score(ODD)) >= 0).all() and (s <= 1).all()
     assert LanguageModel(pa.array([], pa.string()), []).predict(ODD)[0].tolist() == [UNDETERMINED] * len(ODD)
+
+
+class Seen:
+    """A model that only remembers which texts it has learned from."""
+
+    def __init__(self, texts, labels):
+        self.pairs = list(zip(texts.to_pylist(), labels.to_pylist(), strict=True))
+
+    @classmethod
+    def average(cls, models):
+        mean = cls(pa.array([]), pa.array([]))
+        mean.pairs = [p for m in models for p in m.pairs]
+        return mean
+
+
+def test_fits_learn_from_every_text_once(spark):
+    rows = [(i, f"text {i}" + " long" * (30_000 if i == 7 else 0), i % 3) for i in range(500)]
+    model = fit_in_parts(spark.createDataFrame(rows, "_id bigint, text string, label int"), Seen, 20)
+    assert sorted(model.pairs) == sorted((text, label) for _, text, label in rows)
+
+
+@pytest.mark.parametrize(("kind", "column", "found", "false_alarms"), [(QualityModel, "quality", 0.95, 0.01), (ToxicityModel, "toxic", 0.85, 0.02)])
+def test_mean_of_models_tells_as_well(labelled, kind, column, found, false_alarms):
+    learn, check = split(labelled, column)
+    parts = [learn[k::2] for k in range(2)]
+    model = kind.average([kind(pa.array(p["text"]), p[column].to_numpy().astype(int)) for p in parts])
+    wanted = check[column].to_numpy() == (column == "toxic")
+    caught = (model.score(pa.array(check["text"])) >= 0.5) == (column == "toxic")
+    assert caught[wanted].mean() > found and caught[~wanted].mean() < false_alarms
+
+
+def test_mean_of_language_models(labelled):
+    learn, check = split(labelled, "lang")
+    names = sorted(set(learn["lang"]))
+    parts = [learn[k:4000:4] for k in range(4)] + [learn[learn["lang"] == names[0]][:50]]  # the last has one language only
+    model = LanguageModel.average([LanguageModel(pa.array(p["text"]), list(p["lang"]), names) for p in parts])
+    assert (model.predict(pa.array(check["text"]))[0] == check["lang"]).mean() > 0.99

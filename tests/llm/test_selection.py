@@ -12,7 +12,7 @@ import pytest
 from drainwatch.llm import importance
 from drainwatch.llm.importance import Runs, draw_like_target
 from drainwatch.llm.mixing import mix_sources, mixed_texts
-from drainwatch.llm.sampling import labelled_sample
+from drainwatch.llm.training import labelled_documents
 from drainwatch.llm.vector_codes import books_digest, compress_vectors, with_label_error
 
 #: Made-up texts for the tests.
@@ -135,4 +135,4 @@ def test_empty_tables(spark, docs):
 def test_samples_ignore_other_columns(spark):
     docs = spark.createDataFrame([(1, "a b", 7, 8), (2, None, 7, 8)], "doc_id bigint, text string, label int, _id int")
     labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int")
-    assert [tuple(r) for r in labelled_sample(docs, labels, "quality", 10).collect()] == [(1, "a b", 1)]
+    assert [tuple(r) for r in labelled_documents(docs, labels, "quality").collect()] == [(1, "a b", 1)]
