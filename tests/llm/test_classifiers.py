@@ -69,9 +69,10 @@ class Seen:
         return mean
 
 
-def test_fits_learn_from_every_text_once(spark):
+@pytest.mark.parametrize("in_place", [False, True])
+def test_fits_learn_from_every_text_once(spark, in_place):
     rows = [(i, f"text {i}" + " long" * (30_000 if i == 7 else 0), i % 3) for i in range(500)]
-    model = fit_in_parts(spark.createDataFrame(rows, "_id bigint, text string, label int"), Seen, 20)
+    model = fit_in_parts(spark.createDataFrame(rows, "_id bigint, text string, label int"), Seen, 20, in_place)
     assert sorted(model.pairs) == sorted((text, label) for _, text, label in rows)
 
 
