@@ -2,16 +2,18 @@
 
 import os
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from drainwatch.llm import training
 from drainwatch.llm.language import UNDETERMINED, LanguageModel, predict_language
 from drainwatch.llm.quality import QualityModel
 from drainwatch.llm.toxicity import ToxicityModel
-from drainwatch.llm.training import fit_in_parts
+from drainwatch.llm.training import fit_in_parts, fit_on_labelled
 
 ODD = pa.array([None, "", " ", "1 2 3", "x", "y" * 100_000])
 
@@ -92,3 +94,20 @@ def test_mean_of_language_models(labelled):
     parts = [learn[k:4000:4] for k in range(4)] + [learn[learn["lang"] == names[0]][:50]]  # the last has one language only
     model = LanguageModel.average([LanguageModel(pa.array(p["text"]), list(p["lang"]), names) for p in parts])
     assert (model.predict(pa.array(check["text"]))[0] == check["lang"]).mean() > 0.99
+
+
+def test_labelled_texts_move_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i}" if i % 5 else None) for i in range(500)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 3 if i % 7 else None) for i in range(0, 600, 2)], "doc_id bigint, toxic int")
+    plans, fit_rows = [], training._mean_model
+    monkeypatch.setattr(training, "_mean_model", lambda rows, *rest: plans.append(rows) or fit_rows(rows, *rest))
+    monkeypatch.setattr(training, "labelled_documents", partial(_joined_by_sorting, training.labelled_documents))
+    model = fit_on_labelled(docs, labels, "toxic", Seen, 20)
+    assert sorted(model.pairs) == [(f"text {i}", i % 3) for i in sorted(range(0, 500, 2), key=lambda i: f"text {i}") if i % 5 and i % 7]
+    # one exchange for the texts and one for the labels, none after they have met
+    assert plans[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+def _joined_by_sorting(join, docs, labels, label):
+    """Labels too many to be sent to every task, as in a large table."""
+    return join(docs, labels.hint("merge"), label)
