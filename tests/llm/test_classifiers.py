@@ -1,6 +1,7 @@
 """Held-out accuracy of the text classifiers on labelled documents, and their results for odd texts."""
 
 import os
+import tracemalloc
 import zlib
 from functools import partial
 
@@ -111,3 +112,26 @@ def test_labelled_texts_move_once(spark, monkeypatch):
 def _joined_by_sorting(join, docs, labels, label):
     """Labels too many to be sent to every task, as in a large table."""
     return join(docs, labels.hint("merge"), label)
+
+
+def test_working_memory_does_not_follow_the_text():
+    """Fitting and scoring 8 MB of made-up text; all at once they took more than ten times as much."""
+    words = np.random.default_rng(3).integers(0, 5000, (800, 1700))
+    texts = pa.array([" ".join(f"w{w}" for w in row) for row in words])
+    toxic, lang = np.arange(len(texts)) % 2, [("en", "de", "fr", "es", "ru")[i % 5] for i in range(len(texts))]
+    tracemalloc.start()
+    try:
+        languages = LanguageModel(texts, lang)
+        fitted = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        held = tracemalloc.get_traced_memory()[0]
+        languages.predict(texts)
+        told = tracemalloc.get_traced_memory()[1] - held
+        model = ToxicityModel(texts, toxic, epochs=0)
+        tracemalloc.reset_peak()
+        held = tracemalloc.get_traced_memory()[0]
+        model.score(texts)
+        scored = tracemalloc.get_traced_memory()[1] - held
+    finally:
+        tracemalloc.stop()
+    assert fitted < 60e6 and told < 25e6 and scored < 25e6, (fitted, told, scored)
