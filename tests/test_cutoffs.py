@@ -1,4 +1,4 @@
-"""Early cuts lose no row that a later join needs, and the label chain moves few of the pool events."""
+"""Early cuts lose no row that a later join needs, and the jobs on launches move, sort and broadcast little."""
 
 from datetime import datetime
 
@@ -15,13 +15,22 @@ def test_rows_until_keeps_listed_keys_up_to_their_last_time(spark):
     assert sorted((r.key, str(r.time)) for r in got) == sorted([("a", str(t)) for t in at[:3]] + [("a", "None")])
 
 
-def test_only_pools_with_a_privileged_burn_are_replayed(spark):
+def two_launches(spark):
     # A second launch trades a lot, but only a stranger burns there; trades long after the drain don't matter either.
     quiet = [event("swap", T0 + h(i), 5.0, -0.1, pool_address=POOL2) for i in range(50)]
     quiet += [event("burn", T0 + h(60), -1.0, -9.0, STRANGER, pool_address=POOL2), event("swap", T0 + h(900), 1.0, -0.1)]
-    folder = write_folder(spark, {
+    return write_folder(spark, {
         "pools": [pool(), pool(POOL2, token0="0xother")], "tokens": [token(), token("0xother")], "pool_events": drain_events() + quiet,
     })
-    chain = LaunchChain(spark, folder)
+
+
+def test_only_pools_with_a_privileged_burn_are_replayed(spark):
+    chain = LaunchChain(spark, two_launches(spark))
     assert chain.suspect_events.count() == 5
     assert [r.token_address for r in chain.labels.where("is_rug").collect()] == ["0xtoken"]
+
+
+def test_tables_that_grow_with_launches_are_not_broadcast(spark, capsys):
+    chain = LaunchChain(spark, two_launches(spark))
+    chain.first_pools.join(chain.t.lp_transfers, "pool_address").join(chain.tokens, "token_address").explain()
+    assert "Broadcast" not in capsys.readouterr().out
