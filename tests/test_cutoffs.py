@@ -4,6 +4,7 @@ from datetime import datetime
 
 from drainwatch.functions.cutoffs import rows_until
 from drainwatch.plans.chain import LaunchChain
+from drainwatch.plans.features_job import compose_features
 from tests.scenario import POOL2, STRANGER, T0, drain_events, event, h, pool, token, write_folder
 
 
@@ -34,3 +35,10 @@ def test_tables_that_grow_with_launches_are_not_broadcast(spark, capsys):
     chain = LaunchChain(spark, two_launches(spark))
     chain.first_pools.join(chain.t.lp_transfers, "pool_address").join(chain.tokens, "token_address").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_feature_families_are_stored_before_they_meet(spark, capsys):
+    chain = LaunchChain(spark, two_launches(spark))
+    features = compose_features(chain, chain.labels)
+    features.explain()
+    assert features.count() == 2 and "Window" not in capsys.readouterr().out
