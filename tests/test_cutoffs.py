@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from drainwatch.functions.cutoffs import rows_until
+from drainwatch.operators import models as ML
 from drainwatch.plans.chain import LaunchChain
 from drainwatch.plans.features_job import compose_features
 from tests.scenario import POOL2, STRANGER, T0, drain_events, event, h, pool, token, write_folder
@@ -42,3 +43,13 @@ def test_feature_families_are_stored_before_they_meet(spark, capsys):
     features = compose_features(chain, chain.labels)
     features.explain()
     assert features.count() == 2 and "Window" not in capsys.readouterr().out
+
+
+def test_standardized_values_meet_by_token(spark, capsys):
+    rows = spark.createDataFrame([("a", "train", 1, 1.0, None), ("b", "test", 0, 3.0, 4.0)], "token_address string, split string, is_rug int, x double, y double")
+    z = rows.select("token_address", "split", "is_rug", *[(rows[c] * 10).alias(c) for c in "xy"])
+    long = ML.standardized_long(rows, z, ["x", "y"])
+    long.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    want = [("a", "train", "x", 1.0, 10.0), ("a", "train", "y", None, None), ("b", "test", "x", 3.0, 30.0), ("b", "test", "y", 4.0, 40.0)]
+    assert [tuple(r) for r in long.orderBy("token_address", "feature").collect()] == want
