@@ -126,7 +126,8 @@ def removal_alerts(
         stored = s.read.parquet(root + "/events")
         touched = batch.select("pool_address").distinct()
         hist = stored.join(touched, "pool_address", "left_semi")
-        cands = L.removal_candidates(pools.pool_reserves(hist), first_s, priv_s, params).select(*alert_cols)
+        suspect = L.suspect_events(hist, priv_s, params)
+        cands = L.removal_candidates(pools.pool_reserves(suspect), first_s, priv_s, params).select(*alert_cols)
         keep, snaps = None, read_if_there(s, root + "/alerts", cands.withColumn("epoch", F.lit(epoch)).schema)
         if snaps is not None:
             snaps = snaps.where(F.col("epoch") < epoch)

@@ -6,6 +6,7 @@ from drainwatch.functions.cutoffs import rows_until
 from drainwatch.operators import models as ML
 from drainwatch.plans.chain import LaunchChain
 from drainwatch.plans.features_job import compose_features
+from drainwatch.streaming import jobs as SJ
 from tests.scenario import POOL2, STRANGER, T0, drain_events, event, h, pool, token, write_folder
 
 
@@ -32,6 +33,15 @@ def test_only_pools_with_a_privileged_burn_are_replayed(spark):
     assert [r.token_address for r in chain.labels.where("is_rug").collect()] == ["0xtoken"]
 
 
+def test_alerts_replay_only_pools_with_a_privileged_burn(spark, monkeypatch, tmp_path):
+    replayed, replay, folder = [], SJ.pools.pool_reserves, two_launches(spark)
+    monkeypatch.setattr(SJ.pools, "pool_reserves", lambda events: replayed.append(events.count()) or replay(events))
+    t = LaunchChain(spark, folder).t
+    events = SJ.file_stream(spark, folder + "/pool_events.parquet", "pool_events")
+    alerts = SJ.removal_alerts(spark, events, t.pools, t.quote_assets, t.tokens, t.lp_transfers, str(tmp_path))
+    assert replayed == [5] and {r.token_address for r in alerts.collect()} == {"0xtoken"}
+
+
 def test_tables_that_grow_with_launches_are_not_broadcast(spark, capsys):
     chain = LaunchChain(spark, two_launches(spark))
     chain.first_pools.join(chain.t.lp_transfers, "pool_address").join(chain.tokens, "token_address").explain()
