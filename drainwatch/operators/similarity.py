@@ -1,14 +1,14 @@
 """Name similarity of a launched token to tokens drained before its launch.
 
-Name sets are the distinct 3-character substrings of the normalised name (Unicode NFC, lower case, trimmed).
-Candidate pairs come from MinHash locality-sensitive hashing (bands of ``rows`` minimum hashes), computed
-between distinct name sets, so a crowd of clones with one name is compared once; candidate pairs are then
-scored by their exact Jaccard similarity. A token with no candidate but some earlier positive gets 0.
+Name sets are the distinct 3-character substrings of the normalised name (Unicode NFC, lower case, trimmed). The greatest
+Jaccard similarity is exact. It is searched for between distinct name sets, so a crowd of clones with one name is compared
+once, and from high to low similarities, so that only names unlike all others are compared with many.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from drainwatch.functions.counting import count_preceding
+from drainwatch.session import checkpoint_root, never_broadcast
+
+#: Least similarities to search for in turn. Names that have found one as great are done; the last level finds all others.
+LEVELS = (1.0, 0.7, 0.5, 0.3, 0.0)
 
 
 @pandas_udf("string")
@@ -34,47 +38,62 @@ def name_sets(tokens: DataFrame) -> DataFrame:
     return norm.select("token_address", shingles.alias("shingles")).withColumn("set_id", F.xxhash64(F.col("shingles")))
 
 
-def minhash_bands(sets: DataFrame, bands: int, rows: int, seed: int = 17) -> DataFrame:
-    """(set_id, band, band_hash) of every non-empty distinct set."""
-    k = bands * rows
-    ex = sets.where(F.size("shingles") > 0).select("set_id", F.explode("shingles").alias("s")).distinct()
-    sig = ex.groupBy("set_id").agg(*[F.min(F.xxhash64(F.col("s"), F.lit(seed + i))).alias(f"h{i}") for i in range(k)])
-    band_structs = [
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("band_hash"))
-        for b in range(bands)
-    ]
-    return sig.select("set_id", F.explode(F.array(*band_structs)).alias("x")).select("set_id", "x.band", "x.band_hash")
+def rarest_first(sets: DataFrame) -> DataFrame:
+    """(set_id, shingles, size) of every non-empty set, its shingles ordered by how few sets hold them."""
+    cells = sets.select("set_id", F.explode("shingles").alias("s"))
+    held = cells.groupBy("s").agg(F.count("*").alias("held"))
+    ordered = F.array_sort(F.collect_list(F.struct("held", "s")))["s"]
+    return cells.join(held, "s").groupBy("set_id").agg(ordered.alias("shingles")).withColumn("size", F.size("shingles"))
+
+
+def similarity_steps(names: DataFrame, drained: DataFrame, least: float) -> DataFrame:
+    """(set_id, similarity, since): the similarities of ``names`` to ``drained`` names, and when each was first reached.
+
+    Every similarity from ``least`` on is found, and some smaller ones. Sets of that similarity share one of their rarest
+    shingles: of n shingles, the ceil(least * n) - 1 most frequent ones needn't be looked at.
+    """
+
+    def rarest(sets: DataFrame, at: str) -> DataFrame:
+        looked_at = (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1).cast("int")
+        return sets.select("*", F.posexplode(F.slice("shingles", 1, looked_at)).alias(at, "s"))
+
+    a, b = rarest(names, "at").alias("a"), rarest(drained, "at").alias("b")
+    total = F.col("a.size") + F.col("b.size")
+    # what two sets can share from their first common shingle on
+    room = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    pairs = a.join(
+        b, (F.col("a.s") == F.col("b.s")) & (F.col("b.first_removal") < F.col("a.latest")) & (room * (1 + least) >= total * least - 1e-9)
+    )
+    shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    steps = pairs.groupBy("a.set_id", total.alias("total"), shared.alias("shared")).agg(F.min("b.first_removal").alias("since"))
+    return steps.select("set_id", (F.col("shared") / (F.col("total") - F.col("shared"))).alias("similarity"), "since")
+
+
+def greatest_similarity(launches: DataFrame, sets: DataFrame, drained: DataFrame) -> DataFrame:
+    """(token_address, best) of the ``launches`` (token_address, t0, set_id) that share a shingle with a name in ``drained``
+    (set_id, first_removal) from before their t0."""
+    checkpoint_root(launches.sparkSession)
+    sets = never_broadcast(rarest_first(sets).checkpoint())
+    drained = drained.join(sets, "set_id")
+    found = []
+    for least in LEVELS:
+        names = launches.groupBy("set_id").agg(F.max("t0").alias("latest")).join(sets, "set_id")
+        reached = F.max(F.when(F.col("since") < F.col("t0"), F.col("similarity")))
+        steps = similarity_steps(names, drained, least)
+        tried = launches.join(steps, "set_id", "left").groupBy("token_address", "t0", "set_id").agg(reached.alias("best")).checkpoint()
+        found.append(tried.where(F.col("best") >= least).select("token_address", "best"))
+        launches = never_broadcast(tried.where(F.coalesce(F.col("best") < least, F.lit(True))).drop("best"))
+    return reduce(DataFrame.unionByName, found)
 
 
-def name_similarity_to_prior_positives(
-    first_pools: DataFrame, tokens: DataFrame, label_rows: DataFrame, bands: int = 60, rows: int = 2
-) -> DataFrame:
+def name_similarity_to_prior_positives(first_pools: DataFrame, tokens: DataFrame, label_rows: DataFrame) -> DataFrame:
     """Greatest name Jaccard similarity to a token drained strictly before this launch; null without one."""
     fp = first_pools.select("token_address", "t0")
     sets = name_sets(tokens)
     pos = label_rows.where(F.col("is_rug") & F.col("removal_time").isNotNull()).select("token_address", "removal_time")
-    pos_sets = pos.join(sets, "token_address").groupBy("set_id").agg(
-        F.first("shingles").alias("p_shingles"), F.min("removal_time").alias("first_removal")
-    )
-    q = fp.join(sets, "token_address", "left")
-    q_sets = q.where(F.col("set_id").isNotNull()).select("set_id", "shingles").dropDuplicates(["set_id"])
-    qb = minhash_bands(q_sets, bands, rows).alias("a")
-    pb = minhash_bands(pos_sets.select("set_id", F.col("p_shingles").alias("shingles")), bands, rows).alias("b")
-    cand = (
-        qb.join(pb, (F.col("a.band") == F.col("b.band")) & (F.col("a.band_hash") == F.col("b.band_hash")))
-        .select(F.col("a.set_id").alias("set_id"), F.col("b.set_id").alias("p_set"))
-        .distinct()
-    )
-    scored = (
-        cand.join(q_sets, "set_id")
-        .join(pos_sets.withColumnRenamed("set_id", "p_set"), "p_set")
-        .select(
-            "set_id",
-            "first_removal",
-            (F.size(F.array_intersect("shingles", "p_shingles")) / F.size(F.array_union("shingles", "p_shingles"))).alias("__j"),
-        )
-    )
-    best = q.join(scored, "set_id").where(F.col("first_removal") < F.col("t0")).groupBy("token_address").agg(F.max("__j").alias("__best"))
+    drained = pos.join(sets, "token_address").groupBy("set_id").agg(F.min("removal_time").alias("first_removal"))
+    launches = fp.join(sets.where(F.size("shingles") > 0).select("token_address", "set_id"), "token_address")
+    best = greatest_similarity(launches, sets.dropDuplicates(["set_id"]), drained)
     # Existence of any earlier positive (other than the token itself) decides null vs a number.
     everyone = pos.withColumn("__all", F.lit(0))
     prior = count_preceding(everyone, fp.withColumn("__all", F.lit(0)), ["__all"], "removal_time", "t0", "token_address", inclusive=False)
@@ -83,5 +102,5 @@ def name_similarity_to_prior_positives(
         "token_address", (F.col("n") - F.when(F.col("__own") < F.col("t0"), 1).otherwise(0)).alias("__n_prior")
     )
     return exists.join(best, "token_address", "left").select(
-        "token_address", F.when(F.col("__n_prior") > 0, F.coalesce(F.col("__best"), F.lit(0.0))).alias("similarity")
+        "token_address", F.when(F.col("__n_prior") > 0, F.coalesce(F.col("best"), F.lit(0.0))).alias("similarity")
     )
