@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drainwatch.functions.counting import count_preceding
+from drainwatch.functions.cutoffs import rows_until
 from drainwatch.functions.exprs import blank_as_null, days, is_real_address
 from drainwatch.functions.intervals import epoch_seconds
+from drainwatch.operators.features import address_activity
 from drainwatch.params import ZERO_ADDRESS
 
 
@@ -35,16 +37,12 @@ def deployer_tx_count(tokens: DataFrame, token_transfers: DataFrame, first_pools
     """Distinct transactions touching the deployer strictly before t0.
 
     A transaction counts when its earliest transfer touching the address is before t0, so the count is a
-    pair-free running count over (address, tx) first-seen times. Only addresses that launched a token are followed.
+    pair-free running count over (address, tx) first-seen times. Other addresses, and what follows an address's last
+    launch, are left out before anything is moved.
     """
     q = _deployers_of_launches(tokens, first_pools)
-    side = F.explode(F.array("from_address", "to_address")).alias("deployer")
-    first_tx = (
-        token_transfers.select(side, "tx_hash", "block_time")
-        .join(q.select("deployer").distinct(), "deployer", "left_semi")
-        .groupBy("deployer", "tx_hash")
-        .agg(F.min("block_time").alias("__first"))
-    )
+    active = rows_until(address_activity(token_transfers), "address", "block_time", q.select("deployer", "t0"))
+    first_tx = active.groupBy(F.col("address").alias("deployer"), "tx_hash").agg(F.min("block_time").alias("__first"))
     counts = count_preceding(first_tx, q, ["deployer"], "__first", "t0", "token_address", inclusive=False)
     return q.join(counts, "token_address").select("token_address", F.col("n").cast("bigint").alias("n_tx"))
 

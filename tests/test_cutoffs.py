@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from drainwatch.functions.cutoffs import rows_until
+from drainwatch.operators import extras as X
 from drainwatch.operators import models as ML
 from drainwatch.plans.chain import LaunchChain
 from drainwatch.plans.features_job import compose_features
@@ -42,6 +43,18 @@ def test_alerts_replay_only_pools_with_a_privileged_burn(spark, monkeypatch, tmp
     assert replayed == [5] and {r.token_address for r in alerts.collect()} == {"0xtoken"}
 
 
+def test_transactions_after_the_last_launch_are_not_counted_through(spark, monkeypatch):
+    counted, count = [], X.count_preceding
+    monkeypatch.setattr(X, "count_preceding", lambda events, *rest, **options: counted.append(events.count()) or count(events, *rest, **options))
+    sent = [(f"0x{i}", "0xdep", "0xb", T0 + h(i)) for i in range(-2, 30)] + [("0xin", "0xa", "0xdep", T0 - h(1)), ("0xother", "0xa", "0xb", T0 - h(1))]
+    got = X.deployer_tx_count(
+        spark.createDataFrame([("0xtoken", "0xdep")], "token_address string, deployer string"),
+        spark.createDataFrame(sent, "tx_hash string, from_address string, to_address string, block_time timestamp_ntz"),
+        spark.createDataFrame([("0xtoken", T0)], "token_address string, t0 timestamp_ntz"),
+    )
+    assert [r.n_tx for r in got.collect()] == [3] and counted == [4]
+
+
 def test_tables_that_grow_with_launches_are_not_broadcast(spark, capsys):
     chain = LaunchChain(spark, two_launches(spark))
     chain.first_pools.join(chain.t.lp_transfers, "pool_address").join(chain.tokens, "token_address").explain()
